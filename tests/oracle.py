@@ -18,7 +18,7 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return (0, 0)
     if isinstance(v, float):
         if math.isnan(v):
@@ -27,7 +27,9 @@ def _norm(v):
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return (1, tuple(_norm(x)[1] for x in v))
+        return (1, tuple(_norm(x) for x in v))
+    if isinstance(v, float) and pd.isna(v):
+        return (0, 0)
     if isinstance(v, pd.Timestamp):
         return (1, v.to_pydatetime().replace(tzinfo=None))
     return (1, v)
@@ -41,6 +43,8 @@ def _rows(df: pd.DataFrame, cols):
 
 
 def _close(a, b, tol):
+    if a == b:
+        return True
     if isinstance(a, float) or isinstance(b, float):
         if not isinstance(a, (int, float)) or not isinstance(b, (int, float)):
             return False
