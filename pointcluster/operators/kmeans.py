@@ -227,6 +227,98 @@ def _job_struct(coords, fit_idx, assign, cost_pair):
     return F.struct(*fields)
 
 
+def _collect_stats(stats_df, ndims):
+    out: dict[int, dict] = {}
+    for r in stats_df.collect():
+        out.setdefault(r["fit"], {})[r["cid"]] = (
+            int(r["n"]),
+            [float(r[f"s{i}"]) for i in range(ndims)],
+            float(r["spd"] or 0.0),
+            float(r["spd2"] or 0.0),
+        )
+    return out
+
+
+def _numpy_round_pass(points, dims, group_col, jobs):
+    """The round pass as an Arrow-batched NumPy kernel.
+
+    Used when the fits hold many centres in total (a sweep over ``k``, one fit
+    per day, many dimensions): inlined literals would then exceed the size
+    limit of generated code. Centres travel in one broadcast, bounded by
+    :data:`MAX_LITERAL_CENTERS`; each batch is reduced to one row per
+    ``(fit, cluster)`` inside the task, so only those rows are shuffled.
+    """
+    import numpy as np
+    import pandas as pd
+
+    spark = points.sparkSession
+    spec = []
+    for fit_idx, group, assign, cost_pair in jobs:
+        a = np.asarray(assign, dtype=float) if assign is not None else None
+        cp = None
+        if cost_pair is not None:
+            c, m = cost_pair
+            mm = np.array([mi if mi is not None else [np.nan] * len(dims) for mi in m], dtype=float)
+            cp = (np.asarray(c, dtype=float), mm)
+        spec.append((fit_idx, group, a, cp))
+    bc = spark.sparkContext.broadcast(spec)
+    nd = len(dims)
+    cols = ["fit", "cid", "n"] + [f"s{i}" for i in range(nd)] + ["spd", "spd2"]
+    schema = "fit INT, cid INT, n BIGINT, " + ", ".join(f"s{i} DOUBLE" for i in range(nd)) + ", spd DOUBLE, spd2 DOUBLE"
+
+    def nearest(x, centers):
+        best = np.zeros(len(x), dtype=np.int64)
+        best_d = np.full(len(x), np.inf)
+        for j in range(len(centers)):
+            diff = x - centers[j]
+            d = np.sqrt((diff * diff).sum(axis=1))
+            better = d < best_d
+            best[better] = j
+            best_d[better] = d[better]
+        return best
+
+    def kernel(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x_all = pdf[list(dims)].to_numpy(dtype=float)
+            g_all = pdf[group_col].to_numpy() if group_col else None
+            rows = []
+            for fit_idx, group, a, cp in bc.value:
+                x = x_all if group_col is None else x_all[g_all == group]
+                if len(x) == 0:
+                    continue
+                cid = nearest(x, a) if a is not None else np.full(len(x), -1)
+                pdv = None
+                if cp is not None:
+                    pc = nearest(x, cp[0])
+                    diff = x - cp[1][pc]
+                    pdv = np.sqrt((diff * diff).sum(axis=1))
+                for c in np.unique(cid):
+                    m = cid == c
+                    sums = x[m].sum(axis=0)
+                    spd = float(pdv[m].sum()) if pdv is not None else None
+                    spd2 = float((pdv[m] * pdv[m]).sum()) if pdv is not None else None
+                    rows.append((fit_idx, int(c) if c >= 0 else None, int(m.sum()), *map(float, sums), spd, spd2))
+            yield pd.DataFrame(rows, columns=cols)
+
+    keep = ([group_col] if group_col else []) + list(dims)
+    src = points.select(*keep)
+    if group_col is not None:
+        src = src.filter(F.col(group_col).isin(list({g for _, g, _, _ in jobs})))
+    parts = src.mapInPandas(kernel, schema)
+    aggs = [F.sum("n").alias("n")] + [F.sum(f"s{i}").alias(f"s{i}") for i in range(nd)]
+    aggs += [F.sum("spd").alias("spd"), F.sum("spd2").alias("spd2")]
+    stats = _collect_stats(parts.groupBy("fit", "cid").agg(*aggs), nd)
+    bc.unpersist()
+    return stats
+
+
+# Centre coordinates (centres x dimensions, over all fits of a round) above
+# which the round runs as a NumPy kernel instead of inlined expressions.
+LITERAL_COORDINATES = 48
+
+
 def _round_pass(points, dims, group_col, jobs, history_write=None):
     """One scan over ``points`` computing every job's per-cluster sums.
 
@@ -236,7 +328,9 @@ def _round_pass(points, dims, group_col, jobs, history_write=None):
     coords = _coords(dims)
     total = sum(len(a or []) + (len(cp[0]) if cp else 0) for _, _, a, cp in jobs)
     if total > MAX_LITERAL_CENTERS:
-        raise ValueError(f"{total} centres exceed the literal limit {MAX_LITERAL_CENTERS}")
+        raise ValueError(f"{total} centres exceed the limit {MAX_LITERAL_CENTERS}")
+    if history_write is None and total * len(dims) > LITERAL_COORDINATES:
+        return _numpy_round_pass(points, dims, group_col, jobs)
     by_group: dict[Hashable, list] = {}
     for fit_idx, group, assign, cost_pair in jobs:
         by_group.setdefault(group, []).append(_job_struct(coords, fit_idx, assign, cost_pair))
@@ -256,15 +350,7 @@ def _round_pass(points, dims, group_col, jobs, history_write=None):
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(F.col(d)).alias(f"s{i}") for i, d in enumerate(dims)]
     aggs += [F.sum("pd").alias("spd"), F.sum(F.col("pd") * F.col("pd")).alias("spd2")]
-    out: dict[int, dict] = {}
-    for r in exploded.groupBy("fit", "cid").agg(*aggs).collect():
-        out.setdefault(r["fit"], {})[r["cid"]] = (
-            int(r["n"]),
-            [float(r[f"s{i}"]) for i in range(len(dims))],
-            float(r["spd"] or 0.0),
-            float(r["spd2"] or 0.0),
-        )
-    return out
+    return _collect_stats(exploded.groupBy("fit", "cid").agg(*aggs), len(dims))
 
 
 def _bind_round(history_writer, rnd):

@@ -56,8 +56,9 @@ class VersionedTable:
                     gens.append(int(name[4:]))
         return sorted(gens)
 
-    def read(self, schema=None) -> DataFrame | None:
-        gens = self.generations()
+    def read(self, schema=None, upto: int | None = None) -> DataFrame | None:
+        """The newest committed generation (at most ``upto``), or None."""
+        gens = [g for g in self.generations() if upto is None or g <= upto]
         if not gens:
             return None
         reader = self.spark.read
@@ -65,11 +66,14 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.root}/gen={gens[-1]}")
 
-    def write(self, df: DataFrame) -> int:
-        gens = self.generations()
-        n = (gens[-1] + 1) if gens else 1
-        df.write.mode("overwrite").parquet(f"{self.root}/gen={n}")
-        return n
+    def write(self, df: DataFrame, generation: int | None = None) -> int:
+        """Write ``df`` as the next generation, or as ``generation`` when given
+        (rewriting the same generation number is idempotent)."""
+        if generation is None:
+            gens = self.generations()
+            generation = (gens[-1] + 1) if gens else 1
+        df.write.mode("overwrite").parquet(f"{self.root}/gen={generation}")
+        return generation
 
 
 def merge_latest(table: VersionedTable, batch: DataFrame, key: str = "trip_id", order: str = "received_at") -> DataFrame:
