@@ -75,7 +75,7 @@ def zone_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ZONE_CLUSTER_CROSSTAB_SQL = f"""
-WITH {PICKUP_TRIPS},
+WITH {PICKUP_ROWS},
 {nearest_ctes('pts', PICKUP_MODEL)}
 SELECT pickup_zone, cluster_id, count(DISTINCT trip_id) AS trips FROM near GROUP BY ALL
 """
