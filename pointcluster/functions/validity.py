@@ -32,22 +32,26 @@ def invalid_reason(lon: Column, lat: Column) -> Column:
 
 
 def is_valid_pair(lon: Column, lat: Column) -> Column:
-    """Non-null boolean: both coordinates non-null, finite and non-zero."""
-    return F.coalesce(
+    """Both coordinates non-null, finite and non-zero.
+
+    Never null: a null coordinate makes its ``isNotNull`` conjunct false, and
+    ``false AND null`` is false. Written as a plain conjunction so that the
+    null and zero tests are pushed down into the Parquet scan.
+    """
+    return (
         lon.isNotNull()
         & lat.isNotNull()
+        & (lon != 0.0)
+        & (lat != 0.0)
         & is_finite(lon)
         & is_finite(lat)
-        & (lon != 0.0)
-        & (lat != 0.0),
-        F.lit(False),
     )
 
 
 def is_valid_vector(features: Column, dims: int) -> Column:
-    """Non-null boolean: ``features`` has exactly ``dims`` non-null finite values."""
+    """``features`` has exactly ``dims`` non-null finite values (never null)."""
     ok = features.isNotNull() & (F.size(features) == dims)
     for i in range(dims):
         v = features.getItem(i)
         ok = ok & v.isNotNull() & is_finite(v)
-    return F.coalesce(ok, F.lit(False))
+    return ok

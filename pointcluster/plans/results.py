@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +52,12 @@ def read_centers_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_result_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's centres in file order, consecutive repeats collapsed into blocks."""
-    rec = result_records(spark, data_dir)
+    """Each run's centres in file order, consecutive repeats collapsed into blocks.
+
+    The typed lines feed three branches of the plan, so they are parsed once
+    and kept (memory, spilling to disk).
+    """
+    rec = result_records(spark, data_dir).select("run_id", "line_no", "cx", "cy").persist(StorageLevel.MEMORY_AND_DISK)
     return collapse_adjacent(rec, "line_no", ["run_id"], ["cx", "cy"]).select(
         "run_id", "first_line_no", "cx", "cy", "lines"
     )
@@ -96,10 +101,14 @@ FROM runs LEFT JOIN per USING (run_id)
 
 
 def label_result_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complete line's point with its centre's letter (by run and centre longitude; 'H' if unmapped)."""
+    """Each complete line's point with its centre's letter (by run and centre longitude; 'H' if unmapped).
+
+    The labelled lines are both written and returned, so they are computed once and kept.
+    """
     rec = result_records(spark, data_dir)
     labels = table(spark, data_dir, "center_labels")
     out = label_by_center(rec, labels).select("run_id", "line_no", "cluster_label", "x", "y")
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
     write_csv(out.orderBy("run_id", "line_no"), work_dir(spark, "labelled"), ["cluster_label", "x", "y"], CRLF)
     return out
 
