@@ -29,7 +29,7 @@ def project_coordinates(df: DataFrame, cols: Sequence[str] = PICKUP, id_col: str
 
     NaN, infinite and zero values are kept: validation is a separate step.
     """
-    x, y = (F.col(c).cast("double") for c in cols)
+    x, y = (F.col(c).try_cast("double") for c in cols)
     feats = F.when(x.isNull() | y.isNull(), F.lit(None).cast("array<double>")).otherwise(F.array(x, y))
     keep = [id_col] if id_col else []
     return df.select(*keep, feats.alias("features"))

@@ -126,3 +126,8 @@ def scatter_grid(
         grid_cell(F.col("x"), origin[0], cell).alias("ix"),
         grid_cell(F.col("y"), origin[1], cell).alias("iy"),
     ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def project_centers(assignments: DataFrame, keys: Sequence[str] = ("cx", "cy")) -> DataFrame:
+    """The centre of every assignment row, duplicates kept."""
+    return assignments.select(*keys)

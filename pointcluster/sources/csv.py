@@ -83,3 +83,30 @@ def read_points(spark: SparkSession, path: str, dims: int = 2, on_invalid: str =
     if dims == 2:
         return out.select("features", F.col("_v0").alias("x"), F.col("_v1").alias("y"))
     return out.select("features")
+
+
+def read_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw trip CSV files as strings, skipping each file's header line.
+
+    Nothing is inferred: every field stays text, to be typed by position
+    (see :func:`pointcluster.operators.prepare.project_coordinates`).
+    """
+    return (
+        spark.read.option("header", "true")
+        .option("inferSchema", "false")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+
+
+LABELED_SCHEMA = "cluster_label STRING, x DOUBLE, y DOUBLE"
+
+
+def read_labeled(spark: SparkSession, path: str) -> DataFrame:
+    """Read headerless ``label,x,y`` lines (CRLF or LF) with a declared schema."""
+    return spark.read.schema(LABELED_SCHEMA).option("header", "false").option("mode", "FAILFAST").csv(path)
+
+
+def write_labeled(df: DataFrame, path: str) -> None:
+    """Write ``label,x,y`` lines ending in CRLF."""
+    write_csv(df, path, ["cluster_label", "x", "y"], CRLF)

@@ -133,3 +133,25 @@ def test_model_store_versions_replace_whole_and_upsert_is_idempotent(spark, tmp_
     first = sorted(map(tuple, load_models(spark, tmp_out).collect()))
     assert upsert_model_version(spark, tmp_out, "m", 2, centers) is False
     assert sorted(map(tuple, load_models(spark, tmp_out).collect())) == first
+
+
+def test_raw_trips_and_labelled_points_round_trip(spark, tmp_out):
+    from pointcluster.operators.prepare import project_coordinates
+    from pointcluster.operators.report import project_centers
+    from pointcluster.sources.csv import read_labeled, read_trips, write_labeled
+
+    raw = pathlib.Path(tmp_out) / "raw"
+    raw.mkdir(parents=True)
+    header = "a,b,c,d,e,lon,lat,h\n"
+    (raw / "one.csv").write_text(header + "1,2,3,4,5,-73.98,40.75,x\n1,2,3,4,5,0,40.75,x\n")
+    (raw / "two.csv").write_text(header + "1,2,3,4,5,-73.9,40.7,x\n")
+    trips = read_trips(spark, str(raw))
+    pts = project_coordinates(trips, ("lon", "lat"), id_col=None)
+    assert sorted(tuple(r["features"]) for r in pts.collect()) == [(-73.98, 40.75), (-73.9, 40.7), (0.0, 40.75)]
+
+    lab = spark.createDataFrame([("A", -73.98, 40.75), ("H", -73.9, 40.7)], "cluster_label STRING, x DOUBLE, y DOUBLE")
+    write_labeled(lab.coalesce(1), tmp_out + "/labelled")
+    back = read_labeled(spark, tmp_out + "/labelled")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lab.collect()))
+    cen = spark.createDataFrame([(1.0, 2.0, 0.0, 0.0), (1.0, 2.0, 5.0, 5.0)], "cx DOUBLE, cy DOUBLE, x DOUBLE, y DOUBLE")
+    assert project_centers(cen).count() == 2
