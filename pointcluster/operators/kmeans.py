@@ -317,9 +317,13 @@ def _numpy_round_pass(points, dims, group_col, jobs):
 # Centre coordinates (centres x dimensions, over all fits of a round) above
 # which the round runs as a NumPy kernel instead of inlined expressions.
 LITERAL_COORDINATES = 48
+# Below this many points a round's fixed cost of compiling generated code for
+# new literal centres outweighs its faster per-row work, so rounds run as the
+# NumPy kernel; above it the generated code is used.
+CODEGEN_MIN_ROWS = 20_000_000
 
 
-def _round_pass(points, dims, group_col, jobs, history_write=None):
+def _round_pass(points, dims, group_col, jobs, history_write=None, numpy_kernel=False):
     """One scan over ``points`` computing every job's per-cluster sums.
 
     ``jobs`` is a list of ``(fit_idx, group, assign_centers, cost_pair)``.
@@ -329,7 +333,7 @@ def _round_pass(points, dims, group_col, jobs, history_write=None):
     total = sum(len(a or []) + (len(cp[0]) if cp else 0) for _, _, a, cp in jobs)
     if total > MAX_LITERAL_CENTERS:
         raise ValueError(f"{total} centres exceed the limit {MAX_LITERAL_CENTERS}")
-    if history_write is None and total * len(dims) > LITERAL_COORDINATES:
+    if history_write is None and (numpy_kernel or total * len(dims) > LITERAL_COORDINATES):
         return _numpy_round_pass(points, dims, group_col, jobs)
     by_group: dict[Hashable, list] = {}
     for fit_idx, group, assign, cost_pair in jobs:
@@ -398,6 +402,7 @@ def run_lloyd(
     final_cost: bool = False,
     on_round=None,
     history_writer=None,
+    engine: str = "auto",
 ) -> list[FitState]:
     """Run every fit in ``fits`` to completion, one shared scan per round.
 
@@ -408,10 +413,21 @@ def run_lloyd(
     ``on_round(states)`` is called after every round (used to persist state).
     ``history_writer(round, assigned_df) -> DataFrame`` lets a single fit
     persist each round's assignments and aggregate from what it wrote.
+    ``engine`` picks how a round computes: ``'codegen'`` (inlined centres,
+    whole-stage generated code), ``'numpy'`` (Arrow-batched kernel) or
+    ``'auto'`` (NumPy for fewer than ``CODEGEN_MIN_ROWS`` points or many
+    centres, generated code otherwise).
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
+    if engine not in ("auto", "codegen", "numpy"):
+        raise ValueError("engine must be 'auto', 'codegen' or 'numpy'")
     fits = list(fits)
+    if engine == "auto":
+        # counting also materialises the cached points the rounds read
+        numpy_kernel = points.count() < CODEGEN_MIN_ROWS
+    else:
+        numpy_kernel = engine == "numpy"
     while True:
         active = [(i, f) for i, f in enumerate(fits) if not f.done]
         if not active:
@@ -425,7 +441,7 @@ def run_lloyd(
             if len(fits) != 1:
                 raise ValueError("round history is kept for a single fit only")
             writer = _bind_round(history_writer, fits[0].rounds + 1)
-        stats = _round_pass(points, dims, group_col, jobs, writer)
+        stats = _round_pass(points, dims, group_col, jobs, writer, numpy_kernel)
         for i, f in active:
             st = stats.get(i, {})
             if track_cost and f.history:
@@ -436,7 +452,7 @@ def run_lloyd(
             on_round(fits)
     if track_cost or final_cost:
         jobs = [(i, f.group, None, _cost_pair(f.last)) for i, f in enumerate(fits)]
-        stats = _round_pass(points, dims, group_col, jobs)
+        stats = _round_pass(points, dims, group_col, jobs, numpy_kernel=numpy_kernel)
         for i, f in enumerate(fits):
             st = stats.get(i, {})
             f.last.sum_distance = sum(v[2] for v in st.values())
@@ -530,6 +546,7 @@ def kmeans_fit(
     on_round=None,
     history_writer=None,
     resume: FitState | None = None,
+    engine: str = "auto",
 ) -> KMeansFit:
     """Fit k-means on ``points`` (columns ``id_col`` and ``dims``).
 
@@ -560,6 +577,7 @@ def kmeans_fit(
             final_cost=final_cost,
             on_round=on_round,
             history_writer=history_writer,
+            engine=engine,
         )
     elif final_cost or track_cost:
         run_lloyd(cached, dims, [state], tol=tol, max_iter=max_iter, final_cost=True)

@@ -73,3 +73,11 @@ def test_seeds_are_smallest_hashes(spark):
     want = sorted(range(500), key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())[:5]
     assert [i for i, _ in seeds] == sorted(want)
     assert all(c == [float(i), float(-i)] for i, c in seeds)
+
+
+@pytest.mark.parametrize("engine", ["codegen", "numpy"])
+@pytest.mark.parametrize("name,pts,init,final,labels,rounds,scale", CASES, ids=[c[0] for c in CASES])
+def test_both_round_engines_follow_the_rules(spark, engine, name, pts, init, final, labels, rounds, scale):
+    fit, got = _fit(spark, pts, init, scale, engine=engine)
+    assert fit.centers == [[v / scale for v in c] for c in final]
+    assert got == labels and fit.rounds == rounds
