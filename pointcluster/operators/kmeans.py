@@ -68,20 +68,44 @@ def select_seeds(
     seed: int | str = 42,
     group_col: str | None = None,
     oversample: int = 4,
+    order: str = "id",
 ) -> dict[Hashable, list[tuple[int, list[float]]]]:
     """The ``k`` distinct ids with the smallest MD5 of ``'<seed>:<id>'``, per group.
 
-    Returns ``{group: [(id, center), ...]}`` sorted by ascending id (the seed
-    numbering). A group with fewer than ``k`` distinct ids gets all of them.
+    Returns ``{group: [(id, center), ...]}`` (group ``None`` without
+    ``group_col``) sorted by ascending id, the seed numbering, or by hash
+    with ``order='key'``. A group with fewer than ``k`` distinct ids gets all
+    of them. See :func:`select_seeds_multi`.
+    """
+    return select_seeds_multi(points, k, id_col, dims, [seed], group_col, oversample, order)[seed]
+
 
-    The scan keeps only rows whose hash falls below a per-group threshold
-    sized to hold about ``oversample * k`` ids, then de-duplicates the few
-    survivors map-side; a hot id with many rows therefore costs nothing
-    extra. A group whose survivors hold fewer than ``k`` ids is retried with
-    a threshold eight times larger, up to the whole group.
+def select_seeds_multi(
+    points: DataFrame,
+    k: int,
+    id_col: str,
+    dims: Sequence[str],
+    seeds: Sequence[int | str],
+    group_col: str | None = None,
+    oversample: int = 4,
+    order: str = "id",
+) -> dict[Hashable, dict[Hashable, list[tuple[int, list[float]]]]]:
+    """Seed sets for several hash seeds at once: ``{seed: {group: [...]}}``.
+
+    One scan serves every seed. Each row's hash under each seed is compared
+    with a per-(seed, group) threshold sized to keep about ``oversample * k``
+    ids; only the few survivors are de-duplicated (map-side first, so a hot
+    id with many rows costs nothing extra) and ranked. A (seed, group) whose
+    survivors hold fewer than ``k`` ids is retried with a threshold eight
+    times larger, up to the whole group. The ``k`` smallest hashes of a seed
+    are a prefix of its ``k + 1`` smallest, so ``order='key'`` lets a sweep
+    over ``k`` share one call.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
+    if order not in ("id", "key"):
+        raise ValueError("order must be 'id' or 'key'")
+    seeds = list(seeds)
     base = points.select(
         (F.col(group_col) if group_col else F.lit(0)).alias("_g"),
         F.col(id_col).alias("_id"),
@@ -89,48 +113,66 @@ def select_seeds(
     )
     counts = {r["_g"]: r["n"] for r in base.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).collect()}
     target = oversample * k + 32
-    frac = {g: min(1.0, target / max(n, 1)) for g, n in counts.items()}
-    found: dict[Hashable, list[tuple[int, list[float]]]] = {}
-    pending = set(counts)
+    frac = {(si, g): min(1.0, target / max(n, 1)) for si in range(len(seeds)) for g, n in counts.items()}
+    found: dict[tuple, list] = {}
+    pending = set(frac)
     spark = points.sparkSession
-    while pending:
-        limits = [(g, int(math.ceil(frac[g] * PREFIX_SPACE))) for g in pending]
-        lim_df = spark.createDataFrame(
-            [(g, lim) for g, lim in limits],
-            T.StructType(
-                [
-                    T.StructField("_g", base.schema["_g"].dataType),
-                    T.StructField("_limit", T.LongType()),
+    keyed = base.select(
+        "*",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(si).alias("_s"), seed_key(s, F.col("_id")).alias("_key"))
+                    for si, s in enumerate(seeds)
                 ]
-            ),
-        )
-        keyed = base.withColumn("_key", seed_key(seed, F.col("_id")))
-        # the limit table has one row per pending group: a bounded broadcast
+            )
+        ),
+    )
+    lim_schema = T.StructType(
+        [
+            T.StructField("_s", T.IntegerType()),
+            T.StructField("_g", base.schema["_g"].dataType),
+            T.StructField("_limit", T.LongType()),
+        ]
+    )
+    while pending:
+        limits = [(si, g, int(math.ceil(frac[(si, g)] * PREFIX_SPACE))) for si, g in pending]
+        lim_df = spark.createDataFrame(limits, lim_schema)
+        # the limit table has one row per pending (seed, group): a bounded broadcast
         cand = (
-            keyed.join(F.broadcast(lim_df), "_g")
+            keyed.join(F.broadcast(lim_df), ["_s", "_g"])
             .filter(seed_prefix(F.col("_key")) < F.col("_limit"))
-            .groupBy("_g", "_id")
+            .groupBy("_s", "_g", "_id")
             .agg(
                 F.min("_key").alias("_key"),
                 F.min(F.struct(*[F.col(f"_c{i}") for i in range(len(dims))])).alias("_p"),
             )
         )
         ranked = cand.withColumn(
-            "_r", F.row_number().over(Window.partitionBy("_g").orderBy("_key", "_id"))
+            "_r", F.row_number().over(Window.partitionBy("_s", "_g").orderBy("_key", "_id"))
         ).filter(F.col("_r") <= k)
-        got: dict[Hashable, list] = {}
+        got: dict[tuple, list] = {}
         for r in ranked.collect():
-            got.setdefault(r["_g"], []).append((r["_id"], [float(v) for v in r["_p"]]))
-        for g in list(pending):
-            rows = got.get(g, [])
-            if len(rows) >= k or frac[g] >= 1.0:
-                found[g] = sorted(rows, key=lambda t: t[0])
-                pending.discard(g)
+            got.setdefault((r["_s"], r["_g"]), []).append((r["_key"], r["_id"], [float(v) for v in r["_p"]]))
+        for key in list(pending):
+            rows = got.get(key, [])
+            if len(rows) >= k or frac[key] >= 1.0:
+                rows.sort(key=(lambda t: (t[0], t[1])) if order == "key" else (lambda t: t[1]))
+                found[key] = [(i, c) for _, i, c in rows]
+                pending.discard(key)
             else:
-                frac[g] = min(1.0, frac[g] * 8)
-    if group_col is None:
-        return {None: found.get(0, [])}
-    return found
+                frac[key] = min(1.0, frac[key] * 8)
+    out: dict[Hashable, dict[Hashable, list]] = {}
+    for si, s in enumerate(seeds):
+        per = {g: found.get((si, g), []) for g in counts}
+        out[s] = {None: per.get(0, [])} if group_col is None else per
+    return out
+
+
+def first_seeds(ranked: Sequence[tuple[int, list[float]]], k: int) -> list[list[float]]:
+    """Starting centres for ``k`` from a hash-ordered seed list: its first ``k``
+    entries, numbered by ascending id."""
+    return [c for _, c in sorted(ranked[:k], key=lambda t: t[0])]
 
 
 # ---------------------------------------------------------------------------
