@@ -34,26 +34,45 @@ SELECT file_name, line_no, CASE WHEN body = '' THEN []::VARCHAR[] ELSE string_sp
 """
 
 
-def ingest_feed(lines: DataFrame, trips_path: str, quarantine_path: str) -> DataFrame:
-    """Parse feed lines into the typed trips table and quarantine the rejects.
-
-    Lines are keyed by ``(file_name, line_no)``, so a file delivered again is
-    ingested once. Returns the typed trips as written.
+def ingest_feed(lines: DataFrame, output_dir: str, max_known_files: int = 1_000_000) -> DataFrame:
+    """Parse feed lines into typed trips, keeping rejected lines with a reason.
+
+    Accepted and rejected lines are appended to ``output_dir`` in one job,
+    partitioned by ``status`` ('trip' or 'rejected'), so a run commits whole
+    or not at all. Ingestion is idempotent per file: files already present
+    are skipped, so a file delivered again, within one batch of lines or in a
+    later run, is ingested once. Returns the typed trips.
     """
-    parsed = parse_feed(lines).cache()
-    parsed.filter(F.col("reject_reason").isNotNull()).select(
-        "file_name", "line_no", F.col("reject_reason").alias("reason"), "line"
-    ).write.mode("overwrite").parquet(quarantine_path)
-    good = parsed.filter(F.col("reject_reason").isNull()).select("file_name", "line_no", *TRIP_COLUMNS)
-    good.write.mode("overwrite").parquet(trips_path)
-    parsed.unpersist()
-    return lines.sparkSession.read.schema(good.schema).parquet(trips_path)
+    spark = lines.sparkSession
+    if path_exists(spark, output_dir):
+        known = spark.read.parquet(output_dir).select("file_name").distinct()
+        # one row per ingested file; its size is checked before it is broadcast
+        small = known.limit(max_known_files + 1).count() <= max_known_files
+        lines = lines.join(F.broadcast(known) if small else known, "file_name", "left_anti")
+    parsed = parse_feed(lines).withColumn(
+        "status", F.when(F.col("reject_reason").isNull(), F.lit("trip")).otherwise(F.lit("rejected"))
+    )
+    parsed.write.mode("append").partitionBy("status").parquet(output_dir)
+    return read_ingested(spark, output_dir)
+
+
+def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The typed trips of an ingestion folder."""
+    return spark.read.parquet(output_dir).filter(F.col("status") == "trip").select("file_name", "line_no", *TRIP_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rejected feed lines of an ingestion folder, with their reason."""
+    return (
+        spark.read.parquet(output_dir)
+        .filter(F.col("status") == "rejected")
+        .select("file_name", "line_no", F.col("reject_reason").alias("reason"), "line")
+    )
 
 
 def parse_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trip records from the feed, with a declared positional schema."""
-    root = work_dir(spark, "feed")
-    return ingest_feed(feed_lines(spark, data_dir), f"{root}/trips", f"{root}/quarantine")
+    return ingest_feed(feed_lines(spark, data_dir), work_dir(spark, "feed"))
 
 
 def prepare_points_from_feed(lines: DataFrame, points_path: str, quarantine_path: str) -> DataFrame:
@@ -78,4 +97,4 @@ def quarantine_bad_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that cannot yield a pickup point, with the first reason that applies."""
     root = work_dir(spark, "prepare")
     prepare_points_from_feed(feed_lines(spark, data_dir), f"{root}/points", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("file_name", "line_no", "reason", "line")

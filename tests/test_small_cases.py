@@ -155,3 +155,41 @@ def test_raw_trips_and_labelled_points_round_trip(spark, tmp_out):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lab.collect()))
     cen = spark.createDataFrame([(1.0, 2.0, 0.0, 0.0), (1.0, 2.0, 5.0, 5.0)], "cx DOUBLE, cy DOUBLE, x DOUBLE, y DOUBLE")
     assert project_centers(cen).count() == 2
+
+
+def test_feed_files_are_ingested_once(spark, tmp_out):
+    from pointcluster.plans.feed import ingest_feed, read_rejected
+
+    header = "vendor_id,pickup_datetime,dropoff_datetime,passenger_count,trip_distance,pickup_longitude,pickup_latitude,rate_code,store_and_fwd_flag,dropoff_longitude,dropoff_latitude,payment_type,fare_amount,tip_amount,total_amount"
+    good = "1,2026-03-01 00:00:00,2026-03-01 00:10:00,1,1.0,-73.98,40.75,1,N,-73.9,40.7,1,5.0,1.0,6.0"
+    rows = [("a.csv", 1, header), ("a.csv", 2, good), ("a.csv", 3, "junk"), ("a.csv", 2, good)]
+    lines = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING")
+    first = ingest_feed(lines, tmp_out)
+    assert first.count() == 1
+    more = spark.createDataFrame(rows + [("b.csv", 1, header), ("b.csv", 2, good)], "file_name STRING, line_no BIGINT, line STRING")
+    second = ingest_feed(more, tmp_out)
+    assert sorted(r["file_name"] for r in second.collect()) == ["a.csv", "b.csv"]
+    assert [r["reason"] for r in read_rejected(spark, tmp_out).collect()] == ["short"]
+
+
+def test_strict_validation_fails_on_invalid_rows(spark, sf_mid):
+    from pointcluster.operators.prepare import InvalidRowsError
+    from pointcluster.plans.common import trips
+    from pointcluster.plans.trip_quality import validate_trips
+
+    with pytest.raises(InvalidRowsError):
+        validate_trips(trips(spark, sf_mid), "strict")
+
+
+def test_latest_versions_do_not_depend_on_batching(spark, sf_mid, tmp_out):
+    from pointcluster.operators.quality import VersionedTable, latest_versions, merge_latest
+    from pointcluster.plans.common import trips
+
+    t = trips(spark, sf_mid)
+    table = VersionedTable(spark, tmp_out)
+    late, early = t.filter("received_at >= '2026-03-15'"), t.filter("received_at < '2026-03-15'")
+    merge_latest(table, late)
+    merge_latest(table, early)
+    merged = merge_latest(table, late)
+    want = latest_versions(t)
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
