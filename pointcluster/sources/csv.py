@@ -110,3 +110,14 @@ def read_labeled(spark: SparkSession, path: str) -> DataFrame:
 def write_labeled(df: DataFrame, path: str) -> None:
     """Write ``label,x,y`` lines ending in CRLF."""
     write_csv(df, path, ["cluster_label", "x", "y"], CRLF)
+
+
+def write_assignments(assignments: DataFrame, path: str, order: Sequence[str] = ("cluster_id",)) -> None:
+    """Overwrite ``path`` with one ``cx,cy,x,y`` line per point, LF-terminated,
+    UTF-8, each cluster's lines contiguous and clusters ascending.
+
+    A global sort on ``order`` range-partitions the rows, so a large cluster
+    spreads over many tasks while part files stay in cluster order
+    (partitioning by cluster alone would cap parallelism at ``k``).
+    """
+    write_csv(assignments.orderBy(*order), path, ["cx", "cy", "x", "y"], line_sep=LF)

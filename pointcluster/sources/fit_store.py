@@ -93,23 +93,27 @@ def load_state(
     return state
 
 
+def save_iteration(assignments: DataFrame, history_path: str, rnd: int) -> None:
+    """Write one round's assignments (``point_id``, coordinates, ``cluster_id``)
+    as partition ``round=<rnd>``, replacing only that round."""
+    (
+        assignments.withColumn("round", F.lit(rnd))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("round")
+        .parquet(history_path)
+    )
+
+
 def history_writer(spark: SparkSession, history_path: str, id_col: str, dims: Sequence[str]):
     """Writer for :func:`run_lloyd`: persist a round's assignments, then aggregate
     from what was written (a narrow columnar re-read)."""
 
     def write(rnd: int, assigned: DataFrame) -> DataFrame:
-        (
-            assigned.select(
-                F.col(id_col).alias("point_id"),
-                *[F.col(d) for d in dims],
-                F.col("cid").alias("cluster_id"),
-                F.lit(rnd).alias("round"),
-            )
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("round")
-            .parquet(history_path)
+        rows = assigned.select(
+            F.col(id_col).alias("point_id"), *[F.col(d) for d in dims], F.col("cid").alias("cluster_id")
         )
+        save_iteration(rows, history_path, rnd)
         back = spark.read.parquet(f"{history_path}/round={rnd}")
         return back.select(
             F.lit(0).alias("fit"),
