@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +23,61 @@ def _coords(dims: Sequence[str]) -> list[Column]:
     return [F.col(d) for d in dims]
 
 
+# Centre coordinates (centres x dimensions) above which a model is scored by
+# the Arrow-batched NumPy kernel instead of inlined expressions.
+INLINE_MODEL_COORDINATES = 64
+
+
+def nearest_kernel(model: Model, dims: int):
+    """Arrow-batched NumPy nearest-centre scorer for a large model.
+
+    Returns a pandas UDF over a struct of the ``dims`` coordinates producing the
+    struct ``(distance, cluster_id)``; ties go to the lowest ``cluster_id``
+    (centres are scanned in id order and only a strictly smaller distance
+    replaces the best so far). The model travels with the function, once per
+    task; its size is bounded by the model-store limit.
+    """
+    ids = np.array([int(c) for c, _ in sorted(model)], dtype=np.int32)
+    centers = np.array([list(v) for _, v in sorted(model)], dtype=float)
+
+    @F.pandas_udf("struct<distance: double, cluster_id: int>")
+    def nearest(point: pd.DataFrame) -> pd.DataFrame:
+        x = point.to_numpy(dtype=float)
+        best = np.zeros(len(x), dtype=np.int64)
+        best_d = np.full(len(x), np.inf)
+        for j in range(len(centers)):
+            diff = x - centers[j]
+            d = np.sqrt((diff * diff).sum(axis=1))
+            better = d < best_d
+            best[better] = j
+            best_d[better] = d[better]
+        return pd.DataFrame({"distance": best_d, "cluster_id": ids[best]})
+
+    return nearest
+
+
 def assign_nearest(
     points: DataFrame,
     model: Model,
     dims: Sequence[str] = ("x", "y"),
     cluster_col: str = "cluster_id",
     distance_col: str | None = "distance",
+    engine: str = "auto",
 ) -> DataFrame:
-    """Add the nearest centre's id (ties: lowest id) and, optionally, the distance to it."""
-    best = nearest_center(_coords(dims), [(int(c), list(v)) for c, v in model])
+    """Add the nearest centre's id (ties: lowest id) and, optionally, the distance to it.
+
+    ``engine='codegen'`` inlines the centres in generated code (no join, no
+    Python); ``'numpy'`` scores Arrow batches with NumPy; ``'auto'`` inlines
+    models of up to ``INLINE_MODEL_COORDINATES`` centre coordinates.
+    """
+    if engine not in ("auto", "codegen", "numpy"):
+        raise ValueError("engine must be 'auto', 'codegen' or 'numpy'")
+    pairs = [(int(c), list(v)) for c, v in model]
+    big = len(pairs) * len(dims) > INLINE_MODEL_COORDINATES
+    if engine == "numpy" or (engine == "auto" and big):
+        best = nearest_kernel(pairs, len(dims))(F.struct(*_coords(dims)))
+    else:
+        best = nearest_center(_coords(dims), pairs)
     out = points.withColumn("_best", best).withColumn(cluster_col, F.col("_best.cluster_id"))
     if distance_col:
         out = out.withColumn(distance_col, F.col("_best.distance"))

@@ -193,3 +193,21 @@ def test_latest_versions_do_not_depend_on_batching(spark, sf_mid, tmp_out):
     merged = merge_latest(table, late)
     want = latest_versions(t)
     assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+
+
+@pytest.mark.parametrize("engine", ["codegen", "numpy"])
+def test_scoring_engines_agree_and_break_ties_low(spark, sf_mid, engine):
+    from pointcluster.operators.assign import assign_nearest
+    from pointcluster.operators.prepare import pickup_points
+    from pointcluster.plans.common import saved_model, trips
+
+    ties = spark.createDataFrame([(0, 1.0, 0.0), (1, 0.5, 0.0), (2, 2.0, 0.0)], "pid BIGINT, x DOUBLE, y DOUBLE")
+    model = [(0, [0.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0])]
+    got = {r["pid"]: (r["cluster_id"], r["distance"]) for r in assign_nearest(ties, model, engine=engine).collect()}
+    assert got == {0: (0, 1.0), 1: (0, 0.5), 2: (1, 0.0)}
+
+    m = saved_model(spark, sf_mid, 203)
+    pts = pickup_points(trips(spark, sf_mid))
+    a = assign_nearest(pts, m, engine=engine).select("trip_id", "x", "y", "cluster_id", "distance")
+    b = assign_nearest(pts, m, engine="codegen").select("trip_id", "x", "y", "cluster_id", "distance")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
