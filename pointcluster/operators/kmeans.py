@@ -324,11 +324,14 @@ def _numpy_round_pass(points, dims, group_col, jobs):
             if pdf.empty:
                 continue
             x_all = pdf[list(dims)].to_numpy(dtype=float)
-            g_all = pdf[group_col].to_numpy() if group_col else None
+            where = pdf.groupby(group_col, sort=False).indices if group_col else None
             rows = []
             for fit_idx, group, a, cp in bc.value:
-                x = x_all if group_col is None else x_all[g_all == group]
-                if len(x) == 0:
+                if group_col is None:
+                    x = x_all
+                elif group in where:
+                    x = x_all[where[group]]
+                else:
                     continue
                 cid = nearest(x, a) if a is not None else np.full(len(x), -1)
                 pdv = None

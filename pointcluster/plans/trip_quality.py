@@ -209,6 +209,9 @@ FROM taxi_trips WHERE received_at > coalesce(dropoff_ts, pickup_ts) + INTERVAL 1
 
 def sample_trips_by_zone(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible 1% sample of distinct trips, taken independently per trip,
-    so every pickup zone keeps about 1% of its trips."""
-    t = trips(spark, data_dir).select("trip_id", "pickup_zone")
-    return sample_by_key(t, "trip_id", fraction, seed).dropDuplicates(["trip_id"])
+    so every pickup zone keeps about 1% of its trips. A trip's zone is that
+    of its first delivery. The hash filter runs before the shuffle, so only
+    the sampled rows are de-duplicated."""
+    t = trips(spark, data_dir).select("trip_id", "pickup_zone", "received_at")
+    kept = sample_by_key(t, "trip_id", fraction, seed)
+    return kept.groupBy("trip_id").agg(F.min_by("pickup_zone", "received_at").alias("pickup_zone"))
