@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -30,6 +31,8 @@ def _norm(v):
         return (1, tuple(_norm(x) for x in v))
     if isinstance(v, float) and pd.isna(v):
         return (0, 0)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return (1, datetime.datetime(v.year, v.month, v.day))
     if isinstance(v, pd.Timestamp):
         return (1, v.to_pydatetime().replace(tzinfo=None))
     return (1, v)
