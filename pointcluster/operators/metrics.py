@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointcluster.functions.geometry import distance_to
 from pointcluster.functions.seeds import seed_fraction, seed_key
 
 
@@ -147,6 +146,3 @@ def silhouette_estimate(
     est = sample.mapInPandas(score, "s DOUBLE").agg(F.avg("s")).collect()[0][0]
     return est, len(sizes)
 
-
-def mean_distance_to(coords_cols: Sequence[str], center: Sequence[float]):
-    return distance_to([F.col(c) for c in coords_cols], center)

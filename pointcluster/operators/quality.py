@@ -8,8 +8,6 @@ one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,9 +141,3 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int | str = 42
     independently with that probability, the same way on any layout."""
     return df.filter(seed_fraction(seed_key(seed, F.col(key))) < F.lit(float(fraction)))
 
-
-def first_arrivals(df: DataFrame, key: str = "trip_id", order: str = "received_at", cols: Sequence[str] = ()) -> DataFrame:
-    """For each key the earliest row by ``order`` (ties are identical copies)."""
-    keep = [c for c in (cols or df.columns) if c != key]
-    first = df.groupBy(key).agg(F.min_by(F.struct(*keep), F.col(order)).alias("_row"))
-    return first.select(key, *[F.col(f"_row.{c}").alias(c) for c in keep])

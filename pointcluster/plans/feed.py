@@ -9,7 +9,7 @@ from pointcluster.functions.text import split_fields
 from pointcluster.operators.feed import FEED_FIELDS, feed_body, parse_feed, pickup_lines
 from pointcluster.plans.common import table
 from pointcluster.session import path_exists, work_dir
-from pointcluster.sources.csv import CRLF, write_points
+from pointcluster.sources.csv import write_points
 
 TRIP_COLUMNS = [name for _, name, _ in FEED_FIELDS]
 

@@ -129,6 +129,3 @@ def load_history(spark: SparkSession, history_path: str) -> DataFrame:
     """All saved rounds: ``point_id``, coordinates, ``cluster_id``, ``round``."""
     return spark.read.parquet(history_path)
 
-
-def has_state(spark: SparkSession, state_path: str) -> bool:
-    return path_exists(spark, state_path)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pointcluster.functions.labels import color_of
 from pointcluster.operators.feed import pickup_lines
 from pointcluster.operators.prepare import drop_zero_coordinates, filter_bbox, validate_points
-from pointcluster.operators.report import collapse_adjacent, keep_complete_records, label_by_center, scatter_grid
+from pointcluster.operators.report import (
+    collapse_adjacent,
+    distinct_centers,
+    keep_complete_records,
+    label_by_center,
+    scatter_grid,
+)
 from pointcluster.operators.stats import clustering_cost, merge_cluster_stats
 from pointcluster.sources.csv import read_points, write_csv, write_points
 from pointcluster.sources.models import MODEL_SCHEMA, load_models, save_models, upsert_model_version
@@ -62,7 +68,7 @@ def test_adjacent_centres_collapse_for_any_block(spark, block):
     )
     got = sorted(tuple(r) for r in collapse_adjacent(df, block=block).select("first_line_no", "cx", "lines").collect())
     assert got == [(1, 1.0, 2), (3, 2.0, 1), (4, 1.0, 1), (5, 3.0, 2)]
-    assert df.select("cx", "cy").distinct().count() == 3
+    assert distinct_centers(df).count() == 3
 
 
 def test_label_by_centre_longitude(spark):
@@ -211,3 +217,17 @@ def test_scoring_engines_agree_and_break_ties_low(spark, sf_mid, engine):
     a = assign_nearest(pts, m, engine=engine).select("trip_id", "x", "y", "cluster_id", "distance")
     b = assign_nearest(pts, m, engine="codegen").select("trip_id", "x", "y", "cluster_id", "distance")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_point_checks_and_centre_file_round_trip(spark, tmp_out):
+    from pointcluster.operators.prepare import InvalidRowsError, check_points
+    from pointcluster.plans.results import read_centers_csv
+    from pointcluster.sources.csv import write_csv
+
+    df = spark.createDataFrame([(-73.9, 40.7), (0.0, 40.7)], "pickup_longitude DOUBLE, pickup_latitude DOUBLE")
+    with pytest.raises(InvalidRowsError):
+        check_points(df)
+    assert check_points(df, on_invalid="drop").count() == 1
+    centres = spark.createDataFrame([(-73.9, 40.7), (-73.9, 40.7), (-74.0, 40.6)], "cx DOUBLE, cy DOUBLE").coalesce(1)
+    write_csv(centres, tmp_out, ["cx", "cy"])
+    assert sorted(map(tuple, read_centers_csv(spark, tmp_out).collect())) == sorted(map(tuple, centres.collect()))
