@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pointcluster.functions.geometry import in_box
 from pointcluster.functions.seeds import seed_fraction, seed_key
 from pointcluster.functions.validity import is_finite, is_valid_pair
-from pointcluster.session import list_dirs, path_exists
+from pointcluster.session import checkpoint_root, list_dirs, path_exists
 
 
 def dedupe_exact(df: DataFrame) -> DataFrame:
@@ -74,13 +74,53 @@ class VersionedTable:
         return generation
 
 
-def merge_latest(table: VersionedTable, batch: DataFrame, key: str = "trip_id", order: str = "received_at") -> DataFrame:
-    """Upsert ``batch`` into ``table`` by ``key``: a row is replaced only by one
-    with a later ``order``. Replaying a batch yields the same table."""
-    current = table.read(batch.schema)
-    merged = batch if current is None else current.unionByName(batch)
-    table.write(latest_versions(merged, key, order))
-    return table.read(batch.schema)
+def merge_latest(
+    spark: SparkSession,
+    target: str,
+    batch: DataFrame,
+    key: str = "trip_id",
+    order: str = "received_at",
+    buckets: int = 64,
+) -> DataFrame:
+    """Upsert ``batch`` into the Parquet table at ``target`` by ``key``: a row is
+    replaced only by one with a later ``order``; replaying a batch changes nothing.
+
+    The table is partitioned into ``buckets`` hash buckets of ``key``. A merge
+    reads and rewrites only the buckets the batch touches (partition pruning
+    on read, dynamic partition overwrite on write), so a small batch costs a
+    small part of the table. The merged buckets are checkpointed to the
+    shared checkpoint folder first, which cuts their lineage from the files
+    being replaced. Returns the table (without the bucket column).
+    """
+    checkpoint_root(spark)
+    bucket_col = f"{key}_bucket"
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    incoming = latest_versions(batch, key, order).withColumn(bucket_col, bucket)
+    touched = [r[0] for r in incoming.select(bucket_col).distinct().collect()]
+    if path_exists(spark, target):
+        current = (
+            spark.read.schema(incoming.schema)
+            .parquet(target)
+            .filter(F.col(bucket_col).isin(touched))
+            .select(*incoming.columns)
+        )
+        merged = latest_versions(current.unionByName(incoming), key, order)
+    else:
+        merged = incoming
+    # one shuffle by bucket, with adaptive execution splitting oversized buckets
+    # and packing small ones, so each bucket lands in few files
+    merged = merged.hint("rebalance", bucket_col).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(bucket_col)
+        .parquet(target)
+    )
+    return read_merged(spark, target, batch.columns, bucket_col)
+
+
+def read_merged(spark: SparkSession, target: str, columns, bucket_col: str) -> DataFrame:
+    return spark.read.parquet(target).drop(bucket_col).select(*columns)
 
 
 def late_arrivals(trips: DataFrame, max_delay_hours: int = 1) -> DataFrame:

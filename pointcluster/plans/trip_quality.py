@@ -17,7 +17,6 @@ from pointcluster.operators.prepare import (
     validate_points,
 )
 from pointcluster.operators.quality import (
-    VersionedTable,
     dedupe_exact,
     late_arrivals,
     merge_latest,
@@ -148,8 +147,7 @@ DEDUPE_TRIP_RECORDS_SQL = "SELECT DISTINCT * FROM taxi_trips"
 
 def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the trips into a table keyed by trip_id, keeping the latest received version."""
-    table = VersionedTable(spark, work_dir(spark, "trips_latest"))
-    return merge_latest(table, trips(spark, data_dir))
+    return merge_latest(spark, work_dir(spark, "trips_latest"), trips(spark, data_dir))
 
 
 LATEST_TRIP_VERSIONS_SQL = """

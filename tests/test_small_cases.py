@@ -188,17 +188,19 @@ def test_strict_validation_fails_on_invalid_rows(spark, sf_mid):
 
 
 def test_latest_versions_do_not_depend_on_batching(spark, sf_mid, tmp_out):
-    from pointcluster.operators.quality import VersionedTable, latest_versions, merge_latest
+    from pointcluster.operators.quality import latest_versions, merge_latest
     from pointcluster.plans.common import trips
 
     t = trips(spark, sf_mid)
-    table = VersionedTable(spark, tmp_out)
     late, early = t.filter("received_at >= '2026-03-15'"), t.filter("received_at < '2026-03-15'")
-    merge_latest(table, late)
-    merge_latest(table, early)
-    merged = merge_latest(table, late)
+    merge_latest(spark, tmp_out, late, buckets=8)
+    merge_latest(spark, tmp_out, early, buckets=8)
+    merged = merge_latest(spark, tmp_out, late, buckets=8)
     want = latest_versions(t)
     assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+    one = t.limit(1).collect()[0]
+    again = merge_latest(spark, tmp_out, spark.createDataFrame([one], t.schema), buckets=8)
+    assert again.count() == want.count()
 
 
 @pytest.mark.parametrize("engine", ["codegen", "numpy"])
