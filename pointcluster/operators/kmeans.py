@@ -572,9 +572,21 @@ class KMeansFit:
 
 
 def prepare_points(points: DataFrame, id_col: str, dims: Sequence[str], group_col: str | None = None) -> DataFrame:
-    """Project to the fit's columns and cache once; every round re-reads this."""
+    """Project to the fit's columns and cache once; every round re-reads this.
+
+    When the input arrives in fewer partitions than the cluster has cores (a
+    few large files, or a file written as one row group, is read by a single
+    task), the narrow projection is spread round-robin first, once, so that
+    every round runs on all cores. Round-robin is immune to hot ids, and
+    Spark sorts before it so a recomputed task reproduces its rows. Inputs
+    already split into enough partitions are cached as they are.
+    """
     cols = ([group_col] if group_col else []) + [id_col, *dims]
-    return points.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    df = points.select(*cols)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def kmeans_fit(
