@@ -83,9 +83,12 @@ def test_codegen_round_is_one_scan_without_python(spark, sf_small):
     state = FitState(key=0, centers=[[-73.98, 40.75], [-73.78, 40.64]])
     _round_pass(pts, ["x", "y"], None, [(0, None, state.centers, None)], history_write=keep)
     plan = _plan(captured["df"].groupBy("fit", "cid").count())
-    assert "Python" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange") == 1
-    assert "Join" not in plan
+    # what runs every round sits above the cached points; below is the one-time load
+    per_round = plan.split("InMemoryRelation")[0]
+    assert "InMemoryTableScan" in per_round
+    assert "Python" not in per_round and "ArrowEvalPython" not in per_round
+    assert per_round.count("Exchange") == 1
+    assert "Join" not in per_round
 
 
 def test_many_centre_fits_share_one_scan(spark, sf_small):
