@@ -9,11 +9,19 @@ from pointcluster.functions.text import split_fields
 from pointcluster.operators.feed import FEED_FIELDS, feed_body, parse_feed, pickup_lines
 from pointcluster.plans.common import table
 from pointcluster.session import path_exists, work_dir
-from pointcluster.sources.csv import write_points
+from pointcluster.sources.csv import read_text_lines, write_points
 
 TRIP_COLUMNS = [name for _, name, _ in FEED_FIELDS]
 
 
+def feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw feed text files as ``file_name, line_no, line``: the same shape as
+    the line table, so every feed job runs on files directly."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    return read_text_lines(spark, path)
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir.rstrip('/')}/trip_lines.parquet"
     if not path_exists(spark, path):

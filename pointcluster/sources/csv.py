@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,3 +122,41 @@ def write_assignments(assignments: DataFrame, path: str, order: Sequence[str] =
     (partitioning by cluster alone would cap parallelism at ``k``).
     """
     write_csv(assignments.orderBy(*order), path, ["cx", "cy", "x", "y"], line_sep=LF)
+
+
+def read_text_lines(spark: SparkSession, path: str, max_broadcast_splits: int = 1_000_000) -> DataFrame:
+    """Read text files as ``file_name, line_no, line`` with exact 1-based line
+    numbers per file, without reading any file whole into one task.
+
+    Files are scanned in splits as usual. Within a split, lines come in file
+    order and ``monotonically_increasing_id`` numbers them consecutively; a
+    split's first line number is the count of lines in the earlier splits of
+    the same file (ordered by their start offset), a prefix sum over a table
+    with one row per split. A trailing carriage return is kept in ``line``.
+    """
+    from pyspark.sql.window import Window
+
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.input_file_name().alias("file_path"),
+        F.input_file_block_start().alias("_start"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("line"),
+    )
+    # the per-row ids must be the same for both uses below: compute them once
+    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+    splits = raw.groupBy("file_path", "_start").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .select("file_path", "_start", "_first", "_offset")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # one row per file split; broadcast when its size is checked small, else a shuffle join
+    small = splits.count() <= max_broadcast_splits
+    numbered = raw.join(F.broadcast(splits) if small else splits, ["file_path", "_start"])
+    line_no = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
+    return numbered.select(
+        F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"),
+        line_no.cast("bigint").alias("line_no"),
+        "line",
+    )

@@ -233,3 +233,51 @@ def test_point_checks_and_centre_file_round_trip(spark, tmp_out):
     centres = spark.createDataFrame([(-73.9, 40.7), (-73.9, 40.7), (-74.0, 40.6)], "cx DOUBLE, cy DOUBLE").coalesce(1)
     write_csv(centres, tmp_out, ["cx", "cy"])
     assert sorted(map(tuple, read_centers_csv(spark, tmp_out).collect())) == sorted(map(tuple, centres.collect()))
+
+
+def test_text_lines_are_numbered_per_file_across_splits(tmp_out):
+    from pyspark.sql import SparkSession
+
+    from pointcluster.sources.csv import read_text_lines
+
+    spark = SparkSession.getActiveSession()
+    folder = pathlib.Path(tmp_out)
+    folder.mkdir(parents=True)
+    want = {}
+    for f, n in (("one.csv", 500), ("two.csv", 37), ("three.csv", 1)):
+        lines = ["header"] + [f"{f},{i},{'x' * (i % 7)}" for i in range(1, n)]
+        (folder / f).write_text("\n".join(lines) + "\n")
+        want[f] = lines
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")  # many splits per file
+    try:
+        got = read_text_lines(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file_name"], {})[r["line_no"]] = r["line"]
+    for f, lines in want.items():
+        assert by_file[f] == {i + 1: s for i, s in enumerate(lines)}
+
+
+def test_feed_files_round_trip_the_line_table(spark, sf_small, tmp_out):
+    import pandas as pd
+
+    from pointcluster.plans.feed import feed_files, feed_lines, prepare_points_from_feed
+
+    folder = pathlib.Path(tmp_out) / "feed"
+    folder.mkdir(parents=True)
+    table = pd.read_parquet(f"{sf_small}/trip_lines.parquet").drop_duplicates(["file_name", "line_no"])
+    for name, grp in table.groupby("file_name"):
+        grp = grp.sort_values("line_no")
+        assert list(grp.line_no) == list(range(1, len(grp) + 1))
+        (folder / name).write_bytes(("\n".join(grp.line) + "\n").encode("utf-8"))
+    from_files = feed_files(spark, str(folder))
+    from_table = feed_lines(spark, sf_small).dropDuplicates(["file_name", "line_no"])
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+    a = prepare_points_from_feed(from_files, tmp_out + "/p1", tmp_out + "/q1")
+    b = prepare_points_from_feed(from_table, tmp_out + "/p2", tmp_out + "/q2")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    with pytest.raises(FileNotFoundError):
+        feed_files(spark, tmp_out + "/missing")
