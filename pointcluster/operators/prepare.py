@@ -100,3 +100,17 @@ def distinct_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     deliveries collapse before the shuffle.
     """
     return df.dropDuplicates(list(keys))
+
+
+def add_point_ids(df: DataFrame, name: str = "point_id") -> DataFrame:
+    """Give rows without a key a stable id, for seeding and history.
+
+    ``monotonically_increasing_id`` depends on the partitioning, so the ids
+    are materialised once with a reliable checkpoint (in the session's shared
+    checkpoint folder): recomputing a lost partition later cannot renumber
+    rows.
+    """
+    from pointcluster.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.withColumn(name, F.monotonically_increasing_id()).checkpoint()
