@@ -25,7 +25,7 @@ def spark():
 
     scratch = tempfile.mkdtemp(prefix="pointcluster-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("pointcluster-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

@@ -58,8 +58,11 @@ def _close(a, b, tol):
 
 
 def assert_same(spark_df, duck_df: pd.DataFrame, tol: float = 1e-9, sort_keys=None):
-    """Same columns, same row count and the same rows (floats within ``tol``)."""
-    got = spark_df.toPandas()
+    """Same columns, same row count and the same rows (floats within ``tol``).
+
+    ``spark_df`` may be a Spark DataFrame or its ``toPandas()`` result.
+    """
+    got = spark_df if isinstance(spark_df, pd.DataFrame) else spark_df.toPandas()
     cols = list(got.columns)
     assert cols == [c for c in duck_df.columns], (cols, list(duck_df.columns))
     assert len(got) == len(duck_df), (len(got), len(duck_df))
