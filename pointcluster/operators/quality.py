@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pointcluster.functions.geometry import in_box
 from pointcluster.functions.seeds import seed_fraction, seed_key
 from pointcluster.functions.validity import is_finite, is_valid_pair
-from pointcluster.session import checkpoint_root, list_dirs, path_exists
+from pointcluster.session import checkpoint_root, path_exists
 
 
 def dedupe_exact(df: DataFrame) -> DataFrame:
@@ -34,46 +34,6 @@ def latest_versions(df: DataFrame, key: str = "trip_id", order: str = "received_
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)
 
 
-class VersionedTable:
-    """A table rewritten whole on every change, kept in numbered generations.
-
-    Each write goes to ``<root>/gen=<n+1>``; readers take the highest
-    generation that committed (holds ``_SUCCESS``), so a failed or running
-    write is never visible and an older generation stays readable.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def generations(self) -> list[int]:
-        gens = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("gen=") and name[4:].isdigit():
-                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    gens.append(int(name[4:]))
-        return sorted(gens)
-
-    def read(self, schema=None, upto: int | None = None) -> DataFrame | None:
-        """The newest committed generation (at most ``upto``), or None."""
-        gens = [g for g in self.generations() if upto is None or g <= upto]
-        if not gens:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{self.root}/gen={gens[-1]}")
-
-    def write(self, df: DataFrame, generation: int | None = None) -> int:
-        """Write ``df`` as the next generation, or as ``generation`` when given
-        (rewriting the same generation number is idempotent)."""
-        if generation is None:
-            gens = self.generations()
-            generation = (gens[-1] + 1) if gens else 1
-        df.write.mode("overwrite").parquet(f"{self.root}/gen={generation}")
-        return generation
-
-
 def merge_latest(
     spark: SparkSession,
     target: str,

@@ -5,7 +5,8 @@ Kafka, ...), a checkpoint folder and sink folders. Progress and operator
 state live in the checkpoint, so a stopped job restarts where it left off
 without losing or double-counting rows. Sinks are written either by the file
 sink (exactly once through its commit log) or by ``foreachBatch`` writes
-keyed by the batch id, which a replayed batch simply overwrites.
+keyed by the batch id or upserted by key, which a replayed batch simply
+repeats.
 
 ``run_available`` drives a job over everything currently available and stops
 (``availableNow`` trigger); in production the same jobs run with a
@@ -21,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from pointcluster.functions.validity import invalid_reason, is_valid_pair
 from pointcluster.operators.assign import assign_nearest
-from pointcluster.operators.quality import VersionedTable
 from pointcluster.sources.models import MODEL_SCHEMA, centers_rows
+from pointcluster.sources.tables import upsert_by_key
 
 PICKUP = ("pickup_longitude", "pickup_latitude")
 
@@ -50,8 +51,8 @@ def assign_counts(stream: DataFrame, model, table_path: str, checkpoint: str) ->
     """Running valid-pickup counts per nearest model centre.
 
     A streaming aggregation keeps the counts in the state store; after every
-    batch the complete (k-row) result replaces the counts table, as the next
-    generation of a :class:`VersionedTable` numbered by batch id.
+    batch the updated clusters are upserted into the counts table (a replayed
+    batch writes the same counts again).
     """
     spark = stream.sparkSession
     counts = (
@@ -59,10 +60,9 @@ def assign_counts(stream: DataFrame, model, table_path: str, checkpoint: str) ->
         .groupBy("cluster_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    table = VersionedTable(spark, table_path)
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        table.write(df.coalesce(1), generation=batch_id + 1)
+        upsert_by_key(spark, table_path, df, ["cluster_id"])
 
     return (
         counts.writeStream.outputMode("complete")
@@ -90,8 +90,9 @@ def windowed_counts(
     after its deadline, so with a watermark of delay + window length no
     counted row is ever late, and a window's state is dropped once the stream
     has moved past its deadline. Each batch's changed windows are upserted
-    into the counts table (a :class:`VersionedTable` generation per batch), so
-    the table always holds every window, final ones unchanged from then on.
+    into the counts table, partitioned by day so a batch rewrites only the
+    days it touches; the table always holds every window, final ones
+    unchanged from then on.
     """
     spark = stream.sparkSession
     hours = int(allowed_delay_hours)
@@ -107,6 +108,7 @@ def windowed_counts(
     )
     counted = rows.filter(F.col("received_at").cast("timestamp") <= F.col("deadline"))
     slack = f"{hours * 60 + _minutes(window)} minutes"
+    spark = stream.sparkSession
     agg = (
         counted.withWatermark("deadline", slack)
         .dropDuplicates(["deadline", "window_start", "cluster_id", "trip_id"])
@@ -114,13 +116,11 @@ def windowed_counts(
         .agg(F.count(F.lit(1)).alias("trips"))
         .select("window_start", "cluster_id", "trips")
     )
-    table = VersionedTable(spark, sink_path)
     keys = ["window_start", "cluster_id"]
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        current = table.read(df.schema, upto=batch_id)
-        merged = df if current is None else current.join(df.select(*keys), keys, "left_anti").unionByName(df)
-        table.write(merged, generation=batch_id + 1)
+        rows = df.withColumn("day", F.to_date("window_start"))
+        upsert_by_key(spark, sink_path, rows, keys, partition_col="day")
 
     return (
         agg.writeStream.outputMode("update")

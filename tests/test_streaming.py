@@ -7,7 +7,6 @@ import time
 
 from pyspark.sql import functions as F
 
-from pointcluster.operators.quality import VersionedTable
 from pointcluster.streaming import jobs
 
 SCHEMA = (
@@ -84,7 +83,7 @@ def test_window_counts_respect_the_deadline_across_batches(spark, tmp_out):
     _run(spark, tmp_out, start)
     got = {
         (r["window_start"], r["cluster_id"]): r["trips"]
-        for r in VersionedTable(spark, f"{tmp_out}/windows").read().collect()
+        for r in spark.read.parquet(f"{tmp_out}/windows").collect()
     }
     assert got == {
         (ts(0), 0): 2,
@@ -120,7 +119,7 @@ def test_rows_are_routed_with_reasons_and_counted(spark, tmp_out):
     assert bad == {2: "null", 3: "not_finite", 4: "zero"}
     good = sorted(r["trip_id"] for r in spark.read.parquet(f"{tmp_out}/good").collect())
     assert good == [1, 5, 5]
-    counts = {r["cluster_id"]: r["n"] for r in VersionedTable(spark, f"{tmp_out}/counts").read().collect()}
+    counts = {r["cluster_id"]: r["n"] for r in spark.read.parquet(f"{tmp_out}/counts").collect()}
     assert counts == {0: 1, 1: 2}
 
 
