@@ -51,10 +51,9 @@ def assign_counts(stream: DataFrame, model, table_path: str, checkpoint: str) ->
     """Running valid-pickup counts per nearest model centre.
 
     A streaming aggregation keeps the counts in the state store; after every
-    batch the updated clusters are upserted into the counts table (a replayed
+    batch the complete k-row result replaces the counts table (a replayed
     batch writes the same counts again).
     """
-    spark = stream.sparkSession
     counts = (
         assign_nearest(_valid_pickups(stream), model, list(PICKUP), distance_col=None)
         .groupBy("cluster_id")
@@ -62,7 +61,8 @@ def assign_counts(stream: DataFrame, model, table_path: str, checkpoint: str) ->
     )
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, table_path, df, ["cluster_id"])
+        # complete mode: every batch carries all counts, so the table is replaced whole
+        df.coalesce(1).write.mode("overwrite").parquet(table_path)
 
     return (
         counts.writeStream.outputMode("complete")
