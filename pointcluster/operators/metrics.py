@@ -80,68 +80,87 @@ def silhouette_estimate(
     id_col: str = "trip_id",
     sample_size: int = 20_000,
     reference_size: int = 4_000,
+    reference_sets: int = 4,
     seed: int = 7,
 ) -> tuple[float | None, int]:
     """Estimate the mean silhouette of a clustering of distinct points.
 
-    Every cluster contributes a reference set: its ``reference_size`` points
-    with the smallest hash (all of them when smaller), collected once and
-    broadcast (bounded by clusters x ``reference_size``). A hash-chosen
-    sample of about ``sample_size`` points is scored against the references
-    with NumPy inside ``mapInPandas``; ``a`` and ``b`` are the mean distances
-    to the references of the own and of the nearest other cluster. Clusters
-    whose references are complete give exact means. Returns ``(mean s,
-    clusters)``.
+    A hash-chosen sample of about ``sample_size`` points is split, again by
+    hash, into ``reference_sets`` groups. Each group has its own reference
+    set per cluster: the ``reference_size`` points of that cluster with the
+    smallest hash under the group's seed (all of them when the cluster is
+    smaller). All reference sets are picked in one scan and broadcast
+    (bounded by groups x clusters x ``reference_size`` points). Each sampled
+    point is scored with NumPy inside ``mapInPandas``: ``a`` and ``b`` are its
+    mean distances to the references of its own and of the nearest other
+    cluster. Independent reference sets keep one unlucky draw from biasing
+    every point the same way. Returns ``(mean s, clusters)``.
     """
-    from pointcluster.operators.kmeans import select_seeds
+    from pointcluster.operators.kmeans import select_seeds_multi
 
     spark = members.sparkSession
     sizes = {r["cluster_id"]: r["n"] for r in members.groupBy("cluster_id").count().withColumnRenamed("count", "n").collect()}
     if not sizes:
         return None, 0
     total = sum(sizes.values())
-    refs = select_seeds(members, reference_size, id_col, list(dims), seed=f"{seed}r", group_col="cluster_id")
-    ref_ids = {g: {i for i, _ in v} for g, v in refs.items()}
-    ref_pts = {g: np.array([c for _, c in v], dtype=float) for g, v in refs.items()}
+    seeds = [f"{seed}r{g}" for g in range(reference_sets)]
+    refs = select_seeds_multi(members, reference_size, id_col, list(dims), seeds, group_col="cluster_id")
+    ref_ids = {(gi, c): {i for i, _ in v} for gi, s_ in enumerate(seeds) for c, v in refs[s_].items()}
+    ref_pts = {(gi, c): np.array([p for _, p in v], dtype=float) for gi, s_ in enumerate(seeds) for c, v in refs[s_].items()}
     bc = spark.sparkContext.broadcast((ref_ids, ref_pts, sizes))
     frac = min(1.0, sample_size / max(total, 1))
-    sample = members.filter(seed_fraction(seed_key(f"{seed}s", F.col(id_col))) < F.lit(frac))
-    sample = sample.select(id_col, "cluster_id", *dims)
+    draw = seed_fraction(seed_key(f"{seed}s", F.col(id_col)))
+    sample = members.filter(draw < F.lit(frac)).select(
+        id_col, "cluster_id", *dims, F.floor(draw / F.lit(frac) * reference_sets).cast("int").alias("_set")
+    )
+
+    def _score_against(pdf, rs, ids, pts, n_by, groups, gpos, dims, id_col):
+        """Silhouettes of ``pdf``'s points against reference set ``rs``.
+
+        Defined inside the estimator so tasks receive it with the closure.
+        """
+        refs = [pts[(rs, g)] for g in groups]
+        ref_counts = np.array([len(r) for r in refs], dtype=float)
+        xy = pdf[list(dims)].to_numpy(dtype=float)
+        own = pdf["cluster_id"].map(gpos).to_numpy()
+        pid = pdf[id_col].to_numpy()
+        sums = np.zeros((len(pdf), len(groups)))
+        for lo in range(0, len(pdf), 512):
+            chunk = xy[lo : lo + 512]
+            for j, ref in enumerate(refs):
+                d = np.sqrt(((chunk[:, None, :] - ref[None, :, :]) ** 2).sum(axis=2))
+                sums[lo : lo + 512, j] = d.sum(axis=1)
+        rows = np.arange(len(pdf))
+        in_ref = np.zeros(len(pdf), dtype=bool)
+        for j, g in enumerate(groups):
+            mask = own == j
+            if mask.any():
+                chosen = ids[(rs, g)]
+                in_ref[mask] = np.isin(pid[mask], np.fromiter(chosen, dtype=pid.dtype, count=len(chosen)))
+        m_own = ref_counts[own] - in_ref
+        a = np.where(m_own > 0, sums[rows, own] / np.maximum(m_own, 1), 0.0)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            means = sums / ref_counts[None, :]
+        means[rows, own] = np.inf
+        b = means.min(axis=1) if len(groups) > 1 else np.full(len(pdf), np.inf)
+        den = np.maximum(a, b)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            sil = np.where(np.isfinite(b) & (den > 0), (b - a) / den, 0.0)
+        alone = np.array([n_by[groups[j]] <= 1 for j in own])
+        sil[alone] = 0.0
+        return pd.DataFrame({"s": sil})
 
     def score(batches):
         ids, pts, n_by = bc.value
-        groups = sorted(pts)
+        groups = sorted(n_by)
         gpos = {g: i for i, g in enumerate(groups)}
-        ref_counts = np.array([len(pts[g]) for g in groups], dtype=float)
         for pdf in batches:
             if pdf.empty:
                 continue
-            xy = pdf[list(dims)].to_numpy(dtype=float)
-            own = pdf["cluster_id"].map(gpos).to_numpy()
-            pid = pdf[id_col].to_numpy()
-            sums = np.zeros((len(pdf), len(groups)))
-            for lo in range(0, len(pdf), 512):
-                chunk = xy[lo : lo + 512]
-                for j, g in enumerate(groups):
-                    d = np.sqrt(((chunk[:, None, :] - pts[g][None, :, :]) ** 2).sum(axis=2))
-                    sums[lo : lo + 512, j] = d.sum(axis=1)
-            rows = np.arange(len(pdf))
-            in_ref = np.zeros(len(pdf), dtype=bool)
-            for j, g in enumerate(groups):
-                mask = own == j
-                if mask.any():
-                    in_ref[mask] = np.isin(pid[mask], np.fromiter(ids[g], dtype=pid.dtype, count=len(ids[g])))
-            m_own = ref_counts[own] - in_ref
-            a = np.where(m_own > 0, sums[rows, own] / np.maximum(m_own, 1), 0.0)
-            means = sums / ref_counts[None, :]
-            means[rows, own] = np.inf
-            b = means.min(axis=1) if len(groups) > 1 else np.full(len(pdf), np.inf)
-            den = np.maximum(a, b)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                sil = np.where(np.isfinite(b) & (den > 0), (b - a) / den, 0.0)
-            alone = np.array([n_by[groups[j]] <= 1 for j in own])
-            sil[alone] = 0.0
-            yield pd.DataFrame({"s": sil})
+            parts = []
+            for rs, part in pdf.groupby("_set", sort=False):
+                parts.append(_score_against(part, rs, ids, pts, n_by, groups, gpos, dims, id_col))
+            yield pd.concat(parts, ignore_index=True)
 
     est = sample.mapInPandas(score, "s DOUBLE").agg(F.avg("s")).collect()[0][0]
     return est, len(sizes)
