@@ -67,7 +67,7 @@ def select_seeds(
     dims: Sequence[str],
     seed: int | str = 42,
     group_col: str | None = None,
-    oversample: int = 4,
+    oversample: float = 6.0,
     order: str = "id",
 ) -> dict[Hashable, list[tuple[int, list[float]]]]:
     """The ``k`` distinct ids with the smallest MD5 of ``'<seed>:<id>'``, per group.
@@ -87,19 +87,19 @@ def select_seeds_multi(
     dims: Sequence[str],
     seeds: Sequence[int | str],
     group_col: str | None = None,
-    oversample: int = 4,
+    oversample: float = 6.0,
     order: str = "id",
 ) -> dict[Hashable, dict[Hashable, list[tuple[int, list[float]]]]]:
     """Seed sets for several hash seeds at once: ``{seed: {group: [...]}}``.
 
     One scan serves every seed. Each row's hash under each seed is compared
-    with a per-(seed, group) threshold sized to keep about ``oversample * k``
-    ids; only the few survivors are de-duplicated (map-side first, so a hot
-    id with many rows costs nothing extra) and ranked. A (seed, group) whose
-    survivors hold fewer than ``k`` ids is retried with a threshold eight
-    times larger, up to the whole group. The ``k`` smallest hashes of a seed
-    are a prefix of its ``k + 1`` smallest, so ``order='key'`` lets a sweep
-    over ``k`` share one call.
+    with a per-(seed, group) threshold sized to keep about
+    ``k + oversample * sqrt(k)`` ids; only the few survivors are
+    de-duplicated (map-side first, so a hot id with many rows costs nothing
+    extra) and ranked. A (seed, group) whose survivors hold fewer than ``k``
+    ids is retried with a threshold eight times larger, up to the whole
+    group. The ``k`` smallest hashes of a seed are a prefix of its ``k + 1``
+    smallest, so ``order='key'`` lets a sweep over ``k`` share one call.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
@@ -112,7 +112,9 @@ def select_seeds_multi(
         *[F.col(d).alias(f"_c{i}") for i, d in enumerate(dims)],
     )
     counts = {r["_g"]: r["n"] for r in base.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).collect()}
-    target = oversample * k + 32
+    # ids below the threshold are about Poisson(target): k plus a margin of
+    # several standard deviations leaves too few only rarely (then: retry)
+    target = k + oversample * math.sqrt(k) + 32
     frac = {(si, g): min(1.0, target / max(n, 1)) for si in range(len(seeds)) for g, n in counts.items()}
     found: dict[tuple, list] = {}
     pending = set(frac)
