@@ -1,0 +1 @@
+"""Ready-made jobs over the project's tables, each a function of (spark, data_dir)."""
