@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pointcluster.llm.decontamination import contaminated_words
 from pointcluster.llm.language import UNKNOWN, identify_language, learn_languages
 from pointcluster.llm.near_duplicates import near_duplicates
+from pointcluster.llm.personal_data import learn_personal_data, masked, personal_data
 from pointcluster.llm.pieces import encode_pieces
 from pointcluster.llm.plans import table, tokenizer_file
 from pointcluster.llm.tables import Scratch
@@ -35,6 +36,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return found.where(F.size("hits") == 0).select(*docs.columns)
 
 
+def masked_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Put the kind of each piece of personal data in its place."""
+    found = personal_data(docs, learn_personal_data(docs))
+    return found.withColumn("text", masked(F.col("text"), F.col("spans"))).select(*docs.columns)
+
+
 def piece_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each remaining document's SentencePiece ids."""
     model = tokenizer_file("piece_bpe_32k.model").read_bytes()
@@ -46,6 +53,7 @@ STAGES = [
     ("language", known_languages),
     ("near duplicates", one_of_each_group),
     ("benchmark", without_benchmark),
+    ("personal data", masked_personal_data),
     ("pieces", piece_ids),
 ]
 

@@ -12,14 +12,17 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointcluster.llm.decontamination import contaminated_words
 from pointcluster.llm.language import identify_language, learn_languages, remainder
+from pointcluster.llm.language_model import score_documents
 from pointcluster.llm.near_duplicates import near_duplicates
 from pointcluster.llm.neighbours import near_vectors
+from pointcluster.llm.personal_data import KINDS, learn_personal_data, personal_data
 from pointcluster.llm.pieces import decode_pieces, encode_pieces
+from pointcluster.llm.repeated_passages import without_repeats
 from pointcluster.llm.sharding import interleaved_shards
 from pointcluster.llm.token_files import document_tokens, read_token_files, write_token_files
 from pointcluster.session import work_dir
@@ -115,3 +118,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans as ``kind:start:end``."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data(documents, learn_personal_data(documents))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["past"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["base"])
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a language model of all documents outside the held-out seventh."""
+    return score_documents(table(spark, data_dir, "documents"), remainder("doc_id", 7) == 2)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages of 400 bytes that occur more than once."""
+    kept = without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), length=400)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["past"] - span["first"])
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
