@@ -5,13 +5,15 @@
 3. Sets that share a band are compared with the band's pivot (its least id), never all with all.
 4. Candidates whose signatures agree often enough are checked on the full sets.
 5. Alternating large-star and small-star steps turn the links into components.
-6. Sets that share a band but are still in different components are compared too, so that a
-   group whose pivot is an outlier loses no link.
+6. Where members of a band are still in different components, further pivots follow until none
+   finds a link, and in small bands every such pair is checked, so that a group whose pivot is an
+   outlier loses no link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointcluster.llm.graph import connected_components
-from pointcluster.llm.tables import Scratch
+from pointcluster.llm.tables import Scratch, likely_rows
 from pointcluster.llm.words import groups, mix, shingle_sets, split_words, text_bytes
 
-#: Minima in a band, and bands: two sets with a Jaccard similarity of 0.75 share no band once in 17,000 times.
-ROWS, BANDS = 5, 36
+#: Minima in a band, and bands: two sets with a Jaccard similarity of 0.75 share no band once in 440,000 times.
+ROWS, BANDS = 5, 48
 #: Signatures that agree in a smaller share of their minima are not compared further: at a similarity
 #: of 0.75 that is over five standard deviations away.
 LEAST_AGREEMENT = 0.57
+#: Open members up to which all pairs of a band are checked after the last pivot.
+SMALL_BAND = 128
 #: Members of one pivot that are checked in one go.
 MEMBERS = 500
 
@@ -99,6 +103,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     Every ``a`` is sent once for each ``MEMBERS`` of its partners, each partner once; a task
     holds one ``a`` at a time, however many partners it has.
     """
+    texts = likely_rows(texts, "doc_id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
     share = F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / MEMBERS)).cast("int")
     dealt = pairs.join(pairs.groupBy("a").agg(F.count("*").alias("n")), "a").select("a", "b", share.alias("part"))
     members = dealt.join(texts.select(F.col("doc_id").alias("b"), "text"), "b").select("a", "part", "b", "text")
@@ -156,26 +161,30 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
     )
     texts = documents.where("doc_id is not null").select("doc_id", "text")
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return scratch.keep(_confirmed(scratch.keep(_agreeing(pairs, sets)), texts, words, percent))
+
     banded = sets.select("doc_id", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = scratch.keep(banded.join(pivots, "band").select("band", "a", F.col("doc_id").alias("b")))
-    pairs = shared.where("a != b").select("a", "b").distinct()
-    links = scratch.keep(_confirmed(scratch.keep(_agreeing(pairs, sets)), texts, words, percent))
-    parts = scratch.keep(connected_components(scratch, links))
-
-    # Bands whose members are still in different components.
-    placed = shared.select("band", F.col("b").alias("id")).join(parts, "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_ = scratch.keep(placed.join(split.select("band"), "band"))
-    other = open_.select("band", F.col("id").alias("a"), F.col("component").alias("other"))
-    more = (
-        open_.withColumnRenamed("id", "b").join(other, "band").where("a < b and component != other").select("a", "b").distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    late = _confirmed(scratch.keep(_agreeing(more, sets)), texts, words, percent)
-    parts = connected_components(scratch, same.union(links).union(late))
+    links = confirmed(shared.where("a != b").select("a", "b").distinct())
+    for turn in count(1):
+        # Bands whose members are still in different components, each with its next pivot.
+        parts = scratch.keep(connected_components(scratch, links))
+        placed = shared.select("band", F.col("b").alias("id")).join(parts, "id", "left")
+        placed = scratch.keep(placed.select("band", "id", F.coalesce("component", "id").alias("own")))
+        pivot = F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("a"), F.col("own").alias("other")))
+        bands = placed.groupBy("band").agg(
+            F.min("own").alias("x"), F.max("own").alias("y"), F.count("*").alias("n"), pivot.alias("pivot")
+        )
+        still = placed.join(bands.where("x < y").select("band", "n", "pivot.a", "pivot.other"), "band")
+        found = confirmed(still.where("own != other").select("a", F.col("id").alias("b")).distinct())
+        links = links.union(found)
+        if found.isEmpty():
+            break
+    few = scratch.keep(still.where(F.col("n") <= SMALL_BAND).select("band", F.col("id").alias("a"), F.col("own").alias("other")))
+    pairs = few.join(few.toDF("band", "b", "own"), "band").where("a < b and own != other").select("a", "b").distinct()
+    parts = connected_components(scratch, same.union(links).union(confirmed(pairs)))
     return (
         sketched.select("doc_id", "n_shingles")
         .join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")

@@ -6,9 +6,11 @@ a re-read and never a re-run of everything before.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,3 +62,36 @@ def numbered(scratch: Scratch, df: DataFrame, order: Iterable[Column | str], nam
         [(part, start) for (part, _), start in zip(counts, starts)], "_part int, _start long"
     )
     return rows.join(F.broadcast(first), "_part").withColumn(name, F.col("_row") + F.col("_start")).drop("_part", "_row", "_start")
+
+
+#: Bits of the filter in ``likely_rows``: 8 MB, whatever the number of ids.
+_FILTER_BITS = 1 << 26
+
+
+def likely_rows(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id in ``column`` is in ``ids`` (column ``id``), and perhaps some others.
+
+    Thins out a large table before a join without shuffling it: all ids are marked
+    in a bitmap of fixed size, which every task gets.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS))
+    marked = (
+        ids.select(spot.alias("spot"))
+        .groupBy(F.bitmap_bucket_number("spot").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits"))
+        .collect()
+    )
+    parts = {row.bucket: np.frombuffer(row.bits, np.uint8) for row in marked}
+    shared = rows.sparkSession.sparkContext.broadcast(parts)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, none = shared.value, np.zeros(4096, np.uint8)
+        for batch in batches:
+            spots = batch.column("_spot").to_pylist()
+            seen = [bool(parts.get(bucket, none)[bit >> 3] >> (bit & 7) & 1) for bucket, bit in ((s["bucket"], s["bit"]) for s in spots)]
+            yield batch.select(names).filter(pa.array(seen, pa.bool_()))
+
+    names = rows.columns
+    own = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(_FILTER_BITS))
+    place = F.struct(F.bitmap_bucket_number(own).alias("bucket"), F.bitmap_bit_position(own).alias("bit"))
+    return rows.withColumn("_spot", place).mapInArrow(keep, rows.schema)
