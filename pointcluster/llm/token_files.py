@@ -125,7 +125,7 @@ class _Library:
         words = [chunk for chunk, is_word in zip(chunks, plain.tolist()) if is_word]
         rest = [chunk for chunk, is_word in zip(chunks, plain.tolist()) if not is_word]
         parts = [found.ids for found in self.whole.encode_batch_fast(rest, add_special_tokens=False)]
-        ids = [np.array(self.words.encode("".join(words), add_special_tokens=False).ids, dtype=np.int32)]
+        ids = [np.array(self.words.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype=np.int32)]
         ends = np.searchsorted(np.cumsum(self.width[ids[0]]), np.cumsum([len(word.encode()) for word in words])) + 1
         sizes = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, parts), np.int64, len(parts))]).astype(np.int64)
         flat = np.concatenate([*ids, np.fromiter(chain.from_iterable(parts), np.int32)])
