@@ -92,7 +92,7 @@ def _counts(documents: DataFrame, wanted: dict[int, np.ndarray]) -> dict[int, np
 
 def _index(documents: DataFrame, rows: list) -> dict[int, dict[str, np.ndarray]]:
     """Windows under their rarest shingle, for each size of shingle."""
-    lengths = np.array([len(row.words) for row in rows])
+    lengths = np.array([len(row.words) for row in rows], dtype=np.int64)
     words = np.zeros((len(rows), lengths.max(initial=1)), dtype=np.uint64)
     for i, row in enumerate(rows):
         words[i, : lengths[i]] = np.array(row.words, dtype=np.int64).view(np.uint64)
@@ -195,8 +195,7 @@ def _matched(documents: DataFrame, index: dict) -> DataFrame:
                 hits[d].append({"first": a - int(words.first[d]), "past": b - int(words.first[d])})
             for d, i in sorted(items):
                 listed[d].append(i)
-            columns = dict(zip(batch.schema.names, batch.columns))
-            columns |= {
+            columns = {name: batch.column(name) for name in kept_names} | {
                 "n_words": np.diff(words.first),
                 "hits": pa.array(hits, pa.list_(pa.struct([("first", pa.int64()), ("past", pa.int64())]))),
                 "items": pa.array(listed, pa.list_(pa.int64())),
@@ -204,6 +203,7 @@ def _matched(documents: DataFrame, index: dict) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns)
 
     rest = documents.drop("n_words", "hits", "items")
+    kept_names = rest.columns
     kept = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in rest.dtypes)
     schema = f"{kept}, {_FOUND}"
     return documents.select(*rest.columns, *(["hits", "items"] if before else [])).mapInArrow(match, schema)

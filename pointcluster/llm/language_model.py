@@ -274,7 +274,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         .mapInArrow(gather, "bucket int, pairs binary, counts binary, pair binary, docs array<long>, runs array<int>")
     )
     parts = {-1 - row.bucket: np.frombuffer(row.counts, np.int64) for row in table.where("bucket < 0").select("bucket", "counts").collect()}
-    counts = np.concatenate([parts[i] for i in sorted(parts)])
+    counts = np.concatenate([parts[i] for i in sorted(parts)]) if parts else np.zeros(len(frequent) * CONTEXTS, np.int64)
     rare = table.where("bucket >= 0")
 
     def own_seating() -> Seating:

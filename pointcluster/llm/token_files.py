@@ -87,12 +87,12 @@ def token_at(segment: Mapping[str, list[bytes]], position: int) -> int:
     return token
 
 
-def certain_cuts(data: np.ndarray) -> np.ndarray:
+def certain_cuts(data: np.ndarray, unbroken: list[bytes]) -> np.ndarray:
     """Places in UTF-8 bytes where the byte-level tokenizer always begins a new token.
 
     Those are a single space or line break between other characters, and changes
     between letters, digits and marks, all in ASCII; apostrophes are left alone,
-    since they may belong to the letters after them.
+    since they may belong to the letters after them, and so is all inside ``unbroken`` strings.
     """
     kind = _KIND[data]
     if len(data) < 3:
@@ -102,7 +102,14 @@ def certain_cuts(data: np.ndarray) -> np.ndarray:
     blank = solid & (here <= _BREAK)
     changed = (before >= _LETTER) & (here >= _LETTER) & (before != here) & (before != _OTHER) & (here != _OTHER)
     changed[1:] |= blank[:-1] & (before[1:] == _BREAK)
-    return np.flatnonzero(blank | changed) + 1
+    cut = blank | changed
+    raw = data.tobytes()
+    for name in unbroken:
+        at = raw.find(name)
+        while at >= 0:
+            cut[at : at + len(name) - 1] = False
+            at = raw.find(name, at + 1)
+    return np.flatnonzero(cut) + 1
 
 
 class _Library:
@@ -115,6 +122,7 @@ class _Library:
         self.words.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.Split(" ", "merged_with_next"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
+        self.special = [token.content.encode() for token in self.whole.get_added_tokens_decoder().values()]
         # Each character of a token's name stands for one byte.
         self.width = np.zeros(self.whole.get_vocab_size(), dtype=np.int64)
         for token, i in self.whole.get_vocab().items():
@@ -149,7 +157,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, end: int, path: str)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        table, part, first = ChunkTable(_Library(shared.value).encode), TaskContext.get().partitionId(), 0
+        library = _Library(shared.value)
+        table, part, first = ChunkTable(library.encode), TaskContext.get().partitionId(), 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
         def segment() -> pa.RecordBatch:
@@ -165,7 +174,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end: int, path: str)
 
         for batch in groups(batches):
             data, offsets = text_bytes(batch.column("text"))
-            ids, starts = table.join(data, offsets, certain_cuts(data))
+            ids, starts = table.join(data, offsets, certain_cuts(data, library.special))
             held.append((batch.column("doc_id").to_pylist(), np.diff(starts) + 1, np.insert(ids, starts[1:], end)))
             if sum(len(ids) for _, _, ids in held) >= SEGMENT_TOKENS:
                 yield segment()
