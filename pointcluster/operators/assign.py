@@ -118,10 +118,8 @@ def distance_to_center(model: Model, dims: Sequence[str] = ("x", "y"), cluster_c
 
 def attach_centroids(members: DataFrame, centers: DataFrame, dims: int = 2, cluster_col: str = "cluster_id") -> DataFrame:
     """Pair every member with its cluster's centre (``cx, cy`` or ``c0..``) from a
-    centres table ``cluster_id, c0..``. The table has one row per cluster, so
-    it is broadcast; it is collected first to enforce that bound."""
-    rows = centers.limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("centres table is too large to attach by broadcast")
+    centres table ``cluster_id, c0..``. The table has one row per cluster, as
+    small as the model it came from, and travels with the plan."""
+    rows = centers.collect()
     model = [(r[cluster_col], [r[f"c{i}"] for i in range(dims)]) for r in rows]
     return members.select("*", *center_columns(model, cluster_col, "c", dims))

@@ -39,7 +39,7 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 def feed_body(lines: DataFrame) -> DataFrame:
     """Distinct lines without each file's header (line 1)."""
-    return lines.dropDuplicates(["file_name", "line_no"]).filter(F.col("line_no") > 1)
+    return lines.select("file_name", "line_no", "line").filter(F.col("line_no") > 1).distinct()
 
 
 def raw_fields(line: Column) -> Column:
@@ -61,7 +61,7 @@ def parse_double(s: Column) -> Column:
 def parse_timestamp(s: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` to TIMESTAMP_NTZ, else null (no time zone involved)."""
     t = trim_ws(s)
-    return F.when(t.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+    return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_text(s: Column) -> Column:

@@ -38,7 +38,7 @@ from pointcluster.functions.seeds import PREFIX_SPACE, seed_key, seed_prefix
 
 DEFAULT_TOL = 0.1
 # Centre count above which literal centres would make generated code too large.
-MAX_LITERAL_CENTERS = 4096
+MAX_PASS_CENTERS = 4096
 
 
 # ---------------------------------------------------------------------------
@@ -289,7 +289,7 @@ def _numpy_round_pass(points, dims, group_col, jobs):
     Used when the fits hold many centres in total (a sweep over ``k``, one fit
     per day, many dimensions): inlined literals would then exceed the size
     limit of generated code. Centres travel in one broadcast, bounded by
-    :data:`MAX_LITERAL_CENTERS`; each batch is reduced to one row per
+    :data:`MAX_PASS_CENTERS`, or of one fit's size; each batch is reduced to one row per
     ``(fit, cluster)`` inside the task, so only those rows are shuffled.
     """
     import numpy as np
@@ -364,10 +364,6 @@ def _numpy_round_pass(points, dims, group_col, jobs):
 # Centre coordinates (centres x dimensions, over all fits of a round) above
 # which the round runs as a NumPy kernel instead of inlined expressions.
 LITERAL_COORDINATES = 48
-# Below this many points a round's fixed cost of compiling generated code for
-# new literal centres outweighs its faster per-row work, so rounds run as the
-# NumPy kernel; above it the generated code is used.
-CODEGEN_MIN_ROWS = 20_000_000
 
 
 def _round_pass(points, dims, group_col, jobs, history_write=None, numpy_kernel=False):
@@ -378,8 +374,12 @@ def _round_pass(points, dims, group_col, jobs, history_write=None, numpy_kernel=
     """
     coords = _coords(dims)
     total = sum(len(a or []) + (len(cp[0]) if cp else 0) for _, _, a, cp in jobs)
-    if total > MAX_LITERAL_CENTERS:
-        raise ValueError(f"{total} centres exceed the limit {MAX_LITERAL_CENTERS}")
+    if total > MAX_PASS_CENTERS and len(jobs) > 1:
+        # More fits than one broadcast should carry take further scans.
+        half = len(jobs) // 2
+        return _round_pass(points, dims, group_col, jobs[:half], history_write, numpy_kernel) | _round_pass(
+            points, dims, group_col, jobs[half:], history_write, numpy_kernel
+        )
     if history_write is None and (numpy_kernel or total * len(dims) > LITERAL_COORDINATES):
         return _numpy_round_pass(points, dims, group_col, jobs)
     by_group: dict[Hashable, list] = {}
@@ -415,7 +415,7 @@ def _shift(new: Sequence[float], old: Sequence[float]) -> float:
     return math.sqrt(sum(abs(a - b) for a, b in zip(new, old)))
 
 
-def _apply_round(state: FitState, stats: dict, tol: float, max_iter: int) -> None:
+def _apply_round(state: FitState, stats: dict, tol: float, max_iter: int | None) -> None:
     rnd = state.rounds + 1
     counts = {c: v[0] for c, v in stats.items() if c is not None}
     means = {c: [s / v[0] for s in v[1]] for c, v in stats.items() if c is not None}
@@ -429,7 +429,7 @@ def _apply_round(state: FitState, stats: dict, tol: float, max_iter: int) -> Non
         raise ValueError(f"fit {state.key!r}: no points to cluster")
     if moved == 0:
         state.done, state.converged = True, True
-    elif rnd >= max_iter:
+    elif max_iter is not None and rnd >= max_iter:
         state.done = True
 
 
@@ -443,13 +443,13 @@ def run_lloyd(
     dims: Sequence[str],
     fits: Sequence[FitState],
     tol: float = DEFAULT_TOL,
-    max_iter: int = 100,
+    max_iter: int | None = None,
     group_col: str | None = None,
     track_cost: bool = False,
     final_cost: bool = False,
     on_round=None,
     history_writer=None,
-    engine: str = "auto",
+    engine: str = "numpy",
 ) -> list[FitState]:
     """Run every fit in ``fits`` to completion, one shared scan per round.
 
@@ -460,21 +460,17 @@ def run_lloyd(
     ``on_round(states)`` is called after every round (used to persist state).
     ``history_writer(round, assigned_df) -> DataFrame`` lets a single fit
     persist each round's assignments and aggregate from what it wrote.
-    ``engine`` picks how a round computes: ``'codegen'`` (inlined centres,
-    whole-stage generated code), ``'numpy'`` (Arrow-batched kernel) or
-    ``'auto'`` (NumPy for fewer than ``CODEGEN_MIN_ROWS`` points or many
-    centres, generated code otherwise).
+    ``engine`` picks how a round computes: ``'numpy'`` (Arrow-batched kernel,
+    at every number of rows) or ``'codegen'`` (inlined centres, whole-stage
+    generated code). ``max_iter`` stops fits that still move after so many
+    rounds; None lets them run until no centre moves.
     """
-    if max_iter < 1:
+    if max_iter is not None and max_iter < 1:
         raise ValueError("max_iter must be at least 1")
-    if engine not in ("auto", "codegen", "numpy"):
-        raise ValueError("engine must be 'auto', 'codegen' or 'numpy'")
+    if engine not in ("codegen", "numpy"):
+        raise ValueError("engine must be 'codegen' or 'numpy'")
     fits = list(fits)
-    if engine == "auto":
-        # counting also materialises the cached points the rounds read
-        numpy_kernel = points.count() < CODEGEN_MIN_ROWS
-    else:
-        numpy_kernel = engine == "numpy"
+    numpy_kernel = engine == "numpy"
     while True:
         active = [(i, f) for i, f in enumerate(fits) if not f.done]
         if not active:
@@ -599,13 +595,13 @@ def kmeans_fit(
     init: Sequence[Sequence[float]] | None = None,
     seed: int | str = 42,
     tol: float = DEFAULT_TOL,
-    max_iter: int = 100,
+    max_iter: int | None = None,
     track_cost: bool = False,
     final_cost: bool = False,
     on_round=None,
     history_writer=None,
     resume: FitState | None = None,
-    engine: str = "auto",
+    engine: str = "numpy",
 ) -> KMeansFit:
     """Fit k-means on ``points`` (columns ``id_col`` and ``dims``).
 

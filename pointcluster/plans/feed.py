@@ -42,21 +42,18 @@ SELECT file_name, line_no, CASE WHEN body = '' THEN []::VARCHAR[] ELSE string_sp
 """
 
 
-def ingest_feed(lines: DataFrame, output_dir: str, max_known_files: int = 1_000_000) -> DataFrame:
+def ingest_feed(lines: DataFrame, output_dir: str) -> DataFrame:
     """Parse feed lines into typed trips, keeping rejected lines with a reason.
 
     Accepted and rejected lines are appended to ``output_dir`` in one job,
     partitioned by ``status`` ('trip' or 'rejected'), so a run commits whole
-    or not at all. Ingestion is idempotent per file: files already present
-    are skipped, so a file delivered again, within one batch of lines or in a
-    later run, is ingested once. Returns the typed trips.
+    or not at all. Lines already present are skipped, so a file delivered again
+    adds nothing, and one that arrives in parts is ingested whole. Returns the typed trips.
     """
     spark = lines.sparkSession
     if path_exists(spark, output_dir):
-        known = spark.read.parquet(output_dir).select("file_name").distinct()
-        # one row per ingested file; its size is checked before it is broadcast
-        small = known.limit(max_known_files + 1).count() <= max_known_files
-        lines = lines.join(F.broadcast(known) if small else known, "file_name", "left_anti")
+        known = spark.read.parquet(output_dir).select("file_name", "line_no")
+        lines = lines.join(known, ["file_name", "line_no"], "left_anti")
     parsed = parse_feed(lines).withColumn(
         "status", F.when(F.col("reject_reason").isNull(), F.lit("trip")).otherwise(F.lit("rejected"))
     )

@@ -43,7 +43,7 @@ def prepare_points_file(spark: SparkSession, trips_path: str, points_path: str)
 
 
 def cluster_points_file(
-    spark: SparkSession, points_path: str, output_dir: str, k: int = 4, seed: int = 42, max_iter: int = 100
+    spark: SparkSession, points_path: str, output_dir: str, k: int = 4, seed: int = 42, max_iter: int | None = None
 ) -> ClusteringJobResult:
     """Fit k-means on a points file and publish model, history and export.
 

@@ -10,11 +10,14 @@ from pointcluster.operators.assign import assign_nearest
 from pointcluster.operators.prepare import pickup_points
 from pointcluster.plans.common import saved_model, table, trips
 from pointcluster.plans.sql import PICKUP_ROWS, nearest_ctes
-from pointcluster.sources.models import MAX_MODEL_CENTERS
 
 PICKUP_MODEL = 203
 
 
+#: Models scored in one scan; more take further scans.
+MODELS_PER_SCAN = 64
+
+
 def cluster_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips per pickup day and nearest centre of the current pickup
     model: how each hot spot's traffic moves from day to day."""
@@ -33,11 +36,9 @@ SELECT CAST(pickup_ts AS DATE) AS day, cluster_id, count(DISTINCT trip_id) AS tr
 def model_cost_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved two-dimensional model scored on the valid pickups (repeats
     counted): rows, summed distance and summed squared distance to the nearest
-    centre. All models are scored in one scan of the trips."""
+    centre. One scan of the trips scores up to ``MODELS_PER_SCAN`` models."""
     models = table(spark, data_dir, "saved_models").filter(F.size("center") == 2)
-    rows = models.select("model_id", "model_name", "version", "cluster_id", "center").limit(MAX_MODEL_CENTERS + 1).collect()
-    if len(rows) > MAX_MODEL_CENTERS:
-        raise ValueError(f"more than {MAX_MODEL_CENTERS} centres across the saved models")
+    rows = models.select("model_id", "model_name", "version", "cluster_id", "center").collect()
     by_model: dict[int, dict] = {}
     for r in rows:
         m = by_model.setdefault(r["model_id"], {"name": r["model_name"], "version": r["version"], "centers": {}})
@@ -47,10 +48,13 @@ def model_cost_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     dist = {
         mid: nearest_center(coords, sorted(m["centers"].items())).getField("distance") for mid, m in by_model.items()
     }
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for mid, d in dist.items():
-        aggs += [F.coalesce(F.sum(d), F.lit(0.0)).alias(f"s{mid}"), F.coalesce(F.sum(d * d), F.lit(0.0)).alias(f"q{mid}")]
-    totals = pts.agg(*aggs).collect()[0]
+    totals: dict[str, float] = {}
+    scored = list(dist.items())
+    for at in range(0, max(1, len(scored)), MODELS_PER_SCAN):
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for mid, d in scored[at : at + MODELS_PER_SCAN]:
+            aggs += [F.coalesce(F.sum(d), F.lit(0.0)).alias(f"s{mid}"), F.coalesce(F.sum(d * d), F.lit(0.0)).alias(f"q{mid}")]
+        totals |= pts.agg(*aggs).first().asDict()
     out = [
         (mid, m["name"], m["version"], len(m["centers"]), totals["n"], totals[f"s{mid}"], totals[f"q{mid}"])
         for mid, m in sorted(by_model.items())

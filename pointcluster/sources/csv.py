@@ -96,6 +96,8 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", "true")
         .option("inferSchema", "false")
         .option("mode", "PERMISSIVE")
+        # The feed knows no quotes: every comma separates.
+        .option("quote", "")
         .csv(path)
     )
 

@@ -55,7 +55,7 @@ def load_state(
     state_path: str,
     init: Sequence[Sequence[float]],
     tol: float,
-    max_iter: int,
+    max_iter: int | None,
 ) -> FitState | None:
     """Rebuild a fit from saved rounds 1..m, or None when nothing was saved.
 
@@ -86,7 +86,7 @@ def load_state(
         if moved == 0:
             state.done, state.converged = True, True
             break
-        if r >= max_iter:
+        if max_iter is not None and r >= max_iter:
             state.done = True
             break
         r += 1

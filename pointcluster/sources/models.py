@@ -21,8 +21,6 @@ MODEL_SCHEMA = (
     "center ARRAY<DOUBLE>, n BIGINT, saved_at TIMESTAMP_NTZ"
 )
 MODEL_COLUMNS = ["model_id", "model_name", "version", "cluster_id", "center", "n", "saved_at"]
-# Largest model the nearest-centre expressions accept (centres are inlined).
-MAX_MODEL_CENTERS = 4096
 
 
 def save_models(models: DataFrame, store: str) -> None:
@@ -48,20 +46,17 @@ def load_models(spark: SparkSession, store: str) -> DataFrame:
 def model_centers(models: DataFrame, model_id: int) -> list[tuple[int, list[float]]]:
     """Centres of one model as ``[(cluster_id, center), ...]`` by ascending id.
 
-    A model is small by construction; its size is checked before it is
-    collected, and a model with no rows is an error.
+    A fit holds its centres on the driver, so a saved model fits there too; a
+    model with no rows is an error.
     """
     rows = (
         models.filter(F.col("model_id") == F.lit(model_id))
         .select("cluster_id", "center")
         .dropDuplicates(["cluster_id"])
-        .limit(MAX_MODEL_CENTERS + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"model {model_id} has no centres")
-    if len(rows) > MAX_MODEL_CENTERS:
-        raise ValueError(f"model {model_id} has more than {MAX_MODEL_CENTERS} centres")
     return sorted((int(r["cluster_id"]), [float(v) for v in r["center"]]) for r in rows)
 
 

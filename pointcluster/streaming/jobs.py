@@ -100,13 +100,15 @@ def windowed_counts(
     rows = assign_nearest(_valid_pickups(stream), model, list(PICKUP), distance_col=None)
     rows = rows.withColumn("_w", w).select(
         F.col("_w.start").alias("window_start"),
-        # watermarks need an instant type; the wall-clock deadline maps to one monotonically
-        (F.col("_w.end") + F.expr(f"INTERVAL {hours} HOURS")).cast("timestamp").alias("deadline"),
+        (F.col("_w.end") + F.expr(f"INTERVAL {hours} HOURS")).alias("deadline"),
         "cluster_id",
         "trip_id",
         "received_at",
     )
-    counted = rows.filter(F.col("received_at").cast("timestamp") <= F.col("deadline"))
+    counted = rows.filter(F.col("received_at") <= F.col("deadline")).withColumn(
+        # watermarks need an instant type; the wall-clock deadline maps to one monotonically
+        "deadline", F.col("deadline").cast("timestamp")
+    )
     slack = f"{hours * 60 + _minutes(window)} minutes"
     spark = stream.sparkSession
     agg = (

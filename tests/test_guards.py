@@ -7,7 +7,7 @@ import hashlib
 import pytest
 
 from pointcluster.operators.assign import assign_nearest
-from pointcluster.operators.kmeans import kmeans_fit, run_lloyd, select_seeds
+from pointcluster.operators.kmeans import FitState, kmeans_fit, run_lloyd, select_seeds
 from pointcluster.sources import models as model_store
 
 
@@ -20,15 +20,20 @@ def test_seeds_with_a_hot_id_holding_a_third_of_the_rows(spark):
         assert got == sorted(ranked[:k])
 
 
-def test_model_size_is_checked_before_it_is_collected(spark, monkeypatch):
-    rows = [(9, "m", 1, i, [float(i), 0.0], 1, None) for i in range(5)]
+def test_models_of_any_size_load_and_missing_ones_fail(spark):
+    rows = [(9, "m", 1, i, [float(i), 0.0], 1, None) for i in range(5000)]
     models = spark.createDataFrame(rows, model_store.MODEL_SCHEMA)
-    assert len(model_store.model_centers(models, 9)) == 5
+    assert len(model_store.model_centers(models, 9)) == 5000
     with pytest.raises(ValueError):
         model_store.model_centers(models, 10)
-    monkeypatch.setattr(model_store, "MAX_MODEL_CENTERS", 4)
-    with pytest.raises(ValueError):
-        model_store.model_centers(models, 9)
+
+
+def test_more_fits_than_one_pass_holds(spark):
+    rows = [(10 * g + i, g, float(i), 0.0) for g in range(1100) for i in range(4)]
+    points = spark.createDataFrame(rows, "pid BIGINT, g INT, x DOUBLE, y DOUBLE").cache()
+    fits = [FitState(key=g, centers=[[float(i), 0.0] for i in range(4)], group=g) for g in range(1100)]
+    done = run_lloyd(points, ["x", "y"], fits, group_col="g")
+    assert all(fit.converged and sum(fit.last.counts.values()) == 4 for fit in done)
 
 
 def test_invalid_arguments_are_refused(spark):

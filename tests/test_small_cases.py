@@ -176,6 +176,9 @@ def test_feed_files_are_ingested_once(spark, tmp_out):
     second = ingest_feed(more, tmp_out)
     assert sorted(r["file_name"] for r in second.collect()) == ["a.csv", "b.csv"]
     assert [r["reason"] for r in read_rejected(spark, tmp_out).collect()] == ["short"]
+    # the rest of a file that arrived in parts
+    rest = spark.createDataFrame(rows + [("a.csv", 4, good)], "file_name STRING, line_no BIGINT, line STRING")
+    assert sorted(r["line_no"] for r in ingest_feed(rest, tmp_out).filter("file_name = 'a.csv'").collect()) == [2, 4]
 
 
 def test_strict_validation_fails_on_invalid_rows(spark, sf_mid):
@@ -281,3 +284,23 @@ def test_feed_files_round_trip_the_line_table(spark, sf_small, tmp_out):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     with pytest.raises(FileNotFoundError):
         feed_files(spark, tmp_out + "/missing")
+
+
+def test_feed_times_do_not_depend_on_the_session_time_zone(spark):
+    from pointcluster.operators.feed import parse_timestamp
+
+    text = ["2026-03-08 02:30:00", "2026-02-30 00:00:00", "soon"]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(t,) for t in text], "t STRING")
+        got = [r[0] for r in df.select(parse_timestamp(F.col("t")).cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [text[0], None, None]
+
+
+def test_a_stray_quote_loses_no_trip(spark, tmp_path):
+    from pointcluster.sources.csv import read_trips
+
+    (tmp_path / "t.csv").write_text('a,b\n1,"x\n2,y"\n3,z\n')
+    assert [tuple(r) for r in read_trips(spark, str(tmp_path)).orderBy("a").collect()] == [("1", '"x'), ("2", 'y"'), ("3", "z")]
