@@ -29,6 +29,8 @@ ROWS, BANDS = 5, 48
 #: Signatures that agree in a smaller share of their minima are not compared further: at a similarity
 #: of 0.75 that is over five standard deviations away.
 LEAST_AGREEMENT = 0.57
+#: Pivots that each turn tries in every band that is still open.
+PIVOTS = 4
 #: Open members up to which all pairs of a band are checked after the last pivot.
 SMALL_BAND = 128
 #: Members of one pivot that are checked in one go.
@@ -169,16 +171,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
     shared = scratch.keep(banded.join(pivots, "band").select("band", "a", F.col("doc_id").alias("b")))
     links = confirmed(shared.where("a != b").select("a", "b").distinct())
     for turn in count(1):
-        # Bands whose members are still in different components, each with its next pivot.
+        # Bands whose members are still in different components, each with its next pivots.
         parts = scratch.keep(connected_components(scratch, links))
         placed = shared.select("band", F.col("b").alias("id")).join(parts, "id", "left")
         placed = scratch.keep(placed.select("band", "id", F.coalesce("component", "id").alias("own")))
-        pivot = F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("a"), F.col("own").alias("other")))
+        dice = [F.xxhash64("id", F.lit(turn), F.lit(k)).alias("dice") for k in range(PIVOTS)]
+        pivot = F.array(*(F.min(F.struct(d, F.col("id").alias("a"), F.col("own").alias("other"))) for d in dice))
         bands = placed.groupBy("band").agg(
-            F.min("own").alias("x"), F.max("own").alias("y"), F.count("*").alias("n"), pivot.alias("pivot")
+            F.min("own").alias("x"), F.max("own").alias("y"), F.count("*").alias("n"), pivot.alias("pivots")
         )
-        still = placed.join(bands.where("x < y").select("band", "n", "pivot.a", "pivot.other"), "band")
-        found = confirmed(still.where("own != other").select("a", F.col("id").alias("b")).distinct())
+        still = placed.join(bands.where("x < y").select("band", "n", "pivots"), "band")
+        tried = still.select("id", "own", F.inline("pivots")).where("own != other")
+        found = confirmed(tried.select("a", F.col("id").alias("b")).distinct())
         links = links.union(found)
         if found.isEmpty():
             break
