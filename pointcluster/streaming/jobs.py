@@ -26,6 +26,9 @@ from pointcluster.sources.models import MODEL_SCHEMA, centers_rows
 from pointcluster.sources.tables import upsert_by_key
 
 PICKUP = ("pickup_longitude", "pickup_latitude")
+WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+#: A watermark delay so long that the rows under it never move the stream's watermark.
+NEVER_LATE = "36500 days"
 
 
 def trip_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -89,7 +92,9 @@ def windowed_counts(
     rows arrive in ``received_at`` order and a counted row is never received
     after its deadline, so with a watermark of delay + window length no
     counted row is ever late, and a window's state is dropped once the stream
-    has moved past its deadline. Each batch's changed windows are upserted
+    has moved past its deadline. Rows whose pickup lies after their arrival
+    count too, but do not move the watermark: one wrong clock must not make
+    everybody else's rows late. Each batch's changed windows are upserted
     into the counts table, partitioned by day so a batch rewrites only the
     days it touches; the table always holds every window, final ones
     unchanged from then on.
@@ -104,15 +109,18 @@ def windowed_counts(
         "cluster_id",
         "trip_id",
         "received_at",
+        (F.col("_w.start") > F.col("received_at")).alias("_ahead"),
     )
     counted = rows.filter(F.col("received_at") <= F.col("deadline")).withColumn(
         # watermarks need an instant type; the wall-clock deadline maps to one monotonically
         "deadline", F.col("deadline").cast("timestamp")
     )
     slack = f"{hours * 60 + _minutes(window)} minutes"
-    spark = stream.sparkSession
+    ahead = F.col("_ahead")
+    timely = counted.filter(~ahead).withWatermark("deadline", slack)
+    early = counted.filter(ahead).withWatermark("deadline", NEVER_LATE)
     agg = (
-        counted.withWatermark("deadline", slack)
+        timely.unionByName(early)
         .dropDuplicates(["deadline", "window_start", "cluster_id", "trip_id"])
         .groupBy("deadline", "window_start", "cluster_id")
         .agg(F.count(F.lit(1)).alias("trips"))
@@ -124,13 +132,19 @@ def windowed_counts(
         rows = df.withColumn("day", F.to_date("window_start"))
         upsert_by_key(spark, sink_path, rows, keys, partition_col="day")
 
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # The further of the two watermarks holds, which is always that of the timely rows.
+    policy = spark.conf.get(WATERMARK_POLICY)
+    spark.conf.set(WATERMARK_POLICY, "max")
+    try:
+        return (
+            agg.writeStream.outputMode("update")
+            .foreachBatch(upsert)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(WATERMARK_POLICY, policy)
 
 
 def _minutes(window: str) -> int:

@@ -94,6 +94,28 @@ def test_window_counts_respect_the_deadline_across_batches(spark, tmp_out):
     }
 
 
+def test_a_pickup_far_ahead_makes_no_other_row_late(spark, tmp_out):
+    month = 30 * 24 * 60
+    batches = [
+        [(1, ts(month), ts(1), -74.0, 40.7, 1.0, 1.0), (2, ts(1), ts(2), -74.0, 40.7, 1.0, 1.0)],
+        [(3, ts(20), ts(30), -74.0, 40.7, 1.0, 1.0)],
+        [(4, ts(300), ts(310), -73.8, 40.6, 1.0, 1.0), (1, ts(month), ts(311), -74.0, 40.7, 1.0, 1.0)],
+        [(5, ts(320), ts(330), -74.0, 40.7, 1.0, 1.0)],
+    ]
+
+    def start(stream):
+        return jobs.windowed_counts(stream, MODEL, f"{tmp_out}/windows", f"{tmp_out}/ckpt")
+
+    _deliver(spark, tmp_out, batches[:2])
+    _run(spark, tmp_out, start)
+    _deliver(spark, tmp_out, batches[2:], first=2)
+    _run(spark, tmp_out, start)
+    got = {
+        (r["window_start"], r["cluster_id"]): r["trips"] for r in spark.read.parquet(f"{tmp_out}/windows").collect()
+    }
+    assert got == {(ts(0), 0): 1, (ts(15), 0): 1, (ts(300), 1): 1, (ts(315), 0): 1, (ts(month), 0): 1}
+
+
 def test_rows_are_routed_with_reasons_and_counted(spark, tmp_out):
     batch1 = [
         (1, ts(0), ts(5), -74.0, 40.7, 1.0, 1.0),
