@@ -97,7 +97,8 @@ def quality_report(trips: DataFrame, box=((-74.10, -73.80), (40.50, 41.0))) -> D
 
     Row-level flags are summed in one pass; ``repeated`` (extra identical
     copies) and ``corrected`` (rows later than their trip's first arrival)
-    come from two small aggregates keyed by row and by trip.
+    come from one aggregate over trips and arrival times: rows that agree in
+    both are copies.
     """
     spark = trips.sparkSession
     x, y = F.col("pickup_longitude"), F.col("pickup_latitude")
@@ -116,15 +117,17 @@ def quality_report(trips: DataFrame, box=((-74.10, -73.80), (40.50, 41.0))) -> D
         flag(F.coalesce(F.col("dropoff_ts") < F.col("pickup_ts"), F.lit(False))).alias("dropoff_before_pickup"),
         flag(F.coalesce(F.col("received_at") > end + F.expr("INTERVAL 1 HOURS"), F.lit(False))).alias("late"),
     ).collect()[0].asDict()
-    distinct_rows = trips.distinct().count()
     versions = trips.groupBy("trip_id", "received_at").agg(F.count(F.lit(1)).alias("c"))
     per_trip = versions.groupBy("trip_id").agg(
-        F.sum("c").alias("rows"), F.min_by("c", "received_at").alias("first_rows")
+        F.sum("c").alias("rows"), F.min_by("c", "received_at").alias("first_rows"), F.count("*").alias("versions")
     )
-    corrected = per_trip.agg(F.coalesce(F.sum(F.col("rows") - F.col("first_rows")), F.lit(0))).collect()[0][0]
+    corrected, repeated = per_trip.agg(
+        F.coalesce(F.sum(F.col("rows") - F.col("first_rows")), F.lit(0)),
+        F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0)),
+    ).first()
     counts = [
         ("all", flags["all"]),
-        ("repeated", flags["all"] - distinct_rows),
+        ("repeated", int(repeated)),
         ("corrected", int(corrected)),
         ("null_pickup", flags["null_pickup"] or 0),
         ("not_finite_pickup", flags["not_finite_pickup"] or 0),

@@ -214,7 +214,8 @@ def cluster_fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The cluster comes from the trip's valid pickup; the fare, tip and total
     from its most recently received row. One aggregate keyed by ``trip_id``
-    (partial aggregation map-side) gives both.
+    (partial aggregation map-side) gives both; one ``max_by`` per column keeps
+    it a hash aggregate, where a struct would have all rows sorted.
     """
     model = saved_model(spark, data_dir, PICKUP_MODEL)
     valid = is_valid_pair(F.col("pickup_longitude"), F.col("pickup_latitude"))
@@ -222,14 +223,11 @@ def cluster_fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         trips(spark, data_dir)
         .groupBy("trip_id")
         .agg(
-            F.max_by(F.struct("fare_amount", "tip_amount", "total_amount"), "received_at").alias("f"),
-            F.max_by(
-                F.struct(F.col("pickup_longitude").alias("x"), F.col("pickup_latitude").alias("y")),
-                F.when(valid, F.col("received_at")),
-            ).alias("p"),
+            *(F.max_by(c, "received_at").alias(c) for c in ("fare_amount", "tip_amount", "total_amount")),
+            F.max_by("pickup_longitude", F.when(valid, F.col("received_at"))).alias("x"),
+            F.max_by("pickup_latitude", F.when(valid, F.col("received_at"))).alias("y"),
         )
-        .filter(F.col("p").isNotNull())
-        .select("trip_id", "p.x", "p.y", "f.*")
+        .filter(F.col("x").isNotNull())
     )
     latest = assign_nearest(per_trip, model, distance_col=None)
     fare, tip = F.col("fare_amount"), F.col("tip_amount")
