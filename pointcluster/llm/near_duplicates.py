@@ -5,9 +5,9 @@
 3. Sets that share a band are compared with the band's pivot (its least id), never all with all.
 4. Candidates whose signatures agree often enough are checked on the full sets.
 5. Alternating large-star and small-star steps turn the links into components.
-6. Where members of a band are still in different components, further pivots follow until none
-   finds a link, and in small bands every such pair is checked, so that a group whose pivot is an
-   outlier loses no link.
+6. Where members of a band are still in different components, every such pair of a small band is
+   checked, and large bands get further pivots until none finds a link, so that a group whose pivot
+   is an outlier is still joined.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ ROWS, BANDS = 5, 48
 #: Signatures that agree in a smaller share of their minima are not compared further: at a similarity
 #: of 0.75 that is over five standard deviations away.
 LEAST_AGREEMENT = 0.57
-#: Pivots that each turn tries in every band that is still open.
+#: Pivots that each turn tries in every large band that is still open.
 PIVOTS = 4
 #: Open members up to which all pairs of a band are checked after the last pivot.
 SMALL_BAND = 128
@@ -170,10 +170,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
     pivots = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = scratch.keep(banded.join(pivots, "band").select("band", "a", F.col("doc_id").alias("b")))
     links = confirmed(shared.where("a != b").select("a", "b").distinct())
+    unsettled = shared.select("band", F.col("b").alias("id"))
     for turn in count(1):
         # Bands whose members are still in different components, each with its next pivots.
         parts = scratch.keep(connected_components(scratch, links))
-        placed = shared.select("band", F.col("b").alias("id")).join(parts, "id", "left")
+        placed = unsettled.join(parts, "id", "left")
         placed = scratch.keep(placed.select("band", "id", F.coalesce("component", "id").alias("own")))
         dice = [F.xxhash64("id", F.lit(turn), F.lit(k)).alias("dice") for k in range(PIVOTS)]
         pivot = F.array(*(F.min(F.struct(d, F.col("id").alias("a"), F.col("own").alias("other"))) for d in dice))
@@ -181,7 +182,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
             F.min("own").alias("x"), F.max("own").alias("y"), F.count("*").alias("n"), pivot.alias("pivots")
         )
         still = placed.join(bands.where("x < y").select("band", "n", "pivots"), "band")
-        tried = still.select("id", "own", F.inline("pivots")).where("own != other")
+        unsettled = still.select("band", "id")
+        tried = still.where(F.col("n") > SMALL_BAND).select("id", "own", F.inline("pivots")).where("own != other")
         found = confirmed(tried.select("a", F.col("id").alias("b")).distinct())
         links = links.union(found)
         if found.isEmpty():
