@@ -66,7 +66,10 @@ def test_components_of_long_chains_and_stars(spark):
     assert not connected_components(Scratch(spark, "test"), spark.createDataFrame([], "a long, b long")).collect()
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [512, 4])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
+    """With the usual blocks, and with bands so large for their blocks that members must visit others."""
+    monkeypatch.setattr("pointcluster.llm.near_duplicates.BLOCK", block)
     texts = [*TEXTS, *(_text(80) for _ in range(20))]
     for _ in range(60):
         words = RNG.choice([BASE, texts[-1]]).split()
@@ -85,6 +88,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), least[i], least[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    """Several texts under one id count as one document, also when some of them are empty."""
+    rows = [(1, BASE), (1, ""), (2, BASE + " tail"), (2, None), (3, _text(50)), (None, BASE)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (1, 1), (1, 1), (2, 1), (2, 1), (3, 3)]
+
+
 def test_suffix_automaton_reads_exactly_the_substrings():
     text = "abcbcabca"
     follow = suffix_automaton([ord(c) for c in text])
