@@ -294,7 +294,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
 
     dice = [F.xxhash64("id", F.lit(k)).alias("dice") for k in range(PIVOTS)]
     pivot = F.array(*(F.min(F.struct(d, F.col("id").alias("a"), F.col("own").alias("other"))) for d in dice))
-    large = unsettled.groupBy("band").agg(F.count("*").alias("n"), pivot.alias("pivots")).where(F.col("n") > BLOCK)
+    sized = unsettled.groupBy("band").agg(F.count("*").alias("n"), pivot.alias("pivots"))
+    # Written first, so that the join below knows its size and need not gather a large band's members.
+    large = scratch.keep(sized.where(F.col("n") > BLOCK))
     tried = unsettled.join(large, "band").select("id", "own", F.inline("pivots")).where("own != other")
     links = links.union(confirmed(_agreeing(tried.select("a", F.col("id").alias("b")).distinct(), sets)))
     unsettled = placed(unsettled.select("band", "id"), links)
