@@ -8,13 +8,15 @@ one task.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointcluster.functions.geometry import in_box
 from pointcluster.functions.seeds import seed_fraction, seed_key
 from pointcluster.functions.validity import is_finite, is_valid_pair
-from pointcluster.session import checkpoint_root, path_exists
+from pointcluster.session import path_exists, staged
 
 
 def dedupe_exact(df: DataFrame) -> DataFrame:
@@ -48,34 +50,34 @@ def merge_latest(
     The table is partitioned into ``buckets`` hash buckets of ``key``. A merge
     reads and rewrites only the buckets the batch touches (partition pruning
     on read, dynamic partition overwrite on write), so a small batch costs a
-    small part of the table. The merged buckets are checkpointed to the
-    shared checkpoint folder first, which cuts their lineage from the files
-    being replaced. Returns the table (without the bucket column).
+    small part of the table. Merged buckets are first written to the shared
+    work folder, as they come from the files being replaced; a new table is
+    written at once. Returns the table (without the bucket column).
     """
-    checkpoint_root(spark)
     bucket_col = f"{key}_bucket"
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     incoming = latest_versions(batch, key, order).withColumn(bucket_col, bucket)
-    touched = [r[0] for r in incoming.select(bucket_col).distinct().collect()]
     if path_exists(spark, target):
+        touched = [r[0] for r in incoming.select(bucket_col).distinct().collect()]
         current = (
             spark.read.schema(incoming.schema)
             .parquet(target)
             .filter(F.col(bucket_col).isin(touched))
             .select(*incoming.columns)
         )
-        merged = latest_versions(current.unionByName(incoming), key, order)
+        rows = staged(latest_versions(current.unionByName(incoming), key, order), "merge")
     else:
-        merged = incoming
-    # one shuffle by bucket, with adaptive execution splitting oversized buckets
-    # and packing small ones, so each bucket lands in few files
-    merged = merged.hint("rebalance", bucket_col).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(bucket_col)
-        .parquet(target)
-    )
+        rows = nullcontext(incoming)
+    with rows as merged:
+        # one shuffle by bucket, with adaptive execution splitting oversized buckets
+        # and packing small ones, so each bucket lands in few files
+        (
+            merged.hint("rebalance", bucket_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(bucket_col)
+            .parquet(target)
+        )
     return read_merged(spark, target, batch.columns, bucket_col)
 
 

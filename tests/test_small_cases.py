@@ -206,6 +206,16 @@ def test_latest_versions_do_not_depend_on_batching(spark, sf_mid, tmp_out):
     assert again.count() == want.count()
 
 
+def test_upserts_leave_no_work_folders(spark, tmp_out):
+    from pointcluster.session import checkpoint_root, list_dirs
+    from pointcluster.sources.tables import read_table, upsert_by_key
+
+    for rows in ([(1, "a", 1), (2, "b", 1)], [(2, "c", 1), (3, "d", 2)]):
+        upsert_by_key(spark, tmp_out, spark.createDataFrame(rows, "id INT, name STRING, day INT"), ["id"], "day")
+    assert sorted(map(tuple, read_table(spark, tmp_out).collect())) == [(1, "a", 1), (2, "c", 1), (3, "d", 2)]
+    assert not [name for name in list_dirs(spark, f"{checkpoint_root(spark)}/pointcluster") if name.startswith("upsert")]
+
+
 @pytest.mark.parametrize("engine", ["codegen", "numpy"])
 def test_scoring_engines_agree_and_break_ties_low(spark, sf_mid, engine):
     from pointcluster.operators.assign import assign_nearest
