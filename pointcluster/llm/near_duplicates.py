@@ -28,7 +28,7 @@ from pointcluster.llm.words import groups, mix, shingle_sets, split_words, text_
 #: Minima in a band, and bands: two sets with a Jaccard similarity of 0.75 share no band once in 440,000 times.
 ROWS, BANDS = 5, 48
 #: Signatures that agree in a smaller share of their minima are not compared further: a pair with a
-#: similarity of 0.75 agrees so little once in 500,000 times.
+#: similarity of 0.75 agrees so little once in 280,000 times.
 LEAST_AGREEMENT = 0.62
 #: Further pivots of every large band that is still open after the first.
 PIVOTS = 4
