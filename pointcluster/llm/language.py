@@ -23,6 +23,8 @@ from pointcluster.llm.words import groups
 SAMPLE_LETTERS, PER_DOCUMENT = 30_000, 1_000
 #: Parsing starts anew after so many letters, so that all parts of a long text are parsed at once.
 STRETCH = 256
+#: The most frequent letters have a column each in the table of transitions; those of all others are in a sorted list.
+COLUMNS = 96
 UNKNOWN = "und"
 
 
@@ -93,12 +95,13 @@ def learn_languages(labelled: DataFrame, letters: int = SAMPLE_LETTERS, per_docu
             taken[row.lang].append(codes[np.append(True, (codes[1:] != 0) | (codes[:-1] != 0))])
     samples = {lang: np.concatenate(parts) for lang, parts in sorted(taken.items()) if any(p.any() for p in parts)}
     found, times = np.unique(np.concatenate([*samples.values(), np.zeros(1, np.uint32)]), return_counts=True)
-    kept = np.sort(found[np.lexsort((found, -times, found != 0))][:254])
-    width = len(kept) + 1  # the last symbol stands for letters never seen
-    symbol = np.where(is_letter, width - 1, 0).astype(np.uint8)
-    symbol[kept] = np.arange(len(kept))
+    found = found[np.lexsort((found, -times, found != 0))]
+    never = min(len(found), COLUMNS)  # stands for letters never seen; letters without a column come after it
+    width, symbols = never + 1, len(found) + 1
+    symbol = np.where(is_letter, never, 0).astype(np.int32)
+    symbol[found] = np.arange(len(found)) + (np.arange(len(found)) >= never)
 
-    tables, begin, size = [], [], 0
+    tables, begin, size, keys, targets = [], [], 0, [], []
     for codes in samples.values():
         states = suffix_automaton(symbol[codes].tolist())
         # A state that no text leads to begins every phrase: whatever is read there opens a new one.
@@ -106,23 +109,44 @@ def learn_languages(labelled: DataFrame, letters: int = SAMPLE_LETTERS, per_docu
         table = np.empty((len(states) + 1, width), dtype=np.int64)
         table[:] = ~(fresh * width)
         for letter, to in states[0].items():
-            table[:, letter] = ~((size + to) * width)
+            if letter < never:
+                table[:, letter] = ~((size + to) * width)
+            else:
+                keys.append(fresh * width * symbols + letter)
+                targets.append(~((size + to) * width))
         for state, follow in enumerate(states):
             for letter, to in follow.items():
-                if letter != width - 1:
+                if letter < never:
                     table[state, letter] = (size + to) * width
+                else:
+                    keys.append((size + state) * width * symbols + letter)
+                    targets.append((size + to) * width)
         begin.append(fresh * width)
         size = fresh + 1
         tables.append(table)
+    order = np.argsort(np.array(keys, dtype=np.int64))
     return {
         "langs": list(samples),
         "symbol": symbol,
+        "symbols": symbols,
+        "never": never,
+        "keys": np.array(keys, dtype=np.int64)[order],
+        "targets": np.array(targets, dtype=np.int32)[order],
         "step": np.concatenate(tables).ravel().astype(np.int32) if tables else np.zeros(0, np.int32),
         "begin": np.array(begin, dtype=np.int32),
         "bits": np.log2([max(2, len(codes)) for codes in samples.values()]),
     }
 
 
+def _listed(model: dict, state: np.ndarray, letters: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """``to``, or where the sorted list leads from ``state``, or else from the begin of a phrase, by ``letters``."""
+    for source in (np.broadcast_to(model["begin"][:, None], state.shape), state):
+        key = source.astype(np.int64) * model["symbols"] + letters
+        place = np.minimum(np.searchsorted(model["keys"], key), len(model["keys"]) - 1)
+        to = np.where(model["keys"][place] == key, model["targets"][place], to)
+    return to
+
+
 def phrases(model: dict, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """How many phrases each text takes in each language, and its number of letters."""
     codes, lengths = _codes(texts)
@@ -144,9 +168,15 @@ def phrases(model: dict, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     state = np.repeat(model["begin"][:, None], len(at), axis=1)
     count = np.zeros(state.shape, dtype=np.int32)
     live = np.searchsorted(-length, -np.arange(STRETCH), side="left")
+    columns, listed = np.minimum(symbols, model["never"]), bool((symbols > model["never"]).any())
     for k in range(int(length[0]) if len(length) else 0):
         n = live[k]
-        to = model["step"][state[:, :n] + symbols[at[:n] + k]]
+        to = model["step"][state[:, :n] + columns[at[:n] + k]]
+        if listed:
+            letter = symbols[at[:n] + k]
+            seldom = np.flatnonzero(letter > model["never"])
+            if len(seldom):
+                to[:, seldom] = _listed(model, state[:, seldom], letter[seldom], to[:, seldom])
         new = to >> 31
         count[:, :n] -= new
         state[:, :n] = to ^ new

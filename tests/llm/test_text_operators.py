@@ -125,6 +125,23 @@ def test_languages_of_odd_texts(spark, documents):
     assert {r.lang_pred for r in identify_language(documents, learn_languages(documents.limit(0))).collect()} == {"und"}
 
 
+def _made_up_language(rng, letters: int, begin: int) -> list[str]:
+    """Words of a language that doesn't exist, in ``letters`` letters from code point ``begin``."""
+    return ["".join(chr(begin + rng.randrange(letters)) for _ in range(2)) for _ in range(3_000)]
+
+
+def test_languages_with_thousands_of_letters(spark):
+    """A label with little text doesn't win texts of made-up languages that have 2,500 letters each."""
+    rng = random.Random(3)
+    spoken = {f"l{i}": _made_up_language(rng, 2_500, 0x4E00 + 2_500 * i) for i in range(3)} | {"small": VOCABULARY}
+    rows = [(lang, " ".join(rng.choices(words, k=300))) for lang, words in spoken.items() for _ in range(1 if lang == "small" else 40)]
+    new = [(lang, " ".join(rng.choices(words, k=12))) for lang, words in spoken.items() for _ in range(60)]
+    schema = "doc_id long, lang string, text string"
+    model = learn_languages(spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], schema))
+    found = identify_language(spark.createDataFrame([(i, *row) for i, row in enumerate(new)], schema), model)
+    assert found.where("lang != lang_pred").count() == 0
+
+
 def test_shards_hold_every_source_in_proportion(spark):
     rows = spark.range(1000).select("id", F.when(F.col("id") % 3 > 0, F.lit("hot")).alias("source"), F.lit(9).alias("slot"))
     found = interleaved_shards(rows, "source", "id", 16).toPandas()
