@@ -73,16 +73,20 @@ def learn_languages(labelled: DataFrame, letters: int = SAMPLE_LETTERS, per_docu
     """A model from ``doc_id, text, lang``: one automaton for each label, all in one table.
 
     Only this sample is bounded: about ``letters`` letters of each label, from
-    documents picked by a hash of their id. Labels are taken to be few.
+    documents picked by a hash of their id. A second hash says where in the text the
+    stretch of ``per_document`` characters begins, so that texts with the same opening
+    don't teach only that. Labels are taken to be few.
     """
     labelled = labelled.where("text is not null and lang is not null")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     wanted = 8 * letters / per_document
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
+    places = F.greatest(F.length("text") - per_document + 1, F.lit(1))
+    place = F.pmod(F.xxhash64("doc_id", F.lit("language stretch")), places).cast("int") + 1
     rows = (
         labelled.join(F.broadcast(counts), "lang")
         .where(chance < wanted / F.col("n"))
-        .select("lang", F.substring("text", 1, per_document).alias("text"))
+        .select("lang", F.substring("text", place, F.lit(per_document)).alias("text"))
         .distinct()
         .orderBy("lang", F.xxhash64("text"))
         .collect()

@@ -142,6 +142,18 @@ def test_languages_with_thousands_of_letters(spark):
     assert found.where("lang != lang_pred").count() == 0
 
 
+def test_languages_are_learnt_from_all_parts_of_texts(spark):
+    """All made-up texts of both languages open with the same notice, longer than what is learnt from a text."""
+    rng = random.Random(4)
+    spoken = {"a": _made_up_language(rng, 20, 0x61), "b": _made_up_language(rng, 20, 0x3B1)}
+    notice = " ".join(rng.choices(spoken["a"], k=400))
+    rows = [(i, lang, f"{notice} {' '.join(rng.choices(spoken[lang], k=3_000))}") for i, lang in enumerate("ab" * 40)]
+    new = [(i, lang, " ".join(rng.choices(spoken[lang], k=30))) for i, lang in enumerate("ab" * 20)]
+    schema = "doc_id long, lang string, text string"
+    found = identify_language(spark.createDataFrame(new, schema), learn_languages(spark.createDataFrame(rows, schema)))
+    assert found.where("lang != lang_pred").count() == 0
+
+
 def test_shards_hold_every_source_in_proportion(spark):
     rows = spark.range(1000).select("id", F.when(F.col("id") % 3 > 0, F.lit("hot")).alias("source"), F.lit(9).alias("slot"))
     found = interleaved_shards(rows, "source", "id", 16).toPandas()
