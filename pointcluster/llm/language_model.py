@@ -1,21 +1,24 @@
 """A hierarchical Pitman-Yor language model of words, trained and applied where the words are.
 
-A word's context is the end of the word before it: its last two bytes pick one of
-256 restaurants, and restaurants with the same last byte share a parent, whose
-parent is the single root. A customer is an occurrence of a word in a context;
-every table it opens sends one customer to the parent. How many tables a word
-holds is sampled (Gibbs): in each sweep the word leaves every restaurant and is
-seated again by the Chinese-restaurant rule, given the totals of all other words.
-
-Words are dealt to tasks by hash, so all seats of a word are in one place. Tasks
-only share the totals of the 273 restaurants. The most frequent words, a bounded
-number, are counted where they occur and never moved. Probabilities are averaged
-over the sampled seatings.
+Every word has a restaurant of its own for the words that follow it. Restaurants of
+words with the same last two bytes share one of 256 parents, those with the same
+last byte one of 16 above them, whose parent is the single root. A customer is an
+occurrence of a word after another; every table it opens sends one customer to the
+parent. How many tables a word holds is sampled (Gibbs): in each sweep the word
+leaves every restaurant and is seated again by the Chinese-restaurant rule, given
+the totals of all other words.
+
+Words are dealt to tasks by hash, so all seats of a word are in one place. Only the
+most frequent words, a bounded number, are dealt by the word before them, and seated
+above that in one place; pairs of two of them are counted where they occur and never
+moved. Tasks share the totals of the restaurants: some bytes for each word that
+occurs more than once. Probabilities are averaged over the sampled seatings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,8 @@ from pointcluster.llm.tables import Scratch
 from pointcluster.llm.words import groups, mix, split_words, text_bytes
 
 CONTEXTS, PARENTS = 256, 16
-#: Words counted where they occur, and the other words' occurrences in one task.
-FREQUENT, PER_BUCKET = 2_048, 2_000_000
+#: Words whose pairs are counted where they occur, and the other pairs' occurrences in one task.
+FREQUENT, PER_BUCKET = 1_024, 2_000_000
 #: Sweeps before the seatings count, and seatings averaged.
 BURN_IN, SAMPLES = 2, 3
 _STRENGTH = 1.0
@@ -35,14 +38,14 @@ _END = np.uint64(0x5EED)
 
 
 class Totals:
-    """What restaurants share: customers and tables, by level from the leaves to the root."""
+    """What the restaurants above single words share: customers and tables, by level up to the root."""
 
     def __init__(self, values: np.ndarray | None = None) -> None:
-        sizes = [CONTEXTS, CONTEXTS, PARENTS, PARENTS, 1, 1, 3, 3, 2]
+        sizes = [CONTEXTS, CONTEXTS, PARENTS, PARENTS, 1, 1, 4, 4, 2]
         self.values = np.zeros(sum(sizes)) if values is None else values
         parts = np.split(self.values, np.cumsum(sizes)[:-1])
         self.customers, self.tables = parts[0:6:2], parts[1:6:2]
-        # Words seen once and twice at each level; training tokens and distinct words.
+        # Words seen once and twice at each level, last after single words; training tokens and distinct words.
         self.ones, self.twos, self.size = parts[6:]
 
     def discounts(self) -> np.ndarray:
@@ -50,18 +53,15 @@ class Totals:
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and contexts of all tokens, each document closed by an end, and each document's first token."""
+    """Hashes and classes of all tokens, each document closed by an end, and each document's first token."""
     data, offsets = text_bytes(batch.column("text"))
     words = split_words(data, offsets)
     last = data[words.ends - 1].astype(np.uint64)
     second = np.where(words.ends - words.starts > 1, data[np.maximum(words.ends - 2, 0)], 0).astype(np.uint64)
-    after = (mix(last + np.uint64(1)) % np.uint64(PARENTS) * np.uint64(CONTEXTS // PARENTS)).astype(np.uint8)
-    after += (mix(second + np.uint64(999)) % np.uint64(CONTEXTS // PARENTS)).astype(np.uint8)
-    hashes = np.insert(words.hashes, words.first[1:], _END)
+    kind = (mix(last + np.uint64(1)) % np.uint64(PARENTS) * np.uint64(CONTEXTS // PARENTS)).astype(np.uint8)
+    kind += (mix(second + np.uint64(999)) % np.uint64(CONTEXTS // PARENTS)).astype(np.uint8)
     first = words.first + np.arange(len(words.first))
-    context = np.zeros(len(hashes) + 1, dtype=np.uint8)
-    context[1:] = np.insert(after, words.first[1:], 0)
-    return hashes, context[:-1], first
+    return np.insert(words.hashes, words.first[1:], _END), np.insert(kind, words.first[1:], 0), first
 
 
 def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -84,16 +84,15 @@ def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.r
 
 
 class Seating:
-    """Seats of some words: ``customers`` of each pair of ``word`` (0, 1, ...) and ``context``, in order."""
+    """Seats of some words above single previous words: ``customers`` of each pair of ``word`` (0, 1, ...) and class, in order."""
 
     def __init__(self, word: np.ndarray, context: np.ndarray, customers: np.ndarray) -> None:
         parent = word.astype(np.int64) * PARENTS + context // (CONTEXTS // PARENTS)
         new = np.append(True, parent[1:] != parent[:-1]) if len(parent) else np.zeros(0, bool)
         self.up = np.cumsum(new) - 1
         self.where = [context.astype(np.int64), parent[new] % PARENTS, np.zeros(int(word.max(initial=-1)) + 1, np.int64)]
-        self.word, self.top = word, parent[new] // PARENTS
+        self.top = parent[new] // PARENTS
         self.customers = [customers.astype(np.int64)]
-        self.occurs = np.bincount(word, weights=customers, minlength=len(self.where[2])).astype(np.int64)
         self._fill([np.minimum(customers, 1)], None, None)
 
     def _fill(self, tables: list, chance: list | None, draw) -> None:
@@ -116,8 +115,9 @@ class Seating:
             below = found[level] = (own + open_ * below) / (_STRENGTH + totals.customers[level][at])
         return found
 
-    def sweep(self, totals: Totals, rng: np.random.Generator) -> None:
-        """Seat every word anew."""
+    def sweep(self, customers: np.ndarray, chances: list, totals: Totals, rng: np.random.Generator) -> None:
+        """Seat every word anew, with new ``customers`` from below."""
+        self.customers[0] = customers.astype(np.int64)
         discounts = totals.discounts()
 
         def draw(level: int, customers: np.ndarray, chance: list) -> np.ndarray:
@@ -125,7 +125,7 @@ class Seating:
             opening = (_STRENGTH + discounts[level] * totals.tables[level][self.where[level]]) * above
             return _seat(customers, opening, discounts[level], rng)
 
-        self._fill([], self.chances(totals), draw)
+        self._fill([], chances, draw)
 
     def totals(self) -> np.ndarray:
         own = Totals()
@@ -134,42 +134,149 @@ class Seating:
             own.customers[level][:] = np.bincount(self.where[level], weights=self.customers[level], minlength=n)
             own.tables[level][:] = np.bincount(self.where[level], weights=self.tables[level], minlength=n)
             own.ones[level], own.twos[level] = (self.customers[level] == 1).sum(), (self.customers[level] == 2).sum()
-        own.size[:] = self.occurs.sum(), (self.occurs > 0).sum()
         return own.values
 
 
-def _seated(seating: Seating, history: list[np.ndarray], key: int) -> Iterator[list[np.ndarray]]:
+class Vocabulary(NamedTuple):
+    """Words that occur more than once, by hash, with their classes and occurrences in the training texts.
+
+    A word that isn't listed occurs once in all, or never in the training texts.
+    ``frequent`` are the places of the most frequent words.
+    """
+
+    hashes: np.ndarray
+    kinds: np.ndarray
+    learnt: np.ndarray
+    frequent: np.ndarray
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each word is listed, or -1."""
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == hashes, place, -1)
+
+    def ranks(self, places: np.ndarray) -> np.ndarray:
+        """Each listed word's number among the frequent ones, or -1."""
+        rank = np.minimum(np.searchsorted(self.frequent, places), len(self.frequent) - 1)
+        return np.where(self.frequent[rank] == places, rank, -1)
+
+
+class State(NamedTuple):
+    """What all tasks know of one seating: totals, each listed word's tables, and the frequent words' chances by class."""
+
+    totals: np.ndarray
+    tables: np.ndarray
+    chances: np.ndarray
+
+
+class Leaves:
+    """Seats of pairs of a ``word`` and the word ``before`` it, and above them those of all but frequent words.
+
+    ``before`` is a place in the vocabulary. Beyond it are, by class, the words that
+    aren't listed: first those never learnt from, then those learnt from once, each
+    of which has a restaurant with one customer.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, word: np.ndarray, before: np.ndarray, customers: np.ndarray) -> None:
+        n = len(vocabulary.hashes)
+        self.listed, self.before = before < n, np.minimum(before, n - 1)
+        kind = np.where(self.listed, vocabulary.kinds[self.before], (before - n) % CONTEXTS).astype(np.int64)
+        once = before >= n + CONTEXTS
+        self.customers, self.single = customers.astype(np.int64), once
+        self.visits = np.where(self.listed, vocabulary.learnt[self.before], once)
+        self.occurs = np.where(word < n, vocabulary.learnt[np.minimum(word, n - 1)], customers)
+        rank = vocabulary.ranks(word)
+        rare = rank < 0
+        number = np.unique(word[rare], return_inverse=True)[1]
+        cells, up = np.unique(number * CONTEXTS + kind[rare], return_inverse=True)
+        self.own = len(cells)
+        self.up = self.own + rank * CONTEXTS + kind
+        self.up[rare] = up
+        self.first = np.where(self.listed, np.minimum(self.customers, 1), self.customers)
+        self.tables, self.moving = self.first.copy(), np.flatnonzero(self.listed & (self.customers > 1))
+        self.above = Seating(cells // CONTEXTS, cells % CONTEXTS, self._sent(self.tables)[: self.own])
+
+    def _sent(self, tables: np.ndarray) -> np.ndarray:
+        """Customers sent to each class of each word: own words first, then the frequent ones."""
+        return np.bincount(self.up, weights=tables, minlength=self.own)
+
+    def sweep(self, state: State, rng: np.random.Generator) -> None:
+        totals, at = Totals(state.totals), self.moving
+        chances, discount = self.above.chances(totals), totals.discounts()[3]
+        above = np.concatenate([chances[0], state.chances])[self.up[at]]
+        opening = (_STRENGTH + discount * state.tables[self.before[at]]) * above
+        self.tables[at] = _seat(self.customers[at], opening, discount, rng)
+        self.above.sweep(self._sent(self.tables)[: self.own], chances, totals, rng)
+
+    def chances(self, state: State) -> np.ndarray:
+        """Predictive probability of each pair's word after the word before it."""
+        totals = Totals(state.totals)
+        discount = totals.discounts()[3]
+        above = np.concatenate([self.above.chances(totals)[0], state.chances])[self.up]
+        seated = np.where(self.listed, self.customers - discount * self.tables, self.single * (1 - discount))
+        held = np.where(self.listed, state.tables[self.before], self.single)
+        return (seated + (_STRENGTH + discount * held) * above) / (_STRENGTH + self.visits)
+
+    def shares(self, places: int, begun: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Places and numbers to add up over all tasks.
+
+        First come the tables at each of ``places`` listed words, then the frequent
+        words' customers by class, both as what was added since all pairs had their
+        ``first`` tables if ``begun``; last the totals.
+        """
+        more = self.tables - self.first if begun else self.tables
+        at = np.flatnonzero(more)
+        listed, often = at[self.listed[at]], at[self.up[at] >= self.own]
+        totals = Totals(self.above.totals())
+        totals.ones[3] = (self.customers[self.listed] == 1).sum() + self.customers[self.single].sum()
+        totals.twos[3] = (self.customers[self.listed] == 2).sum()
+        place = np.concatenate([self.before[listed], places + self.up[often] - self.own])
+        place, back = np.unique(place, return_inverse=True)
+        n = np.bincount(back, weights=np.concatenate([more[listed], more[often]]), minlength=len(place))
+        return np.append(place, np.arange(len(totals.values)) - len(totals.values)), np.append(n, totals.values).astype(np.int64)
+
+
+def _seated(leaves: Leaves, history: list, key: int) -> Iterator[State]:
     """Seat words through all sweeps so far; a sweep's draws depend only on ``key`` and its number."""
-    for sweep, values in enumerate(history):
-        totals = Totals(values)
-        seating.sweep(totals, np.random.default_rng([key, sweep]))
-        yield seating.chances(totals)
+    for sweep, shared in enumerate(history):
+        yield shared.value
+        if sweep < len(history) - 1:
+            leaves.sweep(shared.value, np.random.default_rng([key, sweep]))
 
 
-def _token_values(seating: Seating, history: list[np.ndarray], key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pair_values(leaves: Leaves, history: list, key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each pair: whether its word is known, its add-one score and its averaged log10 probability."""
-    tokens, distinct = Totals(history[0]).size
-    mean = np.mean([found[0] for found in list(_seated(seating, history, key))[BURN_IN:]], axis=0)
-    occurs = seating.occurs[seating.word]
-    return occurs > 0, np.log10((occurs + 1) / (tokens + distinct + 1)), np.log10(mean)
+    mean = np.zeros(len(leaves.up))
+    for sweep, state in enumerate(_seated(leaves, history, key)):
+        if sweep > BURN_IN:
+            mean += leaves.chances(state) / SAMPLES
+    tokens, distinct = Totals(state.totals).size
+    return leaves.occurs > 0, np.log10((leaves.occurs + 1) / (tokens + distinct + 1)), np.log10(mean)
 
 
-def _frequent(documents: DataFrame) -> tuple[np.ndarray, int]:
-    """Hashes of the most frequent words, in order, and the number of all tokens."""
+def _vocabulary(scratch: Scratch, documents: DataFrame) -> tuple[Vocabulary, int, int, int]:
+    """The vocabulary, the number of all tokens, and those of tokens and distinct words learnt from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches):
-            hashes = _tokens(batch)[0]
-            word, times = np.unique(hashes, return_counts=True)
-            often = times >= max(2, len(hashes) / 10_000)
-            yield pa.RecordBatch.from_pydict(
-                {"word": np.append(word[often].view(np.int64), 0), "n": np.append(times[often], 0), "tokens": np.append(times[often] * 0, len(hashes))}
-            )
-
-    counted = documents.select("text").mapInArrow(count, "word long, n long, tokens long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
-    top = counted.orderBy(F.desc("tokens"), F.desc("n"), "word").limit(FREQUENT).collect()
-    words = {row.word for row in top} | {int(_END.view(np.int64))}
-    return np.sort(np.array(list(words), dtype=np.int64).view(np.uint64)), sum(row.tokens for row in top)
+            hashes, kinds, first = _tokens(batch)
+            train = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(first))
+            word, at, back = np.unique(hashes, return_index=True, return_inverse=True)
+            n, learnt = np.bincount(back), np.bincount(back, weights=train).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "kind": kinds[at].astype(np.int32), "n": n, "learnt": learnt})
+
+    counted = documents.select("text", "held_out").mapInArrow(count, "word long, kind int, n long, learnt long")
+    words = scratch.keep(counted.groupBy("word").agg(F.max("kind").alias("kind"), F.sum("n").alias("n"), F.sum("learnt").alias("learnt")))
+    sums = words.agg(F.sum("n"), F.sum("learnt"), F.count_if(F.col("learnt") > 0)).first()
+    end = int(_END.view(np.int64))
+    found = words.where((F.col("n") > 1) & (F.col("learnt") > 0) & (F.col("word") != end)).select("word", "kind", "learnt").toArrow()
+    ends = words.where(F.col("word") == end).select("learnt").first()
+    hashes = np.append(found["word"].to_numpy().view(np.uint64), _END)
+    kinds = np.append(found["kind"].to_numpy(), 0).astype(np.uint8)
+    learnt = np.append(found["learnt"].to_numpy(), ends.learnt if ends else 0)
+    order = np.argsort(hashes)
+    hashes, kinds, learnt = hashes[order], kinds[order], learnt[order]
+    often = np.lexsort((hashes, -learnt, hashes != _END))[:FREQUENT]
+    return Vocabulary(hashes, kinds, learnt, np.sort(often)), *(int(n or 0) for n in sums)
 
 
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -187,24 +294,29 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "language-model")
     documents = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     context = documents.sparkSession.sparkContext
-    frequent, tokens = _frequent(documents)
-    buckets = max(1, -(-tokens // PER_BUCKET))
-    known_words = context.broadcast(frequent)
+    vocabulary, tokens, *size = _vocabulary(scratch, documents)
+    buckets, listed, often = max(1, -(-tokens // PER_BUCKET)), len(vocabulary.hashes), len(vocabulary.frequent)
+    known_words = context.broadcast(vocabulary)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rare words' occurrences by bucket; frequent words' counts under negative buckets."""
-        frequent, counts = known_words.value, np.zeros((len(known_words.value), CONTEXTS), dtype=np.int64)
+        """Occurrences of pairs by bucket; counts of pairs of frequent words under negative buckets."""
+        vocabulary, counts = known_words.value, np.zeros(often * often, dtype=np.int64)
         for batch in groups(batches):
-            hashes, contexts, first = _tokens(batch)
+            hashes, kinds, first = _tokens(batch)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
             train = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             ids = batch.column("doc_id").to_pylist()
-            place = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-            often = frequent[place] == hashes
-            learnt = often & train[owner]
-            np.add.at(counts, (place[learnt], contexts[learnt]), 1)
-            rest = np.flatnonzero(~often)
-            bucket = (hashes[rest] % np.uint64(buckets)).astype(np.int64)
+            word = vocabulary.places(hashes)
+            rank = vocabulary.ranks(word)
+            # The last token is an end, which is also what comes before the first.
+            before, rank_before = np.roll(word, 1), np.roll(rank, 1)
+            before = np.where(before < 0, listed + np.roll(kinds, 1).astype(np.int64) + CONTEXTS * train[owner], before)
+            both = (rank >= 0) & (rank_before >= 0)
+            learnt = both & train[owner]
+            counts += np.bincount(rank[learnt] * often + rank_before[learnt], minlength=len(counts))
+            rest = np.flatnonzero(~both)
+            dealt_by = np.where(rank[rest] >= 0, np.roll(hashes, 1)[rest], hashes[rest])
+            bucket = (dealt_by % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             rest, bucket = rest[order], bucket[order]
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
@@ -214,34 +326,36 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 whose, runs = np.unique(owner[own], return_counts=True)
                 rows.append(
                     {
-                        "bucket": b, "words": hashes[own].tobytes(), "contexts": contexts[own].tobytes(),
+                        "bucket": b, "words": word[own].astype(np.int32).tobytes(), "before": before[own].astype(np.int32).tobytes(),
                         "docs": [ids[i] for i in whose], "train": train[whose].tolist(), "runs": runs.tolist(),
                     }
                 )
             yield pa.RecordBatch.from_pylist(rows, schema=dealt)
         yield pa.RecordBatch.from_pylist(
             [
-                {"bucket": -1 - i, "words": part.tobytes(), "contexts": b"", "docs": [], "train": [], "runs": []}
+                {"bucket": -1 - i, "words": part.tobytes(), "before": b"", "docs": [], "train": [], "runs": []}
                 for i, part in enumerate(np.array_split(counts, 16))
             ],
             schema=dealt,
         )
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each bucket: its pairs of word and context with their counts, and each occurrence's pair."""
+        """One row for each bucket: its pairs of words with their counts, and each occurrence's pair."""
         now, held = None, []
 
         def row() -> pa.RecordBatch:
             if now < 0:
                 return pa.RecordBatch.from_pylist([{"bucket": now, "counts": held[0].tobytes()}], schema=gathered)
-            words, contexts, docs, train, runs = (list(parts) for parts in zip(*held))
-            runs, docs = np.concatenate(runs), [doc for part in docs for doc in part]
-            number = np.unique(np.concatenate(words), return_inverse=True)[1]
-            pairs, pair = np.unique(number * CONTEXTS + np.concatenate(contexts), return_inverse=True)
+            words, before, docs, train, runs = (list(parts) for parts in zip(*held))
+            runs, docs, words = np.concatenate(runs), [doc for part in docs for doc in part], np.concatenate(words).astype(np.int64)
+            # Words that aren't listed are all different, or never learnt from.
+            words = np.where(words < 0, listed + np.arange(len(words)), words)
+            width = listed + 2 * CONTEXTS
+            pairs, pair = np.unique(words * width + np.concatenate(before), return_inverse=True)
             counts = np.bincount(pair, weights=np.repeat(np.concatenate(train), runs), minlength=len(pairs))
             packed = {
-                "bucket": now, "pairs": pairs.astype(np.int64).tobytes(), "counts": counts.astype(np.int32).tobytes(),
-                "pair": pair.astype(np.int32).tobytes(), "docs": docs, "runs": runs.tolist(),
+                "bucket": now, "words": (pairs // width).astype(np.int32).tobytes(), "before": (pairs % width).astype(np.int32).tobytes(),
+                "counts": counts.astype(np.int32).tobytes(), "pair": pair.astype(np.int32).tobytes(), "docs": docs, "runs": runs.tolist(),
             }
             return pa.RecordBatch.from_pylist([packed], schema=gathered)
 
@@ -257,7 +371,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 else:
                     held.append(
                         (
-                            np.frombuffer(part["words"], np.uint64), np.frombuffer(part["contexts"], np.uint8), part["docs"],
+                            np.frombuffer(part["words"], np.int32), np.frombuffer(part["before"], np.int32), part["docs"],
                             np.array(part["train"], bool), np.array(part["runs"], np.int64),
                         )
                     )
@@ -265,56 +379,65 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             yield row()
 
     numbers, ids, raw = pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()
-    dealt = pa.schema([("bucket", pa.int32()), ("words", raw), ("contexts", raw), ("docs", ids), ("train", pa.list_(pa.bool_())), ("runs", numbers)])
-    gathered = pa.schema([("bucket", pa.int32()), ("pairs", raw), ("counts", raw), ("pair", raw), ("docs", ids), ("runs", numbers)])
+    dealt = pa.schema([("bucket", pa.int32()), ("words", raw), ("before", raw), ("docs", ids), ("train", pa.list_(pa.bool_())), ("runs", numbers)])
+    gathered = pa.schema([("bucket", pa.int32()), ("words", raw), ("before", raw), ("counts", raw), ("pair", raw), ("docs", ids), ("runs", numbers)])
     table = scratch.keep(
-        documents.mapInArrow(deal, "bucket int, words binary, contexts binary, docs array<long>, train array<boolean>, runs array<int>")
+        documents.mapInArrow(deal, "bucket int, words binary, before binary, docs array<long>, train array<boolean>, runs array<int>")
         .repartition(buckets + 16, "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(gather, "bucket int, pairs binary, counts binary, pair binary, docs array<long>, runs array<int>")
+        .mapInArrow(gather, "bucket int, words binary, before binary, counts binary, pair binary, docs array<long>, runs array<int>")
     )
     parts = {-1 - row.bucket: np.frombuffer(row.counts, np.int64) for row in table.where("bucket < 0").select("bucket", "counts").collect()}
-    counts = np.concatenate([parts[i] for i in sorted(parts)]) if parts else np.zeros(len(frequent) * CONTEXTS, np.int64)
-    rare = table.where("bucket >= 0")
+    counts = np.concatenate([parts[i] for i in sorted(parts)]) if parts else np.zeros(often * often, np.int64)
+    rest = table.where("bucket >= 0")
 
-    def own_seating() -> Seating:
-        return Seating(np.repeat(np.arange(len(frequent)), CONTEXTS), np.tile(np.arange(CONTEXTS), len(frequent)), counts)
+    def leaves_of(row: dict) -> Leaves:
+        words, before, counts = (np.frombuffer(row[name], np.int32) for name in ("words", "before", "counts"))
+        return Leaves(known_words.value, words.astype(np.int64), before.astype(np.int64), counts)
 
-    def seating_of(row: dict) -> Seating:
-        pairs = np.frombuffer(row["pairs"], np.int64)
-        return Seating(pairs // CONTEXTS, pairs % CONTEXTS, np.frombuffer(row["counts"], np.int32))
+    def own_leaves() -> Leaves:
+        return Leaves(vocabulary, np.repeat(vocabulary.frequent, often), np.tile(vocabulary.frequent, often), counts)
 
-    history: list[np.ndarray] = []
-    for _ in range(BURN_IN + SAMPLES):
-        so_far = context.broadcast(history)
+    history: list = []
+    own, top, chances, first = own_leaves(), None, None, 0
+    for sweep in range(BURN_IN + SAMPLES + 1):
 
-        def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def share(batches: Iterator[pa.RecordBatch], history: list = history) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
-                    seating = seating_of(row)
-                    for _ in _seated(seating, so_far.value, row["bucket"]):
-                        pass
-                    yield pa.RecordBatch.from_pydict({"totals": pa.array([seating.totals().tobytes()], pa.binary())})
-
-        seating = own_seating()
-        for _ in _seated(seating, history, buckets):
-            pass
-        totals = seating.totals()
-        for row in rare.select("bucket", "pairs", "counts").mapInArrow(share, "totals binary").toLocalIterator():
-            totals = totals + np.frombuffer(row.totals)
-        history = [*history, totals]
-
-    seatings = context.broadcast(history)
-    own = _token_values(own_seating(), history, buckets)
-    frequent_values = context.broadcast([values.reshape(-1, CONTEXTS) for values in own])
+                    leaves = leaves_of(row)
+                    for number, shared in enumerate(history):
+                        leaves.sweep(shared.value, np.random.default_rng([row["bucket"], number]))
+                    place, n = leaves.shares(listed, bool(history))
+                    yield pa.RecordBatch.from_pydict({"place": place, "n": n})
+
+        if sweep:
+            own.sweep(history[-1].value, np.random.default_rng([buckets, sweep - 1]))
+        shares = rest.select("bucket", "words", "before", "counts").mapInArrow(share, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        added = np.zeros(listed + often * CONTEXTS + len(Totals().values))
+        for place, n in (own.shares(listed, sweep > 0), (shares["place"].to_numpy(), shares["n"].to_numpy())):
+            added[place] += n
+        tables, totals = added[: -len(Totals().values)], Totals(added[-len(Totals().values) :])
+        first = tables if not sweep else first
+        tables = first + tables if sweep else tables
+        if top is None:
+            top = Seating(np.repeat(np.arange(often), CONTEXTS), np.tile(np.arange(CONTEXTS), often), tables[listed:])
+        else:
+            top.sweep(tables[listed:], chances, Totals(history[-1].value.totals), np.random.default_rng([buckets + 1, sweep]))
+        totals.values += top.totals()
+        totals.size[:] = size
+        chances = top.chances(totals)
+        history = [*history, context.broadcast(State(totals.values, tables[:listed].astype(np.int32), chances[0]))]
+
+    frequent_values = context.broadcast([values.reshape(often, often) for values in _pair_values(own_leaves(), history, buckets)])
     scored = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
 
-    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 pair, runs = np.frombuffer(row["pair"], np.int32), np.array(row["runs"], np.int64)
                 starts = np.cumsum(runs) - runs
-                known, base, score = (np.add.reduceat(values[pair], starts, dtype=np.float64) for values in _token_values(seating_of(row), seatings.value, row["bucket"]))
+                known, base, score = (np.add.reduceat(values[pair], starts, dtype=np.float64) for values in _pair_values(leaves_of(row), history, row["bucket"]))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": pa.array(row["docs"], pa.int64()), "held_out": pa.nulls(len(runs), pa.bool_()),
@@ -323,14 +446,15 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 )
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = known_words.value
+        frequent = known_words.value.hashes[known_words.value.frequent]
         for batch in groups(batches):
-            hashes, contexts, first = _tokens(batch)
+            hashes, _, first = _tokens(batch)
             place = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-            often = frequent[place] == hashes
-            sums = [np.add.reduceat(often, first[:-1], dtype=np.int64)]
+            known = frequent[place] == hashes
+            both, before = known & np.roll(known, 1), np.roll(place, 1)
+            sums = [np.add.reduceat(both, first[:-1], dtype=np.int64)]
             for values in frequent_values.value:
-                sums.append(np.add.reduceat(np.where(often, values[place, contexts], 0), first[:-1], dtype=np.float64))
+                sums.append(np.add.reduceat(np.where(both, values[place, before], 0), first[:-1], dtype=np.float64))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
@@ -338,12 +462,12 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 }
             )
 
-    both = documents.mapInArrow(score_frequent, scored).union(rare.select("bucket", "pairs", "counts", "pair", "docs", "runs").mapInArrow(score_rare, scored))
+    both = documents.mapInArrow(score_frequent, scored).union(rest.mapInArrow(score_rest, scored))
     return both.groupBy("doc_id").agg(
         F.max("held_out").alias("held_out"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum("n_known").alias("n_known"),
-        F.lit(int(Totals(history[0]).size[0])).cast("long").alias("train_tokens"),
+        F.lit(size[0]).cast("long").alias("train_tokens"),
         F.sum("base").alias("base_score"),
         F.sum("score").alias("score"),
     )

@@ -293,6 +293,22 @@ def test_language_model_beats_single_words_and_sums_to_one(spark):
     assert (10 ** found[found.index >= 1000].score).sum() < 1
 
 
+def test_language_model_knows_the_previous_word(spark):
+    """Made-up words that all end alike, each followed by one of two others: about one bit a word."""
+    rng = random.Random(2)
+    words = [f"{a}{b}xx" for a in "abcdefghijkl" for b in "mnopqrstuv"]
+    chain = {word: rng.sample(words, 2) for word in words}
+    texts = []
+    for _ in range(210):
+        text = [rng.choice(words)]
+        while len(text) < 100:
+            text.append(rng.choice(chain[text[-1]]))
+        texts.append(" ".join(text))
+    found = score_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), F.col("doc_id") % 7 == 2).toPandas()
+    held_out = found[found.held_out]
+    assert 10 ** (-held_out.score.sum() / held_out.n_tokens.sum()) < 4
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(none).count() == without_repeats(none).count() == 0
