@@ -97,10 +97,9 @@ def late_arrivals(trips: DataFrame, max_delay_hours: int = 1) -> DataFrame:
 def quality_report(trips: DataFrame, box=((-74.10, -73.80), (40.50, 41.0))) -> DataFrame:
     """Rows per data-quality issue (a row may count under several issues).
 
-    Row-level flags are summed in one pass; ``repeated`` (extra identical
-    copies) and ``corrected`` (rows later than their trip's first arrival)
-    come from one aggregate over trips and arrival times: rows that agree in
-    both are copies.
+    Row-level flags are summed in one pass; ``repeated`` (extra copies of rows
+    that agree in every column) and ``corrected`` (rows later than their trip's
+    first arrival) come from one aggregate over distinct rows.
     """
     spark = trips.sparkSession
     x, y = F.col("pickup_longitude"), F.col("pickup_latitude")
@@ -119,13 +118,17 @@ def quality_report(trips: DataFrame, box=((-74.10, -73.80), (40.50, 41.0))) -> D
         flag(F.coalesce(F.col("dropoff_ts") < F.col("pickup_ts"), F.lit(False))).alias("dropoff_before_pickup"),
         flag(F.coalesce(F.col("received_at") > end + F.expr("INTERVAL 1 HOURS"), F.lit(False))).alias("late"),
     ).collect()[0].asDict()
-    versions = trips.groupBy("trip_id", "received_at").agg(F.count(F.lit(1)).alias("c"))
-    per_trip = versions.groupBy("trip_id").agg(
-        F.sum("c").alias("rows"), F.min_by("c", "received_at").alias("first_rows"), F.count("*").alias("versions")
+    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("c"))
+    arrivals = copies.groupBy("trip_id", "received_at").agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("versions"))
+    arrived = F.col("trip_id").isNotNull() & F.col("received_at").isNotNull()
+    per_trip = arrivals.groupBy("trip_id").agg(
+        F.sum(F.when(arrived, F.col("c"))).alias("rows"),
+        F.min_by(F.when(arrived, F.col("c")), "received_at").alias("first_rows"),
+        F.sum(F.col("c") - F.col("versions")).alias("repeated"),
     )
     corrected, repeated = per_trip.agg(
         F.coalesce(F.sum(F.col("rows") - F.col("first_rows")), F.lit(0)),
-        F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0)),
+        F.coalesce(F.sum("repeated"), F.lit(0)),
     ).first()
     counts = [
         ("all", flags["all"]),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import pathlib
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pointcluster.functions.labels import color_of
 from pointcluster.operators.feed import pickup_lines
 from pointcluster.operators.prepare import drop_zero_coordinates, filter_bbox, validate_points
+from pointcluster.operators.quality import quality_report
 from pointcluster.operators.report import (
     collapse_adjacent,
     distinct_centers,
@@ -33,6 +35,16 @@ def test_zero_coordinates_are_dropped(spark):
     assert reasons == [None, "zero", "zero", "zero", "zero", "null", "not_finite"]
 
 
+def test_only_identical_rows_are_repeated(spark):
+    """Different records of one trip and arrival time, or with neither, are no copies."""
+    fields = "trip_id STRING, received_at TIMESTAMP, pickup_ts TIMESTAMP, dropoff_ts TIMESTAMP, pickup_longitude DOUBLE, pickup_latitude DOUBLE"
+    at = datetime.datetime(2024, 1, 1)
+    rows = [("a", at, at, at, -74.0, 40.7), ("a", at, at, at, -73.9, 40.7), ("a", at, at, at, -73.9, 40.7)]
+    rows += [(None, None, at, at, -74.0, None), (None, None, at, at, None, -74.0), ("a", at + datetime.timedelta(1), at, at, -74.0, 40.7)]
+    found = {r.issue: r.rows for r in quality_report(spark.createDataFrame(rows, fields)).collect()}
+    assert (found["all"], found["repeated"], found["corrected"]) == (6, 1, 1)
+
+
 def test_complete_result_lines(spark):
     lines = ["1,2,3,4", "1,2,3", "1,2,3,", "1,2,3,4,,", "1,2,3,4,5", "", " 1 , 2,3,4", "1,2,x,4", "NaN,2,3,4"]
     df = spark.createDataFrame([(1, i, s) for i, s in enumerate(lines)], "run_id BIGINT, line_no BIGINT, line STRING")
