@@ -30,8 +30,7 @@ _FOUND = "n_words long, hits array<struct<first:long,past:long>>, items array<lo
 def item_windows(benchmark: DataFrame, length: int) -> DataFrame:
     """``item_id, words``: the distinct windows of every item, as hashes of their words.
 
-    An item of fewer words is one window, one without words has none; items
-    without an id are left out.
+    An item of fewer words is one window, one without words has none.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,8 +45,7 @@ def item_windows(benchmark: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"item_id": pa.array(ids, pa.int64()), "words": pa.array(found, pa.list_(pa.int64()))})
 
     return (
-        benchmark.where("item_id is not null")
-        .select(F.col("item_id").cast("long"), "text")
+        benchmark.select(F.col("item_id").cast("long"), "text")
         .mapInArrow(windows, "item_id long, words array<long>")
         .distinct()
     )
@@ -96,7 +94,7 @@ def _index(documents: DataFrame, rows: list) -> dict[int, dict[str, np.ndarray]]
     words = np.zeros((len(rows), lengths.max(initial=1)), dtype=np.uint64)
     for i, row in enumerate(rows):
         words[i, : lengths[i]] = np.array(row.words, dtype=np.int64).view(np.uint64)
-    items, parts = np.array([row.item_id for row in rows], dtype=np.int64), {}
+    items, parts = np.array([row.item_id for row in rows], dtype=object), {}
     for size in (1, SHINGLE):
         own = np.flatnonzero(np.minimum(lengths, SHINGLE) == size)
         if len(own):
@@ -148,7 +146,7 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame, length: int =
     ``hits`` are the stretches of words (``first`` to before ``past``, from 0)
     that lie inside an occurrence of any window of ``length`` words of a
     ``benchmark`` item (``item_id``, ``text``); ``items`` are the ids of the items
-    that occur, in order. Words are runs of digits, letters and characters
+    that occur, in order; an item without an id has hits, but isn't listed. Words are runs of digits, letters and characters
     outside ASCII; A-Z equal a-z. A null or wordless text has no words and no
     hits. Columns of these three names are replaced.
     """
@@ -174,7 +172,7 @@ def _matched(documents: DataFrame, index: dict) -> DataFrame:
             words = split_words(*text_bytes(batch.column("text")), ALPHANUMERIC)
             start, length, item = _occurrences(shared.value, words)
             owner = np.searchsorted(words.first, start, side="right") - 1
-            items = {(d, i) for d, i in zip(owner.tolist(), item.tolist())}
+            items = {(d, i) for d, i in zip(owner.tolist(), item.tolist()) if i is not None}
             if before:
                 for d, (hits, own) in enumerate(zip(batch.column("hits").to_pylist(), batch.column("items").to_pylist())):
                     items |= {(d, i) for i in own}

@@ -246,7 +246,7 @@ def test_benchmark_windows_equal_brute_force(spark, documents, monkeypatch):
     def cut(text: str | None) -> list[str]:
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
-    windows = {(i, tuple(w[k : k + 10])) for i, text in items if i and (w := cut(text)) for k in range(max(1, len(w) - 9))}
+    windows = {(i, tuple(w[k : k + 10])) for i, text in items if (w := cut(text)) for k in range(max(1, len(w) - 9))}
     for row in contaminated_words(documents, benchmark).collect():
         own, hit, found = cut(row.text), set(), set()
         for item, window in windows:
@@ -254,7 +254,7 @@ def test_benchmark_windows_equal_brute_force(spark, documents, monkeypatch):
                 if tuple(own[k : k + len(window)]) == window:
                     hit |= set(range(k, k + len(window)))
                     found.add(item)
-        assert row.n_words == len(own) and row["items"] == sorted(found)
+        assert row.n_words == len(own) and row["items"] == sorted(found - {None})
         assert {k for stretch in row.hits for k in range(stretch.first, stretch.past)} == hit
 
 
