@@ -31,8 +31,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a ten-word window of any benchmark item."""
-    found = contaminated_words(docs, table(spark, data_dir, "benchmark"))
+    """Drop documents that hold a ten-word window of any benchmark item, or are a shorter item as a whole."""
+    found = contaminated_words(docs, table(spark, data_dir, "benchmark"), short_inside=False)
     return found.where(F.size("hits") == 0).select(*docs.columns)
 
 

@@ -88,8 +88,8 @@ def _counts(documents: DataFrame, wanted: dict[int, np.ndarray]) -> dict[int, np
     return found
 
 
-def _index(documents: DataFrame, rows: list) -> dict[int, dict[str, np.ndarray]]:
-    """Windows under their rarest shingle, for each size of shingle."""
+def _index(documents: DataFrame, rows: list, whole: int = 0) -> dict[int, dict[str, np.ndarray]]:
+    """Windows under their rarest shingle, for each size of shingle; those of fewer than ``whole`` words must be a whole document."""
     lengths = np.array([len(row.words) for row in rows], dtype=np.int64)
     words = np.zeros((len(rows), lengths.max(initial=1)), dtype=np.uint64)
     for i, row in enumerate(rows):
@@ -115,6 +115,7 @@ def _index(documents: DataFrame, rows: list) -> dict[int, dict[str, np.ndarray]]
         index[size] = {
             "token": token, "first": first, "times": times, "offset": offset[order],
             "length": lengths[own][order], "words": words[own][order], "item": items[own][order],
+            "whole": lengths[own][order] < whole,
         }
     return index
 
@@ -131,6 +132,8 @@ def _occurrences(index: dict, words: Words) -> tuple[np.ndarray, np.ndarray, np.
             start = np.repeat(at[where], times) - own["offset"][window]
             document = np.repeat(np.searchsorted(words.first, at[where], side="right") - 1, times)
             fits = (start >= words.first[document]) & (start + own["length"][window] <= words.first[document + 1])
+            all_of_it = (start == words.first[document]) & (start + own["length"][window] == words.first[document + 1])
+            fits &= all_of_it | ~own["whole"][window]
             start, window = start[fits], window[fits]
             for k in range(own["words"].shape[1]):
                 beyond = own["length"][window] <= k
@@ -140,14 +143,16 @@ def _occurrences(index: dict, words: Words) -> tuple[np.ndarray, np.ndarray, np.
     return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
-def contaminated_words(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+def contaminated_words(documents: DataFrame, benchmark: DataFrame, length: int = 10, short_inside: bool = True) -> DataFrame:
     """``documents`` with ``n_words``, ``hits`` and ``items``.
 
     ``hits`` are the stretches of words (``first`` to before ``past``, from 0)
     that lie inside an occurrence of any window of ``length`` words of a
     ``benchmark`` item (``item_id``, ``text``); ``items`` are the ids of the items
     that occur, in order; an item without an id has hits, but isn't listed. Words are runs of digits, letters and characters
-    outside ASCII; A-Z equal a-z. A null or wordless text has no words and no
+    outside ASCII; A-Z equal a-z. An item of fewer than ``length`` words is looked
+    for as it is, unless ``short_inside`` is false: then it only counts where it is
+    the whole document, as common words don't give a benchmark away. A null or wordless text has no words and no
     hits. Columns of these three names are replaced.
     """
     scratch = Scratch(documents.sparkSession, "benchmark-windows")
@@ -156,7 +161,7 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame, length: int =
     found = documents.drop("n_words", "hits", "items")
     for block in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
-        found = _matched(found, _index(documents, rows))
+        found = _matched(found, _index(documents, rows, 0 if short_inside else length))
         if block < blocks - 1:
             found = scratch.keep(found)
     return found

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_benchmark
 from pointcluster.llm import token_files
 from pointcluster.llm.decontamination import contaminated_words
 from pointcluster.llm.graph import connected_components
@@ -258,6 +259,14 @@ def test_benchmark_windows_equal_brute_force(spark, documents, monkeypatch):
         assert {k for stretch in row.hits for k in range(stretch.first, stretch.past)} == hit
 
 
+def test_short_benchmark_items_drop_only_whole_documents(spark, tmp_out):
+    items = [(1, "yes"), (2, "no way"), (3, " ".join(BASE.split()[:12]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_out}/benchmark.parquet")
+    texts = ["Oh yes it is", "Yes!", "there is no way out", "no way", BASE, "yes no way yes no way yes no way yes no way"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in without_benchmark(spark, docs, tmp_out).collect()} == {0, 2, 5}
+
+
 def test_patterns_and_masking(spark):
     text = "é Mail jo.doe+x@mail.example.org, 10.0.0.255 or 10.0.0.256; 4111 1111 1111 1111; +1 (555) 010-9999."
     assert [(text[a:b], kind) for a, b, kind in pattern_spans(text)] == [
