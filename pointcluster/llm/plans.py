@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointcluster.llm.centroids import centroid_clusters
 from pointcluster.llm.decontamination import contaminated_words
 from pointcluster.llm.language import identify_language, learn_languages, remainder
 from pointcluster.llm.language_model import score_documents
@@ -22,6 +23,7 @@ from pointcluster.llm.near_duplicates import near_duplicates
 from pointcluster.llm.neighbours import near_vectors
 from pointcluster.llm.personal_data import KINDS, learn_personal_data, personal_data
 from pointcluster.llm.pieces import decode_pieces, encode_pieces
+from pointcluster.llm.quality import learn_quality, score_quality
 from pointcluster.llm.repeated_passages import without_repeats
 from pointcluster.llm.sharding import interleaved_shards
 from pointcluster.llm.token_files import document_tokens, read_token_files, write_token_files
@@ -151,3 +153,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable embeddings in eight clusters, after ten rounds."""
+    return centroid_clusters(table(spark, data_dir, "embeddings"), dims=64, k=8, rounds=10, seed=3)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of good quality, learnt from the labels outside the held-out fifth."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    weights = learn_quality(documents, labels.where(remainder("doc_id", 5) != 0))
+    held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
+    return score_quality(documents.select("doc_id", held_out.alias("held_out"), "text"), weights).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )

@@ -39,6 +39,12 @@ class Scratch:
             path = jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(conf).delete(path, True)
 
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Write the ``result`` and delete all tables written before it."""
+        kept = self.keep(result)
+        self.drop(*(table for table, _ in self.written[:-1]))
+        return kept
+
 
 def numbered(scratch: Scratch, df: DataFrame, order: Iterable[Column | str], name: str) -> DataFrame:
     """Add ``name``: each row's position, from 0, in the global ``order``.
