@@ -11,10 +11,9 @@ alphabet meets at a pair.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from itertools import takewhile
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,8 +25,6 @@ from pointcluster.llm.tables import Scratch
 SHORTEST, RAREST = 7, 2
 #: A variant's usual form occurs at least this many times as often.
 TIMES = 10
-#: Distinct words that a task counts before it hands them on.
-HELD_WORDS = 200_000
 #: Node numbers within one range of the sorted words have this many bits.
 _NODE_BITS = 40
 
@@ -38,26 +35,8 @@ def count_words(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     A word is a longest run of A-Z, a-z and U+00C0 to U+00FF, with A-Z as a-z; all
     other letters stay as they are. Null texts have no words.
     """
-    runs = re.compile(f"[A-Za-zÀ-ÿ]{{{shortest},}}")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: Counter[bytes] = Counter()
-
-        def counted() -> pa.RecordBatch:
-            words = pa.array(list(totals), pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_pydict({"word": words, "n": pa.array(list(totals.values()), pa.int64())})
-
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                for run, n in Counter(runs.findall(text or "")).items():
-                    # Lower-casing bytes leaves everything outside ASCII alone.
-                    totals[run.encode().lower()] += n
-                if len(totals) > HELD_WORDS:
-                    yield counted()
-                    totals.clear()
-        yield counted()
-
-    return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = documents.select(F.explode(F.regexp_extract_all("text", F.lit(f"[A-Za-zÀ-ÿ]{{{shortest},}}"), F.lit(0))).alias("word"))
+    return found.groupBy(F.translate("word", ascii_uppercase, ascii_lowercase).alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def trie_nodes(scratch: Scratch, words: DataFrame, key: Column, nodes: str, order: str) -> DataFrame:
