@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pointcluster.functions.seeds import seed_fraction, seed_key
 
@@ -74,6 +75,28 @@ def approx_quantiles(assigned: DataFrame, probs=(0.5, 0.9), accuracy: int = 10_0
     return out.select("cluster_id", "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
+def exact_medians(counted: DataFrame, key: str, value: str, times: str, width: float) -> DataFrame:
+    """``key, median`` of values that occur ``times`` each; an even number has the mean of the two middle ones.
+
+    Values are counted in bins of ``width`` first. Only the bins that hold a middle value are
+    sorted, so no task holds all distinct values of a key.
+    """
+    binned = counted.select(key, value, times, F.floor(F.col(value) / F.lit(width)).alias("_bin"))
+    bins = binned.groupBy(key, "_bin").agg(F.sum(times).alias("_n"))
+    upto = Window.partitionBy(key).orderBy("_bin")
+    total = F.sum("_n").over(Window.partitionBy(key))
+    bins = bins.select(key, "_bin", "_n", (F.sum("_n").over(upto) - F.col("_n")).alias("_before"), total.alias("_total"))
+    # One middle place for an odd total, two for an even one, counted from 0.
+    middle = F.array_distinct(F.array(F.floor((F.col("_total") - 1) / 2), F.floor(F.col("_total") / 2)))
+    places = bins.select(key, "_bin", "_n", "_before", F.explode(middle).alias("_place"))
+    places = places.where((F.col("_place") >= F.col("_before")) & (F.col("_place") < F.col("_before") + F.col("_n")))
+    held = binned.join(places.select(key, "_bin", "_before", "_place"), [key, "_bin"])
+    past = F.col("_before") + F.sum(times).over(Window.partitionBy(key, "_bin", "_place").orderBy(value))
+    found = held.select(key, value, times, "_place", past.alias("_past"))
+    found = found.where((F.col("_place") < F.col("_past")) & (F.col("_place") >= F.col("_past") - F.col(times)))
+    return found.groupBy(key).agg(F.avg(value).alias("median"))
+
+
 def silhouette_estimate(
     members: DataFrame,
     dims: Sequence[str] = ("x", "y"),
