@@ -7,10 +7,11 @@ no shuffle, and it fuses with the scan and any following partial aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +85,31 @@ def assign_nearest(
     return out.drop("_best")
 
 
+def assign_rounds(points: DataFrame, dims: Sequence[str], rounds: Sequence[tuple[int, Sequence[Sequence[float]]]]) -> DataFrame:
+    """Every point once for each of ``rounds`` (number and centres), with ``round`` and its ``cluster_id`` then.
+
+    One scan serves all rounds. Ties go to the lowest number.
+    """
+    models = [(int(number), np.array(centers, dtype=float)) for number, centers in rounds]
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.stack([batch.column(d).to_numpy() for d in dims], axis=1)
+            for number, centers in models:
+                best, least = np.zeros(len(x), dtype=np.int32), np.full(len(x), np.inf)
+                for j, center in enumerate(centers):
+                    d = np.sqrt(((x - center) ** 2).sum(axis=1))
+                    closer = d < least
+                    best[closer], least[closer] = j, d[closer]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(best), pa.array(np.full(len(x), number, dtype=np.int32))],
+                    names=[*batch.schema.names, "cluster_id", "round"],
+                )
+
+    schema = points.withColumns({"cluster_id": F.lit(0), "round": F.lit(0)}).schema
+    return points.mapInArrow(assign, schema)
+
+
 def assign_two_nearest(points: DataFrame, model: Model, dims: Sequence[str] = ("x", "y")) -> DataFrame:
     """Add ``cluster_id``, ``a`` (distance to the nearest centre) and ``b`` (to the
     second nearest; null with a single centre)."""

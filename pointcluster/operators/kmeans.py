@@ -13,10 +13,8 @@ Rules (they differ from textbook k-means and from ``pyspark.ml``):
   final means.
 
 Execution plan. Points are cached once. Each round is a single scan of the
-cache: the nearest-centre choice is an inlined expression over literal
-centres, followed by a grouped sum whose partial aggregation leaves at most
-one row per cluster and partition, so only ``k`` rows per task cross the
-shuffle and only ``k`` rows reach the driver. Lineage stays one scan deep in
+cache: a NumPy kernel assigns whole batches and sums them up per cluster, so
+only ``k`` rows per task cross the shuffle and only ``k`` rows reach the driver. Lineage stays one scan deep in
 every round. Several independent fits (restarts, a sweep over ``k``, one fit
 per day) run side by side: every round scans the points once for all of them.
 """
@@ -35,6 +33,7 @@ from pyspark.sql.window import Window
 
 from pointcluster.functions.geometry import distance_to, nearest_center
 from pointcluster.functions.seeds import PREFIX_SPACE, seed_key, seed_prefix
+from pointcluster.operators.assign import assign_nearest
 
 DEFAULT_TOL = 0.1
 # Centre count above which literal centres would make generated code too large.
@@ -366,7 +365,7 @@ def _numpy_round_pass(points, dims, group_col, jobs):
 LITERAL_COORDINATES = 48
 
 
-def _round_pass(points, dims, group_col, jobs, history_write=None, numpy_kernel=False):
+def _round_pass(points, dims, group_col, jobs, numpy_kernel=False):
     """One scan over ``points`` computing every job's per-cluster sums.
 
     ``jobs`` is a list of ``(fit_idx, group, assign_centers, cost_pair)``.
@@ -377,10 +376,10 @@ def _round_pass(points, dims, group_col, jobs, history_write=None, numpy_kernel=
     if total > MAX_PASS_CENTERS and len(jobs) > 1:
         # More fits than one broadcast should carry take further scans.
         half = len(jobs) // 2
-        return _round_pass(points, dims, group_col, jobs[:half], history_write, numpy_kernel) | _round_pass(
-            points, dims, group_col, jobs[half:], history_write, numpy_kernel
+        return _round_pass(points, dims, group_col, jobs[:half], numpy_kernel) | _round_pass(
+            points, dims, group_col, jobs[half:], numpy_kernel
         )
-    if history_write is None and (numpy_kernel or total * len(dims) > LITERAL_COORDINATES):
+    if numpy_kernel or total * len(dims) > LITERAL_COORDINATES:
         return _numpy_round_pass(points, dims, group_col, jobs)
     by_group: dict[Hashable, list] = {}
     for fit_idx, group, assign, cost_pair in jobs:
@@ -396,21 +395,12 @@ def _round_pass(points, dims, group_col, jobs, history_write=None, numpy_kernel=
             cond = F.col(group_col) == F.lit(g)
             arr = F.when(cond, F.array(*by_group[g])) if arr is None else arr.when(cond, F.array(*by_group[g]))
     exploded = src.select(F.inline(arr), *[F.col(c) for c in src.columns])
-    if history_write is not None:
-        exploded = history_write(exploded)
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(F.col(d)).alias(f"s{i}") for i, d in enumerate(dims)]
     aggs += [F.sum("pd").alias("spd"), F.sum(F.col("pd") * F.col("pd")).alias("spd2")]
     return _collect_stats(exploded.groupBy("fit", "cid").agg(*aggs), len(dims))
 
 
-def _bind_round(history_writer, rnd):
-    def write(df):
-        return history_writer(rnd, df)
-
-    return write
-
-
 def _shift(new: Sequence[float], old: Sequence[float]) -> float:
     return math.sqrt(sum(abs(a - b) for a, b in zip(new, old)))
 
@@ -448,7 +438,6 @@ def run_lloyd(
     track_cost: bool = False,
     final_cost: bool = False,
     on_round=None,
-    history_writer=None,
     engine: str = "numpy",
 ) -> list[FitState]:
     """Run every fit in ``fits`` to completion, one shared scan per round.
@@ -458,8 +447,6 @@ def run_lloyd(
     of round ``r + 1``, so it costs no extra pass except one after the last
     round. ``final_cost`` fills them for the last round only.
     ``on_round(states)`` is called after every round (used to persist state).
-    ``history_writer(round, assigned_df) -> DataFrame`` lets a single fit
-    persist each round's assignments and aggregate from what it wrote.
     ``engine`` picks how a round computes: ``'numpy'`` (Arrow-batched kernel,
     at every number of rows) or ``'codegen'`` (inlined centres, whole-stage
     generated code). ``max_iter`` stops fits that still move after so many
@@ -479,12 +466,7 @@ def run_lloyd(
         for i, f in active:
             cp = _cost_pair(f.history[-1]) if track_cost and f.history else None
             jobs.append((i, f.group, f.centers, cp))
-        writer = None
-        if history_writer is not None:
-            if len(fits) != 1:
-                raise ValueError("round history is kept for a single fit only")
-            writer = _bind_round(history_writer, fits[0].rounds + 1)
-        stats = _round_pass(points, dims, group_col, jobs, writer, numpy_kernel)
+        stats = _round_pass(points, dims, group_col, jobs, numpy_kernel)
         for i, f in active:
             st = stats.get(i, {})
             if track_cost and f.history:
@@ -513,13 +495,10 @@ def members(points: DataFrame, dims: Sequence[str], state: FitState, with_center
     With ``with_center`` also the final mean of that cluster as ``c0..``.
     No reassignment to the final means happens here.
     """
-    coords = _coords(dims)
-    rec = state.last
-    assign = nearest_center(coords, _centers_list(rec.assign_centers)).getField("cluster_id")
     renum = state.renumber
-    mapping = [renum.get(c, -1) for c in range(len(rec.assign_centers))]
-    cid = F.element_at(F.array(*[F.lit(m) for m in mapping]), assign + 1).cast("int")
-    out = points.withColumn("cluster_id", cid)
+    mapping = [renum.get(c, -1) for c in range(len(state.last.assign_centers))]
+    out = assign_nearest(points, _centers_list(state.last.assign_centers), dims, distance_col=None)
+    out = out.withColumn("cluster_id", F.element_at(F.array(*[F.lit(m) for m in mapping]), F.col("cluster_id") + 1))
     if with_center:
         finals = state.final_centers
         for i in range(len(dims)):
@@ -599,7 +578,6 @@ def kmeans_fit(
     track_cost: bool = False,
     final_cost: bool = False,
     on_round=None,
-    history_writer=None,
     resume: FitState | None = None,
     engine: str = "numpy",
 ) -> KMeansFit:
@@ -631,7 +609,6 @@ def kmeans_fit(
             track_cost=track_cost,
             final_cost=final_cost,
             on_round=on_round,
-            history_writer=history_writer,
             engine=engine,
         )
     elif final_cost or track_cost:

@@ -1,14 +1,14 @@
-"""Persistent state of a running fit, and the per-round assignment history.
+"""Persistent state of a running fit, and the history of its rounds.
 
 State: after each round a few rows (one per centre used in that round: the
-centre, its new mean, its member count and shift) are written to
-``<state>/round=<r>``. A stopped fit is rebuilt from the completed rounds and
+centre, its new mean, its member count and shift) are added to the state
+folder as one file. A stopped fit is rebuilt from the completed rounds and
 continues with the next one, giving the same result as a fit that never
-stopped.
+stopped. The first round of another fit replaces all rows.
 
-History: each round's assignments (``point id, coordinates, cluster_id``) go
-to a Parquet table partitioned by ``round``; rewriting a round replaces only
-that round.
+History: every round's assignments (``point id, coordinates, cluster_id``) in a
+Parquet table partitioned by ``round``. They follow from the centres saved, so
+they are written after the fit, for all rounds in one scan.
 """
 
 from __future__ import annotations
@@ -18,17 +18,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointcluster.operators.assign import assign_rounds
 from pointcluster.operators.kmeans import FitState, RoundRecord
 from pointcluster.session import path_exists
 
-STATE_SCHEMA = "round INT, cluster_id INT, center ARRAY<DOUBLE>, mean ARRAY<DOUBLE>, n BIGINT, shift DOUBLE"
+STATE_SCHEMA = "fit STRING, round INT, cluster_id INT, center ARRAY<DOUBLE>, mean ARRAY<DOUBLE>, n BIGINT, shift DOUBLE"
 
 
-def save_round(spark: SparkSession, state_path: str, rec: RoundRecord) -> None:
+def save_round(spark: SparkSession, state_path: str, rec: RoundRecord, fit: str = "") -> None:
+    """Add a round of the fit named ``fit``; round 1 replaces what other fits left."""
     rows = []
     for c, center in enumerate(rec.assign_centers):
         rows.append(
             (
+                fit,
                 rec.round,
                 c,
                 [float(v) for v in center],
@@ -37,15 +40,15 @@ def save_round(spark: SparkSession, state_path: str, rec: RoundRecord) -> None:
                 rec.shifts.get(c),
             )
         )
-    df = spark.createDataFrame(rows, STATE_SCHEMA).drop("round")
-    df.coalesce(1).write.mode("overwrite").parquet(f"{state_path}/round={rec.round}")
+    df = spark.createDataFrame(rows, STATE_SCHEMA)
+    df.coalesce(1).write.mode("overwrite" if rec.round == 1 else "append").parquet(state_path)
 
 
-def state_saver(spark: SparkSession, state_path: str):
+def state_saver(spark: SparkSession, state_path: str, fit: str = ""):
     """``on_round`` callback that saves the last round of a single fit."""
 
     def save(fits: Sequence[FitState]) -> None:
-        save_round(spark, state_path, fits[0].last)
+        save_round(spark, state_path, fits[0].last, fit)
 
     return save
 
@@ -56,14 +59,15 @@ def load_state(
     init: Sequence[Sequence[float]],
     tol: float,
     max_iter: int | None,
+    fit: str = "",
 ) -> FitState | None:
-    """Rebuild a fit from saved rounds 1..m, or None when nothing was saved.
+    """Rebuild the fit named ``fit`` from saved rounds 1..m, or None when nothing was saved.
 
     Raises when round 1 did not start from ``init`` (another fit's state).
     """
     if not path_exists(spark, state_path):
         return None
-    df = spark.read.schema(STATE_SCHEMA).option("basePath", state_path).parquet(state_path)
+    df = spark.read.schema(STATE_SCHEMA).parquet(state_path).where(F.col("fit") == fit)
     by_round: dict[int, list] = {}
     for r in df.collect():
         by_round.setdefault(int(r["round"]), []).append(r)
@@ -93,38 +97,23 @@ def load_state(
     return state
 
 
-def save_iteration(assignments: DataFrame, history_path: str, rnd: int) -> None:
-    """Write one round's assignments (``point_id``, coordinates, ``cluster_id``)
-    as partition ``round=<rnd>``, replacing only that round."""
+def save_history(
+    points: DataFrame, id_col: str, dims: Sequence[str], rounds: Sequence[RoundRecord], history_path: str, keep_others: bool = False
+) -> None:
+    """Write the assignments of ``rounds`` as partitions ``round=<r>``, all in one scan of ``points``.
+
+    The whole history is replaced, or only these rounds with ``keep_others``.
+    """
+    named = points.select(F.col(id_col).alias("point_id"), *dims)
     (
-        assignments.withColumn("round", F.lit(rnd))
+        assign_rounds(named, dims, [(rec.round, rec.assign_centers) for rec in rounds])
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy("round")
         .parquet(history_path)
     )
 
 
-def history_writer(spark: SparkSession, history_path: str, id_col: str, dims: Sequence[str]):
-    """Writer for :func:`run_lloyd`: persist a round's assignments, then aggregate
-    from what was written (a narrow columnar re-read)."""
-
-    def write(rnd: int, assigned: DataFrame) -> DataFrame:
-        rows = assigned.select(
-            F.col(id_col).alias("point_id"), *[F.col(d) for d in dims], F.col("cid").alias("cluster_id")
-        )
-        save_iteration(rows, history_path, rnd)
-        back = spark.read.parquet(f"{history_path}/round={rnd}")
-        return back.select(
-            F.lit(0).alias("fit"),
-            F.col("cluster_id").alias("cid"),
-            F.lit(None).cast("double").alias("pd"),
-            *[F.col(d) for d in dims],
-        )
-
-    return write
-
-
 def load_history(spark: SparkSession, history_path: str) -> DataFrame:
     """All saved rounds: ``point_id``, coordinates, ``cluster_id``, ``round``."""
     return spark.read.parquet(history_path)

@@ -1,18 +1,19 @@
 """The model store: saved k-means models, one row per centre.
 
-Layout: a Parquet folder partitioned by ``model_name`` and ``version``. A
-write replaces exactly the versions it contains (dynamic partition
-overwrite): Spark stages the new files and swaps each partition in at job
-commit, so a failed write leaves the previous contents, and readers never see
-half a version. Other models are untouched.
+Every write adds one file, whole or not at all, with a number that grows from
+write to write. Readers take the latest write of each model version, so a
+version is replaced at the moment its new file appears: a crash before leaves
+the old one, and nobody sees half of either.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pointcluster.session import path_exists
 
@@ -25,22 +26,17 @@ MODEL_COLUMNS = ["model_id", "model_name", "version", "cluster_id", "center", "n
 
 def save_models(models: DataFrame, store: str) -> None:
     """Write every (model_name, version) in ``models`` to the store, replacing it whole."""
-    (
-        models.select(*MODEL_COLUMNS)
-        .repartition("model_name", "version")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("model_name", "version")
-        .parquet(store)
-    )
+    numbered = models.select(*MODEL_COLUMNS, F.lit(time.time_ns()).alias("write_no"))
+    numbered.coalesce(1).write.mode("append").parquet(store)
 
 
 def load_models(spark: SparkSession, store: str) -> DataFrame:
-    """Read the store with its declared schema; an absent store reads as empty."""
+    """The latest write of each model version; an absent store reads as empty."""
     if not path_exists(spark, store):
         return spark.createDataFrame([], MODEL_SCHEMA)
-    df = spark.read.schema(MODEL_SCHEMA).option("basePath", store).parquet(store)
-    return df.select(*MODEL_COLUMNS)
+    rows = spark.read.schema(f"{MODEL_SCHEMA}, write_no BIGINT").parquet(store)
+    latest = F.max("write_no").over(Window.partitionBy("model_name", "version"))
+    return rows.withColumn("_latest", latest).where("write_no = _latest").select(*MODEL_COLUMNS)
 
 
 def model_centers(models: DataFrame, model_id: int) -> list[tuple[int, list[float]]]:
