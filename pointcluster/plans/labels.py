@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointcluster.functions.geometry import distance_to
 from pointcluster.functions.labels import CLUSTER_LETTERS
+from pointcluster.functions.validity import is_finite
 from pointcluster.operators.assign import assign_nearest
 from pointcluster.operators.prepare import pickup_points
 from pointcluster.operators.report import scatter_grid, with_color
@@ -109,3 +111,28 @@ d AS (SELECT trip_id, cluster_label, sqrt((x - cx) * (x - cx) + (y - cy) * (y -
 r AS (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY distance, cluster_label) AS rn FROM d)
 SELECT trip_id, cluster_label, distance FROM r WHERE rn = 1
 """
+
+
+def label_confusion(labelled: DataFrame) -> DataFrame:
+    """``run_id, cluster_label, nearest_label, n``: which letters' centre each letter's points are nearest to.
+
+    A letter's centre is the mean of its points in the run; ties go to the first letter. Only rows
+    with exactly one of the letters 'A' to 'H' and finite coordinates count, repeats included.
+    """
+    points = labelled.where(F.col("cluster_label").isin(*CLUSTER_LETTERS) & is_finite(F.col("x")) & is_finite(F.col("y")))
+    centers = letter_centers(points).groupBy("run_id").agg(F.collect_list(F.struct("cluster_label", "cx", "cy")).alias("centers"))
+    own = [F.col("x"), F.col("y")]
+    distances = F.transform("centers", lambda c: F.struct(distance_to(own, [c["cx"], c["cy"]]).alias("d"), c["cluster_label"].alias("label")))
+    nearest = F.array_min(distances)["label"].alias("nearest_label")
+    return points.join(centers, "run_id").groupBy("run_id", "cluster_label", nearest).agg(F.count(F.lit(1)).alias("n"))
+
+
+LABELLED_FILE_CONFUSION_SQL = """
+WITH p AS (SELECT row_number() OVER () AS rid, * FROM labelled_points
+           WHERE cluster_label IN ('A', 'B', 'C', 'D', 'E', 'F', 'G', 'H') AND isfinite(x) AND isfinite(y)),
+c AS (SELECT run_id, cluster_label AS letter, avg(x) AS cx, avg(y) AS cy FROM p GROUP BY ALL),
+d AS (SELECT rid, run_id, cluster_label, letter,
+             row_number() OVER (PARTITION BY rid ORDER BY sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy)), letter) AS r
+      FROM p JOIN c USING (run_id))
+SELECT run_id, cluster_label, letter AS nearest_label, count(*) AS n FROM d WHERE r = 1 GROUP BY ALL
+"""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pointcluster.functions.geometry import distance_to
 from pointcluster.operators.report import collapse_adjacent, keep_complete_records, label_by_center
 from pointcluster.plans.common import table
 from pointcluster.session import work_dir
-from pointcluster.sources.csv import CRLF, read_csv, write_csv
+from pointcluster.sources.csv import CRLF, read_csv, read_text_lines, write_csv
 
 # Complete result lines, typed (DuckDB): four numeric fields once trailing empty fields are dropped.
 COMPLETE_LINES = r"""complete AS (
@@ -118,3 +119,50 @@ WITH {COMPLETE_LINES}
 SELECT c.run_id, c.line_no, coalesce(l.cluster_label, 'H') AS cluster_label, c.x, c.y
 FROM complete c LEFT JOIN center_labels l ON l.run_id = c.run_id AND l.cx = c.cx
 """
+
+
+def audit_results(lines: DataFrame) -> DataFrame:
+    """Check result ``lines`` (``run_id, line_no, line``): one row for each run and centre.
+
+    ``n`` counts its complete lines and ``blocks`` the unbroken stretches they form;
+    ``mean_x, mean_y`` is where the centre should be, and ``misplaced`` counts points that
+    are nearer to another centre of the run. Other lines are skipped and break no stretch.
+    """
+    records = keep_complete_records(lines)
+    keys = ["run_id", "cx", "cy"]
+    blocks = collapse_adjacent(records, "line_no", ["run_id"], ["cx", "cy"]).groupBy(*keys).agg(F.count(F.lit(1)).alias("blocks"))
+    centers = blocks.groupBy("run_id").agg(F.collect_list(F.struct("cx", "cy")).alias("centers"))
+    point = [F.col("x"), F.col("y")]
+    own = distance_to(point, [F.col("cx"), F.col("cy")])
+    misplaced = F.exists("centers", lambda c: distance_to(point, [c["cx"], c["cy"]]) < own)
+    checked = records.join(centers, "run_id").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"), F.count_if(misplaced).alias("misplaced")
+    )
+    return checked.join(blocks, keys).select(*keys, "n", "blocks", "mean_x", "mean_y", "misplaced")
+
+
+def audit_result_folder(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
+    """The same check of the files that the clustering job wrote to ``path``, read in the order of their names."""
+    lines = read_text_lines(spark, path)
+    files = lines.groupBy("file_name").agg(F.max("line_no").alias("_lines"))
+    before = Window.orderBy(F.length("file_name"), "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("file_name", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_start"))
+    line_no = (F.col("_start") + F.col("line_no")).alias("line_no")
+    return audit_results(lines.join(starts, "file_name").select(F.lit(run_id).cast("bigint").alias("run_id"), line_no, "line"))
+
+
+def audit_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All earlier result files, checked before anyone reports on them."""
+    return audit_results(table(spark, data_dir, "result_lines"))
+
+
+AUDIT_RESULT_FILES_SQL = f"""
+WITH {COMPLETE_LINES},
+s AS (SELECT *, coalesce(lag(cx) OVER w <> cx OR lag(cy) OVER w <> cy, true) AS starts
+      FROM complete WINDOW w AS (PARTITION BY run_id ORDER BY line_no)),
+centers AS (SELECT DISTINCT run_id, cx AS ox, cy AS oy FROM complete),
+wrong AS (SELECT DISTINCT run_id, line_no FROM complete JOIN centers USING (run_id)
+          WHERE sqrt((x - ox) * (x - ox) + (y - oy) * (y - oy)) < sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy)))
+SELECT run_id, cx, cy, count(*) AS n, count(*) FILTER (starts) AS blocks, avg(x) AS mean_x, avg(y) AS mean_y, count(w.line_no) AS misplaced
+FROM s LEFT JOIN wrong w USING (run_id, line_no) GROUP BY ALL
+"""

@@ -37,6 +37,8 @@ def write_csv(
         .option("encoding", "UTF-8")
         .option("quoteAll", "false")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -62,7 +64,8 @@ def read_points(spark: SparkSession, path: str, dims: int = 2, on_invalid: str =
 
     Extra fields are ignored. A short or non-numeric line raises unless
     ``on_invalid='drop'``, which skips it. Returns ``features ARRAY<DOUBLE>``
-    plus ``x``, ``y`` for the two-dimensional case.
+    plus ``x``, ``y`` for the two-dimensional case, and a column for each
+    ``name=value`` level of the folders.
     """
     from pointcluster.functions.text import parse_decimal, split_fields
     from pointcluster.functions.validity import is_finite
@@ -74,7 +77,8 @@ def read_points(spark: SparkSession, path: str, dims: int = 2, on_invalid: str =
     for v in vals:
         ok = ok & v.isNotNull() & is_finite(v)
     ok = F.coalesce(ok, F.lit(False))
-    typed = lines.select(ok.alias("_ok"), F.array(*vals).alias("features"), *[v.alias(f"_v{i}") for i, v in enumerate(vals)])
+    levels = [name for name in lines.columns if name != "value"]
+    typed = lines.select(*levels, ok.alias("_ok"), F.array(*vals).alias("features"), *[v.alias(f"_v{i}") for i, v in enumerate(vals)])
     if on_invalid == "raise":
         if typed.filter(~F.col("_ok")).limit(1).count():
             raise ValueError(f"{path}: a line is short or not numeric")
@@ -82,8 +86,8 @@ def read_points(spark: SparkSession, path: str, dims: int = 2, on_invalid: str =
         raise ValueError("on_invalid must be 'raise' or 'drop'")
     out = typed.filter(F.col("_ok"))
     if dims == 2:
-        return out.select("features", F.col("_v0").alias("x"), F.col("_v1").alias("y"))
-    return out.select("features")
+        return out.select(*levels, "features", F.col("_v0").alias("x"), F.col("_v1").alias("y"))
+    return out.select(*levels, "features")
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
