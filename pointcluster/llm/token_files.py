@@ -28,6 +28,8 @@ from pointcluster.llm.words import groups, text_bytes
 
 #: A segment ends with the document that brings it to this many tokens.
 SEGMENT_TOKENS = 1_000_000
+#: Texts read at once, in bytes, and new chunks given to the library at once: it holds far more for each token than its id.
+READ_BYTES, ENCODED_CHUNKS = 500_000, 4_000
 _BLOCK = 512
 
 _SEGMENT = (
@@ -118,22 +120,30 @@ class _Library:
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.whole, self.words = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
-        self.words.pre_tokenizer = pre_tokenizers.Sequence(
+        self.library = Tokenizer.from_str(tokenizer)
+        self.any_text = self.library.pre_tokenizer
+        self.only_words = pre_tokenizers.Sequence(
             [pre_tokenizers.Split(" ", "merged_with_next"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
-        self.special = [token.content.encode() for token in self.whole.get_added_tokens_decoder().values()]
+        self.special = [token.content.encode() for token in self.library.get_added_tokens_decoder().values()]
         # Each character of a token's name stands for one byte.
-        self.width = np.zeros(self.whole.get_vocab_size(), dtype=np.int64)
-        for token, i in self.whole.get_vocab().items():
+        self.width = np.zeros(self.library.get_vocab_size(), dtype=np.int64)
+        for token, i in self.library.get_vocab().items():
             self.width[i] = len(token)
 
     def encode(self, chunks: list[str], leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the chunks in a row, and how many each has."""
+        parts = [self._encode_some(chunks[at : at + ENCODED_CHUNKS]) for at in range(0, len(chunks), ENCODED_CHUNKS)]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([sizes for _, sizes in parts])
+
+    def _encode_some(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         plain = np.fromiter((_WORD.fullmatch(chunk) is not None for chunk in chunks), dtype=bool, count=len(chunks))
         words = [chunk for chunk, is_word in zip(chunks, plain.tolist()) if is_word]
         rest = [chunk for chunk, is_word in zip(chunks, plain.tolist()) if not is_word]
-        parts = [found.ids for found in self.whole.encode_batch_fast(rest, add_special_tokens=False)]
-        ids = [np.array(self.words.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype=np.int32)]
+        self.library.pre_tokenizer = self.any_text
+        parts = [found.ids for found in self.library.encode_batch_fast(rest, add_special_tokens=False)]
+        self.library.pre_tokenizer = self.only_words
+        ids = [np.array(self.library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype=np.int32)]
         ends = np.searchsorted(np.cumsum(self.width[ids[0]]), np.cumsum([len(word.encode()) for word in words])) + 1
         sizes = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, parts), np.int64, len(parts))]).astype(np.int64)
         flat = np.concatenate([*ids, np.fromiter(chain.from_iterable(parts), np.int32)])
@@ -172,7 +182,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end: int, path: str)
             held.clear()
             return pa.RecordBatch.from_pylist([row], schema=to_arrow)
 
-        for batch in groups(batches):
+        for batch in groups(batches, size=READ_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             ids, starts = table.join(data, offsets, certain_cuts(data, library.special))
             held.append((batch.column("doc_id").to_pylist(), np.diff(starts) + 1, np.insert(ids, starts[1:], end)))

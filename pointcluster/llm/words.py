@@ -73,7 +73,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, offsets - offsets[0]
 
 
-def groups(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def groups(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches' rows in slices of bounded text size."""
     for batch in batches:
         if not batch.num_rows:
@@ -81,7 +81,7 @@ def groups(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         sizes = text_bytes(batch.column(column))[1]
         at = 0
         while at < batch.num_rows:
-            to = int(np.searchsorted(sizes, sizes[at] + GROUP_BYTES, side="right")) - 1
+            to = int(np.searchsorted(sizes, sizes[at] + size, side="right")) - 1
             to = min(max(to, at + 1), at + GROUP_ROWS, batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
