@@ -34,9 +34,16 @@ FREQUENT, PER_BUCKET = 1_024, 2_000_000
 #: Sweeps before the seatings count, and seatings averaged.
 BURN_IN, SAMPLES = 2, 3
 _STRENGTH = 1.0
+_SEATED = "bucket int, words binary, before binary, counts binary, seats binary, place binary, n binary"
 _END = np.uint64(0x5EED)
 
 
+#: The part of a word's class that its last byte gives, and the part that the byte before gives (0: none).
+_BYTES = np.arange(256, dtype=np.uint64)
+_LAST = (mix(_BYTES + np.uint64(1)) % np.uint64(PARENTS) * np.uint64(CONTEXTS // PARENTS)).astype(np.uint8)
+_SECOND = (mix(_BYTES + np.uint64(999)) % np.uint64(CONTEXTS // PARENTS)).astype(np.uint8)
+
+
 class Totals:
     """What the restaurants above single words share: customers and tables, by level up to the root."""
 
@@ -56,10 +63,8 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and classes of all tokens, each document closed by an end, and each document's first token."""
     data, offsets = text_bytes(batch.column("text"))
     words = split_words(data, offsets)
-    last = data[words.ends - 1].astype(np.uint64)
-    second = np.where(words.ends - words.starts > 1, data[np.maximum(words.ends - 2, 0)], 0).astype(np.uint64)
-    kind = (mix(last + np.uint64(1)) % np.uint64(PARENTS) * np.uint64(CONTEXTS // PARENTS)).astype(np.uint8)
-    kind += (mix(second + np.uint64(999)) % np.uint64(CONTEXTS // PARENTS)).astype(np.uint8)
+    second = np.where(words.ends - words.starts > 1, data[np.maximum(words.ends - 2, 0)], 0)
+    kind = _LAST[data[words.ends - 1]] + _SECOND[second]
     first = words.first + np.arange(len(words.first))
     return np.insert(words.hashes, words.first[1:], _END), np.insert(kind, words.first[1:], 0), first
 
@@ -104,6 +109,13 @@ class Seating:
         self.customers = [self.customers[0], middle, root]
         self.tables = [leaf, held, np.minimum(root, 1) if draw is None else draw(2, root, chance)]
 
+    def restore(self, customers: np.ndarray, tables: np.ndarray) -> None:
+        """Take up the seating that had these ``tables``, all levels in a row."""
+        leaf, held, top = np.split(tables.astype(np.int64), np.cumsum([len(self.up), len(self.top)]))
+        middle = np.bincount(self.up, weights=leaf, minlength=len(self.top)).astype(np.int64)
+        root = np.bincount(self.top, weights=held, minlength=len(self.where[2])).astype(np.int64)
+        self.customers, self.tables = [customers.astype(np.int64), middle, root], [leaf, held, top]
+
     def chances(self, totals: Totals) -> list[np.ndarray]:
         """Predictive probability of each word: in its contexts, in their parents and at the root."""
         below, found = np.full(len(self.where[2]), 1 / (totals.size[1] + 1)), [np.zeros(0)] * 3
@@ -199,6 +211,14 @@ class Leaves:
         """Customers sent to each class of each word: own words first, then the frequent ones."""
         return np.bincount(self.up, weights=tables, minlength=self.own)
 
+    def seats(self) -> np.ndarray:
+        return np.concatenate([self.tables, *self.above.tables]).astype(np.int32)
+
+    def restore(self, seats: np.ndarray) -> None:
+        """Take up an earlier seating of the same pairs, as ``seats`` gave it."""
+        self.tables = seats[: len(self.tables)].astype(np.int64)
+        self.above.restore(self._sent(self.tables)[: self.own], seats[len(self.tables) :])
+
     def sweep(self, state: State, rng: np.random.Generator) -> None:
         totals, at = Totals(state.totals), self.moving
         chances, discount = self.above.chances(totals), totals.discounts()[3]
@@ -238,9 +258,10 @@ class Leaves:
 def _seated(leaves: Leaves, history: list, key: int) -> Iterator[State]:
     """Seat words through all sweeps so far; a sweep's draws depend only on ``key`` and its number."""
     for sweep, shared in enumerate(history):
-        yield shared.value
+        state = State(*shared.value)
+        yield state
         if sweep < len(history) - 1:
-            leaves.sweep(shared.value, np.random.default_rng([key, sweep]))
+            leaves.sweep(state, np.random.default_rng([key, sweep]))
 
 
 def _pair_values(leaves: Leaves, history: list, key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -296,18 +317,20 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     context = documents.sparkSession.sparkContext
     vocabulary, tokens, *size = _vocabulary(scratch, documents)
     buckets, listed, often = max(1, -(-tokens // PER_BUCKET)), len(vocabulary.hashes), len(vocabulary.frequent)
-    known_words = context.broadcast(vocabulary)
+    # Tasks build these classes themselves, so executors can do without the package.
+    known_words = context.broadcast(tuple(vocabulary))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Occurrences of pairs by bucket; counts of pairs of frequent words under negative buckets."""
-        vocabulary, counts = known_words.value, np.zeros(often * often, dtype=np.int64)
+        vocabulary, counts = Vocabulary(*known_words.value), np.zeros(often * often, dtype=np.int64)
         for batch in groups(batches):
             hashes, kinds, first = _tokens(batch)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
             train = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             ids = batch.column("doc_id").to_pylist()
-            word = vocabulary.places(hashes)
-            rank = vocabulary.ranks(word)
+            distinct, back = np.unique(hashes, return_inverse=True)
+            places = vocabulary.places(distinct)
+            word, rank = places[back], vocabulary.ranks(places)[back]
             # The last token is an end, which is also what comes before the first.
             before, rank_before = np.roll(word, 1), np.roll(rank, 1)
             before = np.where(before < 0, listed + np.roll(kinds, 1).astype(np.int64) + CONTEXTS * train[owner], before)
@@ -316,7 +339,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             counts += np.bincount(rank[learnt] * often + rank_before[learnt], minlength=len(counts))
             rest = np.flatnonzero(~both)
             dealt_by = np.where(rank[rest] >= 0, np.roll(hashes, 1)[rest], hashes[rest])
-            bucket = (dealt_by % np.uint64(buckets)).astype(np.int64)
+            bucket = (dealt_by % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
             order = np.argsort(bucket, kind="stable")
             rest, bucket = rest[order], bucket[order]
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
@@ -393,27 +416,40 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def leaves_of(row: dict) -> Leaves:
         words, before, counts = (np.frombuffer(row[name], np.int32) for name in ("words", "before", "counts"))
-        return Leaves(known_words.value, words.astype(np.int64), before.astype(np.int64), counts)
+        return Leaves(Vocabulary(*known_words.value), words.astype(np.int64), before.astype(np.int64), counts)
 
     def own_leaves() -> Leaves:
         return Leaves(vocabulary, np.repeat(vocabulary.frequent, often), np.tile(vocabulary.frequent, often), counts)
 
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_pydict({name: np.frombuffer(row[name], np.int64) for name in ("place", "n")})
+
+    seated = pa.schema([("bucket", pa.int32())] + [(name, raw) for name in ("words", "before", "counts", "seats", "place", "n")])
+    seats = rest.withColumn("seats", F.lit(b""))
     history: list = []
     own, top, chances, first = own_leaves(), None, None, 0
     for sweep in range(BURN_IN + SAMPLES + 1):
 
-        def share(batches: Iterator[pa.RecordBatch], history: list = history) -> Iterator[pa.RecordBatch]:
+        def seat(batches: Iterator[pa.RecordBatch], sweep: int = sweep, history: list = history[-1:]) -> Iterator[pa.RecordBatch]:
+            """Seat each bucket's words once more; ``place`` and ``n`` are what all tasks have to know of it."""
             for batch in batches:
                 for row in batch.to_pylist():
                     leaves = leaves_of(row)
-                    for number, shared in enumerate(history):
-                        leaves.sweep(shared.value, np.random.default_rng([row["bucket"], number]))
-                    place, n = leaves.shares(listed, bool(history))
-                    yield pa.RecordBatch.from_pydict({"place": place, "n": n})
+                    if row["seats"]:
+                        leaves.restore(np.frombuffer(row["seats"], np.int32))
+                    for shared in history:
+                        leaves.sweep(State(*shared.value), np.random.default_rng([row["bucket"], sweep - 1]))
+                    place, n = leaves.shares(listed, sweep > 0)
+                    row |= {"seats": leaves.seats().tobytes(), "place": place.tobytes(), "n": n.tobytes()}
+                    yield pa.RecordBatch.from_pylist([row], schema=seated)
 
         if sweep:
-            own.sweep(history[-1].value, np.random.default_rng([buckets, sweep - 1]))
-        shares = rest.select("bucket", "words", "before", "counts").mapInArrow(share, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+            own.sweep(State(*history[-1].value), np.random.default_rng([buckets, sweep - 1]))
+        last, seats = seats, scratch.keep(seats.select("bucket", "words", "before", "counts", "seats").mapInArrow(seat, _SEATED))
+        scratch.drop(last)
+        shares = seats.select("place", "n").mapInArrow(unfold, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
         added = np.zeros(listed + often * CONTEXTS + len(Totals().values))
         for place, n in (own.shares(listed, sweep > 0), (shares["place"].to_numpy(), shares["n"].to_numpy())):
             added[place] += n
@@ -423,30 +459,57 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         if top is None:
             top = Seating(np.repeat(np.arange(often), CONTEXTS), np.tile(np.arange(CONTEXTS), often), tables[listed:])
         else:
-            top.sweep(tables[listed:], chances, Totals(history[-1].value.totals), np.random.default_rng([buckets + 1, sweep]))
+            top.sweep(tables[listed:], chances, Totals(State(*history[-1].value).totals), np.random.default_rng([buckets + 1, sweep]))
         totals.values += top.totals()
         totals.size[:] = size
         chances = top.chances(totals)
-        history = [*history, context.broadcast(State(totals.values, tables[:listed].astype(np.int32), chances[0]))]
+        history = [*history, context.broadcast((totals.values, tables[:listed].astype(np.int32), chances[0]))]
 
     frequent_values = context.broadcast([values.reshape(often, often) for values in _pair_values(own_leaves(), history, buckets)])
     scored = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
+    sums = ["n_tokens", "n_known", "base", "score"]
 
     def score_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each bucket's sums for its documents, packed by groups of documents."""
         for batch in batches:
             for row in batch.to_pylist():
                 pair, runs = np.frombuffer(row["pair"], np.int32), np.array(row["runs"], np.int64)
                 starts = np.cumsum(runs) - runs
-                known, base, score = (np.add.reduceat(values[pair], starts, dtype=np.float64) for values in _pair_values(leaves_of(row), history, row["bucket"]))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": pa.array(row["docs"], pa.int64()), "held_out": pa.nulls(len(runs), pa.bool_()),
-                        "n_tokens": runs, "n_known": known.astype(np.int64), "base": base, "score": score,
-                    }
-                )
+                values = _pair_values(leaves_of(row), history, row["bucket"])
+                # The last group is for documents without an id.
+                docs = np.array([doc if doc is not None else 0 for doc in row["docs"]], np.int64)
+                missing = np.fromiter((doc is None for doc in row["docs"]), bool, len(docs))
+                found = [docs.view(np.float64), runs, *(np.add.reduceat(own[pair], starts, dtype=np.float64) for own in values)]
+                group = np.where(missing, buckets, (mix(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64))
+                for own in np.unique(group).tolist():
+                    yield pa.RecordBatch.from_pydict(
+                        {"group": pa.array([own], pa.int32()), "sums": pa.array([np.stack(found)[:, group == own].tobytes()], raw)}
+                    )
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each document of a group."""
+        now, held = None, []
+
+        def summed() -> pa.RecordBatch:
+            docs, where = np.unique(np.concatenate([part[0] for part in held]).view(np.int64), return_inverse=True)
+            columns = [np.bincount(where, np.concatenate([part[i] for part in held])) for i in range(1, 5)]
+            columns[:2] = (column.astype(np.int64) for column in columns[:2])
+            ids = pa.array(docs, mask=np.full(len(docs), now == buckets))
+            return pa.RecordBatch.from_pydict({"doc_id": ids, "held_out": pa.nulls(len(docs), pa.bool_())} | dict(zip(sums, columns)))
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if now is not None and row["group"] != now:
+                    yield summed()
+                    held = []
+                now = row["group"]
+                held.append(np.frombuffer(row["sums"], np.float64).reshape(5, -1))
+        if now is not None:
+            yield summed()
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = known_words.value.hashes[known_words.value.frequent]
+        vocabulary = Vocabulary(*known_words.value)
+        frequent = vocabulary.hashes[vocabulary.frequent]
         for batch in groups(batches):
             hashes, _, first = _tokens(batch)
             place = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
@@ -462,7 +525,8 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 }
             )
 
-    both = documents.mapInArrow(score_frequent, scored).union(rest.mapInArrow(score_rest, scored))
+    packed = rest.mapInArrow(score_rest, "group int, sums binary").repartition(buckets + 1, "group").sortWithinPartitions("group")
+    both = documents.mapInArrow(score_frequent, scored).union(packed.mapInArrow(sum_up, scored))
     return both.groupBy("doc_id").agg(
         F.max("held_out").alias("held_out"),
         F.sum("n_tokens").alias("n_tokens"),
