@@ -30,7 +30,7 @@ from pointcluster.llm.words import groups, mix, split_words, text_bytes
 
 CONTEXTS, PARENTS = 256, 16
 #: Words whose pairs are counted where they occur, and the other pairs' occurrences in one task.
-FREQUENT, PER_BUCKET = 1_024, 2_000_000
+FREQUENT, PER_BUCKET = 1_024, 1_000_000
 #: Sweeps before the seatings count, and seatings averaged.
 BURN_IN, SAMPLES = 2, 3
 _STRENGTH = 1.0
@@ -265,11 +265,16 @@ def _seated(leaves: Leaves, history: list, key: int) -> Iterator[State]:
 
 
 def _pair_values(leaves: Leaves, history: list, key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each pair: whether its word is known, its add-one score and its averaged log10 probability."""
+    """What each pair adds to a text, after all sweeps so far."""
     mean = np.zeros(len(leaves.up))
     for sweep, state in enumerate(_seated(leaves, history, key)):
         if sweep > BURN_IN:
             mean += leaves.chances(state) / SAMPLES
+    return _values(leaves, mean, state)
+
+
+def _values(leaves: Leaves, mean: np.ndarray, state: State) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each pair: whether its word is known, its add-one score and its averaged log10 probability."""
     tokens, distinct = Totals(state.totals).size
     return leaves.occurs > 0, np.log10((leaves.occurs + 1) / (tokens + distinct + 1)), np.log10(mean)
 
@@ -418,9 +423,6 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         words, before, counts = (np.frombuffer(row[name], np.int32) for name in ("words", "before", "counts"))
         return Leaves(Vocabulary(*known_words.value), words.astype(np.int64), before.astype(np.int64), counts)
 
-    def own_leaves() -> Leaves:
-        return Leaves(vocabulary, np.repeat(vocabulary.frequent, often), np.tile(vocabulary.frequent, often), counts)
-
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -429,7 +431,8 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     seated = pa.schema([("bucket", pa.int32())] + [(name, raw) for name in ("words", "before", "counts", "seats", "place", "n")])
     seats = rest.withColumn("seats", F.lit(b""))
     history: list = []
-    own, top, chances, first = own_leaves(), None, None, 0
+    own = Leaves(vocabulary, np.repeat(vocabulary.frequent, often), np.tile(vocabulary.frequent, often), counts)
+    own_mean, top, chances, first = np.zeros(len(counts)), None, None, 0
     for sweep in range(BURN_IN + SAMPLES + 1):
 
         def seat(batches: Iterator[pa.RecordBatch], sweep: int = sweep, history: list = history[-1:]) -> Iterator[pa.RecordBatch]:
@@ -465,7 +468,11 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         chances = top.chances(totals)
         history = [*history, context.broadcast((totals.values, tables[:listed].astype(np.int32), chances[0]))]
 
-    frequent_values = context.broadcast([values.reshape(often, often) for values in _pair_values(own_leaves(), history, buckets)])
+        if sweep > BURN_IN:
+            own_mean += own.chances(State(*history[-1].value)) / SAMPLES
+
+    own_values = _values(own, own_mean, State(*history[-1].value))
+    frequent_values = context.broadcast([values.reshape(often, often) for values in own_values])
     scored = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
     sums = ["n_tokens", "n_known", "base", "score"]
 

@@ -163,11 +163,12 @@ def write_token_files(documents: DataFrame, tokenizer: str, end: int, path: str)
     in ascending order of ``doc_id``, one without an id first; a null text is
     empty. Sorting is spread over range partitions.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    # A worker's later tasks find the library that its first one has loaded.
+    shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        library = _Library(shared.value)
+        library = shared.value.get("library") or shared.value.setdefault("library", _Library(shared.value["tokenizer"]))
         table, part, first = ChunkTable(library.encode), TaskContext.get().partitionId(), 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
