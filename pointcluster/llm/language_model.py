@@ -69,6 +69,13 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], _END), np.insert(kind, words.first[1:], 0), first
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one: each is large, so only one is unpacked at a time."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables that words hold after all their ``customers`` sat down one after another.
 
@@ -387,22 +394,21 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             }
             return pa.RecordBatch.from_pylist([packed], schema=gathered)
 
-        for batch in batches:
-            for part in batch.to_pylist():
-                if now is not None and part["bucket"] != now:
-                    yield row()
-                    held = []
-                now = part["bucket"]
-                if now < 0:
-                    counts = np.frombuffer(part["words"], np.int64)
-                    held = [held[0] + counts if held else counts]
-                else:
-                    held.append(
-                        (
-                            np.frombuffer(part["words"], np.int32), np.frombuffer(part["before"], np.int32), part["docs"],
-                            np.array(part["train"], bool), np.array(part["runs"], np.int64),
-                        )
+        for part in _rows(batches):
+            if now is not None and part["bucket"] != now:
+                yield row()
+                held = []
+            now = part["bucket"]
+            if now < 0:
+                counts = np.frombuffer(part["words"], np.int64)
+                held = [held[0] + counts if held else counts]
+            else:
+                held.append(
+                    (
+                        np.frombuffer(part["words"], np.int32), np.frombuffer(part["before"], np.int32), part["docs"],
+                        np.array(part["train"], bool), np.array(part["runs"], np.int64),
                     )
+                )
         if now is not None:
             yield row()
 
@@ -424,9 +430,8 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         return Leaves(Vocabulary(*known_words.value), words.astype(np.int64), before.astype(np.int64), counts)
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pydict({name: np.frombuffer(row[name], np.int64) for name in ("place", "n")})
+        for row in _rows(batches):
+            yield pa.RecordBatch.from_pydict({name: np.frombuffer(row[name], np.int64) for name in ("place", "n")})
 
     seated = pa.schema([("bucket", pa.int32())] + [(name, raw) for name in ("words", "before", "counts", "seats", "place", "n")])
     seats = rest.withColumn("seats", F.lit(b""))
@@ -437,16 +442,15 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
         def seat(batches: Iterator[pa.RecordBatch], sweep: int = sweep, history: list = history[-1:]) -> Iterator[pa.RecordBatch]:
             """Seat each bucket's words once more; ``place`` and ``n`` are what all tasks have to know of it."""
-            for batch in batches:
-                for row in batch.to_pylist():
-                    leaves = leaves_of(row)
-                    if row["seats"]:
-                        leaves.restore(np.frombuffer(row["seats"], np.int32))
-                    for shared in history:
-                        leaves.sweep(State(*shared.value), np.random.default_rng([row["bucket"], sweep - 1]))
-                    place, n = leaves.shares(listed, sweep > 0)
-                    row |= {"seats": leaves.seats().tobytes(), "place": place.tobytes(), "n": n.tobytes()}
-                    yield pa.RecordBatch.from_pylist([row], schema=seated)
+            for row in _rows(batches):
+                leaves = leaves_of(row)
+                if row["seats"]:
+                    leaves.restore(np.frombuffer(row["seats"], np.int32))
+                for shared in history:
+                    leaves.sweep(State(*shared.value), np.random.default_rng([row["bucket"], sweep - 1]))
+                place, n = leaves.shares(listed, sweep > 0)
+                row |= {"seats": leaves.seats().tobytes(), "place": place.tobytes(), "n": n.tobytes()}
+                yield pa.RecordBatch.from_pylist([row], schema=seated)
 
         if sweep:
             own.sweep(State(*history[-1].value), np.random.default_rng([buckets, sweep - 1]))
@@ -478,20 +482,19 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def score_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each bucket's sums for its documents, packed by groups of documents."""
-        for batch in batches:
-            for row in batch.to_pylist():
-                pair, runs = np.frombuffer(row["pair"], np.int32), np.array(row["runs"], np.int64)
-                starts = np.cumsum(runs) - runs
-                values = _pair_values(leaves_of(row), history, row["bucket"])
-                # The last group is for documents without an id.
-                docs = np.array([doc if doc is not None else 0 for doc in row["docs"]], np.int64)
-                missing = np.fromiter((doc is None for doc in row["docs"]), bool, len(docs))
-                found = [docs.view(np.float64), runs, *(np.add.reduceat(own[pair], starts, dtype=np.float64) for own in values)]
-                group = np.where(missing, buckets, (mix(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64))
-                for own in np.unique(group).tolist():
-                    yield pa.RecordBatch.from_pydict(
-                        {"group": pa.array([own], pa.int32()), "sums": pa.array([np.stack(found)[:, group == own].tobytes()], raw)}
-                    )
+        for row in _rows(batches):
+            pair, runs = np.frombuffer(row["pair"], np.int32), np.array(row["runs"], np.int64)
+            starts = np.cumsum(runs) - runs
+            values = _pair_values(leaves_of(row), history, row["bucket"])
+            # The last group is for documents without an id.
+            docs = np.array([doc if doc is not None else 0 for doc in row["docs"]], np.int64)
+            missing = np.fromiter((doc is None for doc in row["docs"]), bool, len(docs))
+            found = [docs.view(np.float64), runs, *(np.add.reduceat(own[pair], starts, dtype=np.float64) for own in values)]
+            group = np.where(missing, buckets, (mix(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64))
+            for own in np.unique(group).tolist():
+                yield pa.RecordBatch.from_pydict(
+                    {"group": pa.array([own], pa.int32()), "sums": pa.array([np.stack(found)[:, group == own].tobytes()], raw)}
+                )
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each document of a group."""
@@ -504,13 +507,12 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             ids = pa.array(docs, mask=np.full(len(docs), now == buckets))
             return pa.RecordBatch.from_pydict({"doc_id": ids, "held_out": pa.nulls(len(docs), pa.bool_())} | dict(zip(sums, columns)))
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                if now is not None and row["group"] != now:
-                    yield summed()
-                    held = []
-                now = row["group"]
-                held.append(np.frombuffer(row["sums"], np.float64).reshape(5, -1))
+        for row in _rows(batches):
+            if now is not None and row["group"] != now:
+                yield summed()
+                held = []
+            now = row["group"]
+            held.append(np.frombuffer(row["sums"], np.float64).reshape(5, -1))
         if now is not None:
             yield summed()
 
