@@ -30,7 +30,7 @@ from pointcluster.llm.words import groups, mix, split_words, text_bytes
 
 CONTEXTS, PARENTS = 256, 16
 #: Words whose pairs are counted where they occur, and the other pairs' occurrences in one task.
-FREQUENT, PER_BUCKET = 1_024, 500_000
+FREQUENT, PER_BUCKET = 512, 500_000
 #: Sweeps before the seatings count, and seatings averaged.
 BURN_IN, SAMPLES = 2, 3
 _STRENGTH = 1.0
