@@ -371,7 +371,6 @@ def _round_pass(points, dims, group_col, jobs, numpy_kernel=False):
     ``jobs`` is a list of ``(fit_idx, group, assign_centers, cost_pair)``.
     Returns ``{fit_idx: {cid: (n, sums, sum_pd, sum_pd2)}}``.
     """
-    coords = _coords(dims)
     total = sum(len(a or []) + (len(cp[0]) if cp else 0) for _, _, a, cp in jobs)
     if total > MAX_PASS_CENTERS and len(jobs) > 1:
         # More fits than one broadcast should carry take further scans.
@@ -381,6 +380,12 @@ def _round_pass(points, dims, group_col, jobs, numpy_kernel=False):
         )
     if numpy_kernel or total * len(dims) > LITERAL_COORDINATES:
         return _numpy_round_pass(points, dims, group_col, jobs)
+    return _collect_stats(_round_sums(points, dims, group_col, jobs), len(dims))
+
+
+def _round_sums(points, dims, group_col, jobs):
+    """Every job's per-cluster sums in generated code, centres as literals."""
+    coords = _coords(dims)
     by_group: dict[Hashable, list] = {}
     for fit_idx, group, assign, cost_pair in jobs:
         by_group.setdefault(group, []).append(_job_struct(coords, fit_idx, assign, cost_pair))
@@ -398,7 +403,7 @@ def _round_pass(points, dims, group_col, jobs, numpy_kernel=False):
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(F.col(d)).alias(f"s{i}") for i, d in enumerate(dims)]
     aggs += [F.sum("pd").alias("spd"), F.sum(F.col("pd") * F.col("pd")).alias("spd2")]
-    return _collect_stats(exploded.groupBy("fit", "cid").agg(*aggs), len(dims))
+    return exploded.groupBy("fit", "cid").agg(*aggs)
 
 
 def _shift(new: Sequence[float], old: Sequence[float]) -> float:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from pointcluster.operators.kmeans import FitState, _round_pass, prepare_points
+from pointcluster.operators.kmeans import _round_sums, prepare_points
 from pointcluster.operators.prepare import pickup_points
 from pointcluster.plans import feed, fits, hotspots, labels, models, results, scoring, trip_quality
 from pointcluster.plans.common import trips
@@ -74,15 +74,8 @@ def test_pickup_filters_reach_the_scan(spark, sf_small, fn):
 
 def test_codegen_round_is_one_scan_without_python(spark, sf_small):
     pts = prepare_points(pickup_points(trips(spark, sf_small)), "trip_id", ["x", "y"])
-    captured = {}
-
-    def keep(df):
-        captured["df"] = df
-        return df
-
-    state = FitState(key=0, centers=[[-73.98, 40.75], [-73.78, 40.64]])
-    _round_pass(pts, ["x", "y"], None, [(0, None, state.centers, None)], history_write=keep)
-    plan = _plan(captured["df"].groupBy("fit", "cid").count())
+    centers = [[-73.98, 40.75], [-73.78, 40.64]]
+    plan = _plan(_round_sums(pts, ["x", "y"], None, [(0, None, centers, None)]))
     # what runs every round sits above the cached points; below is the one-time load
     per_round = plan.split("InMemoryRelation")[0]
     assert "InMemoryTableScan" in per_round
