@@ -22,16 +22,19 @@ def write_csv(
     columns: Sequence[str],
     line_sep: str = CRLF,
     sort_within: Sequence[str] | None = None,
+    folders: Sequence[str] = (),
 ) -> None:
     """Overwrite ``path`` with headerless comma-separated lines of ``columns``.
 
     Doubles are printed by Spark's CSV writer (shortest round-trip text).
+    ``folders`` names columns that become ``name=value`` folders instead of fields.
     """
-    out = df.select(*columns)
+    out = df.select(*folders, *columns)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     (
         out.write.mode("overwrite")
+        .partitionBy(*folders)
         .option("header", "false")
         .option("lineSep", line_sep)
         .option("encoding", "UTF-8")
