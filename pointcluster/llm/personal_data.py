@@ -1,14 +1,16 @@
 """Personal data in whole texts: fixed patterns, and a trained tagger for what they miss.
 
 The patterns find e-mail addresses, IP addresses, card numbers and phone numbers
-in one walk over the text. A character-level tagger, trained on a bounded sample
-of such finds, reads overlapping windows around every digit and ``@``; where
-windows overlap, each character takes its tag from the window in whose middle it
-lies, so a text has one sequence of tags, whatever the windows.
+in one walk over the text. A character-level tagger finds the same data in other
+spellings, such as ``jane (at) mail (dot) org`` or ``(310) 555-0100``. It learns
+from a bounded sample of the patterns' finds, written in such ways. It reads every
+text in overlapping windows; each character takes its tag from the window in whose
+middle it lies, so a text has one sequence of tags, whatever the windows.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -17,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointcluster.llm.tagger import Tagger, decode, train
+from pointcluster.llm.tagger import Tagger, characters, decode, train
 from pointcluster.llm.words import groups
 
 KINDS = ("email", "ip", "card", "phone")
 #: Characters in a window, and between the beginnings of two windows.
-WINDOW, STRIDE = 96, 32
-#: Labelled windows used for training.
-TRAINING_WINDOWS = 600
+WINDOW, STRIDE = 512, 448
+#: Windows read at once.
+TOGETHER = 1024
+#: Labelled windows used for training, their characters, and the spellings in which each is read.
+TRAINING_WINDOWS, TRAINING_LENGTH, SPELLINGS = 1000, 80, 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -32,7 +36,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TELLING = re.compile(r"[0-9@]")
+_AT = r"(?: ?@ ?| ?[(\[{] ?(?:at|@) ?[)\]}] ?)"
+_DOT = r"(?:\.| ?[(\[{] ?(?:dot|\.) ?[)\]}] ?| dot )"
+_WRITTEN_EMAIL = re.compile(
+    rf"[a-z0-9._%+-]+(?:{_AT}[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)+| at [a-z0-9-]+(?: dot [a-z0-9-]+)+)", re.IGNORECASE
+)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -72,21 +80,71 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def _windows(text: str) -> list[int]:
-    """Beginnings of all windows on the grid that hold a digit or an ``@``."""
-    held = {
-        step * STRIDE
-        for match in _TELLING.finditer(text)
-        for step in range(max(0, (match.start() - WINDOW) // STRIDE + 1), match.start() // STRIDE + 1)
-    }
-    return sorted(held)
+def _respelt(kind: str, text: str, rng: random.Random) -> str:
+    """A find of the patterns in a spelling that they miss."""
+    if kind == "email":
+        at, dot = rng.choice([(" at ", " dot "), ("(at)", "."), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", "."), (" @ ", ".")])
+        local, domain = text.split("@")
+        return local + at + domain.replace(".", dot)
+    if kind == "ip":
+        return text.replace(".", rng.choice(["[.]", " . ", "(.)", " dot ", "[dot]"]))
+    digits = _digits(text)
+    if kind == "card":
+        return rng.choice([".", "_", "/", "  ", " - "]).join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    area, middle, last = digits[-10:-7], digits[-7:-4], digits[-4:]
+    return rng.choice(["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{}/{}/{}", "{} {} {}", "00" + digits[:-10] + " {} {} {}"]).format(area, middle, last)
+
+
+def _harmless(rng: random.Random) -> str:
+    """A date, an amount, a code or another run of digits that is no personal data."""
+
+    def some(n: int, signs: str = "0123456789") -> str:
+        return "".join(rng.choices(signs, k=n))
+
+    year, month, day = rng.randrange(1900, 2100), rng.randrange(1, 13), rng.randrange(1, 29)
+    return rng.choice(
+        [
+            f"{year}-{month:02}-{day:02} {some(2)}:{some(2)}:{some(2)}", f"{day:02}.{month:02}.{year} - {day:02}.{month:02}.{year + 1}",
+            f"{year}-{year + 9}", f"{some(3)},{some(3)}.{some(2)}", f"978-{some(1)}-{some(2)}-{some(6)}-{some(1)}", some(rng.randrange(5, 24)),
+            some(rng.randrange(12, 41), "0123456789abcdef"), f"v{some(1)}.{some(2)}.{some(1)}", f"{some(2)}.{some(3)}/{some(4)}-{some(2)}",
+        ]
+    )
+
+
+def training_windows(samples: list[tuple[str, list[tuple[int, int, str]]]], seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs and tags from ``samples``, each a stretch of text and the patterns' finds in it.
+
+    Every find is put in another spelling, left as it is, or replaced by digits that are no personal data.
+    """
+    rng = random.Random(seed)
+    samples = [sample for sample in samples for _ in range(SPELLINGS if sample[1] else 1)]
+    inputs = np.full((len(samples), TRAINING_LENGTH), ord(" "), dtype=np.uint32)
+    tags = np.zeros(inputs.shape, dtype=np.int64)
+    for (text, spans), codes, own in zip(samples, inputs, tags):
+        done, past = "", 0
+        for first, end, kind in spans:
+            if first < past:
+                continue
+            done, found, dice = done + text[past:first], text[first:end], rng.random()
+            if dice < 0.25:
+                done += _harmless(rng)
+            else:
+                found = _respelt(kind, found, rng) if dice < 0.8 else found
+                tag = 1 + 2 * KINDS.index(kind)
+                own[len(done) : len(done) + len(found)] = tag + 1
+                own[len(done) : len(done) + 1] = tag
+                done += found
+            past = end
+        done = (done + text[past:])[:TRAINING_LENGTH]
+        codes[: len(done)] = _codes(done)
+    return characters(inputs), tags
 
 
 def learn_personal_data(documents: DataFrame, windows: int = TRAINING_WINDOWS) -> Tagger:
-    """Train a tagger on at most ``windows`` windows of ``documents``, labelled by the patterns.
+    """Train a tagger on at most ``windows`` stretches of ``documents``, labelled by the patterns.
 
     Only this sample is bounded; it is picked by a hash of the id and holds
-    windows with and without finds.
+    stretches with and without finds.
     """
     telling = documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
     share = min(1.0, 2 * windows / max(1, telling.count()))
@@ -96,76 +154,85 @@ def learn_personal_data(documents: DataFrame, windows: int = TRAINING_WINDOWS) -
             found = []
             for text in batch.column("text").to_pylist():
                 spans = pattern_spans(text)
-                for at in [s + STRIDE - WINDOW // 2 for s, _, _ in spans[:2]] + _windows(text)[:1]:
-                    at = max(0, at)
-                    found.append(
-                        {
-                            "window": text[at : at + WINDOW],
-                            "spans": [{"first": s - at, "past": e - at, "kind": KINDS.index(kind)} for s, e, kind in spans if e > at and s < at + WINDOW],
-                        }
-                    )
+                places = [(start * 7) % (TRAINING_LENGTH // 2) for start, _, _ in spans[:2]]
+                for at in [*(max(0, span[0] - before) for span, before in zip(spans, places)), len(text) // 3]:
+                    past = at + TRAINING_LENGTH
+                    # A stretch ends before a find that it would cut.
+                    past = min([past, *(s for s, e, _ in spans if s < past < e and s > at)])
+                    at = max([at, *(e for s, e, _ in spans if s < at < e)])
+                    own = [{"first": s - at, "past": e - at, "kind": kind} for s, e, kind in spans if at <= s and e <= past]
+                    found.append({"window": text[at:past], "spans": own})
             yield pa.RecordBatch.from_pylist(found, schema=layout)
 
-    span = pa.struct([("first", pa.int32()), ("past", pa.int32()), ("kind", pa.int32())])
+    span = pa.struct([("first", pa.int32()), ("past", pa.int32()), ("kind", pa.string())])
     layout = pa.schema([("window", pa.string()), ("spans", pa.list_(span))])
     dice = F.pmod(F.xxhash64("doc_id", F.lit("tagger sample")), F.lit(1 << 30)) / (1 << 30)
     rows = (
         telling.where(dice < share)
-        .mapInArrow(cut, "window string, spans array<struct<first:int,past:int,kind:int>>")
+        .mapInArrow(cut, "window string, spans array<struct<first:int,past:int,kind:string>>")
         .dropDuplicates(["window"])
         .orderBy(F.xxhash64("window"), "window")
         .limit(windows)
         .collect()
     )
-    tags = np.zeros((len(rows), WINDOW), dtype=np.int64)
-    for row, own in zip(rows, tags):
-        for first, past, kind in row.spans:
-            own[max(0, first) : past] = 2 + 2 * kind
-            if first >= 0:
-                own[first] = 1 + 2 * kind
-    return train([row.window.ljust(WINDOW) for row in rows], tags, 1 + 2 * len(KINDS))
-
-
-def _plausible(text: str, kind: str) -> bool:
-    """Whether a tagged stretch can be what it is tagged as, beyond its mere shape."""
-    n = len(_digits(text))
-    return {
-        "email": "@" in text[1:-1],
-        "ip": text.count(".") == 3 and 4 <= n <= 12 and all(part.isascii() and part.isdigit() and int(part) <= 255 for part in text.split(".") if len(part) < 9),
-        "card": 12 <= n <= 19 and _luhn(_digits(text)),
-        "phone": 9 <= n <= 15 and n >= 0.6 * len(text),
-    }[kind]
+    return train(*training_windows([(row.window, [tuple(span) for span in row.spans]) for row in rows]), 1 + 2 * len(KINDS))
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+
+
+def _plausible(text: str, first: int, past: int, kind: str) -> bool:
+    """Whether a tagged stretch can be what it is tagged as, and is no part of a longer number or code."""
+    found, before, after = text[first:past], text[max(0, first - 2) : first], text[past : past + 2]
+    if before[-1:].isalnum() or after[:1].isalnum() or re.fullmatch(r"\w[-./_:,+]", before) or re.fullmatch(r"[-./_:,@]\w", after):
+        return False
+    if kind == "email":
+        return _WRITTEN_EMAIL.fullmatch(found) is not None
+    digits = _digits(found)
+    if kind == "ip":
+        parts = re.findall("[0-9]+", found)
+        return len(parts) == 4 and all(len(part) <= 3 and int(part) <= 255 for part in parts)
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and _luhn(digits)
+    # Without a plus sign, only its groups tell a phone number from any other.
+    return 9 <= len(digits) <= 15 and re.fullmatch(r"\(?[0-9]+\)?(?:[ ./-]{1,2}\(?[0-9]+\)?){2,}", found) is not None
 
 
 def _tagged_spans(model: Tagger, texts: list[str]) -> list[list[tuple[int, int, str]]]:
     """What the tagger finds in every text."""
-    begins = [_windows(text) for text in texts]
-    places = [(i, at) for i, own in enumerate(begins) for at in own]
-    middle = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1])
-    tags: dict[int, dict[int, tuple[int, int]]] = {}
-    for k in range(0, len(places), 2048):
-        part = places[k : k + 2048]
-        found = decode(model, [texts[i][at : at + WINDOW].ljust(WINDOW) for i, at in part])
+    codes = characters(_codes("".join(texts)))
+    ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
+    starts = ends - [len(text) for text in texts]
+    # Windows lie at equal distances, but the last one ends with its text.
+    counts = np.where(ends > starts, np.maximum(0, -((starts - ends + WINDOW) // STRIDE)) + 1, 0)
+    own = np.repeat(np.arange(len(texts)), counts)
+    number = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begin = np.maximum(starts[own], np.minimum(starts[own] + number * STRIDE, ends[own] - WINDOW))
+    tags = np.zeros(len(codes), dtype=np.int8)
+    # Windows of like length are read together, so short texts need little padding.
+    lengths = np.minimum(ends[own] - begin, WINDOW)
+    order = np.argsort(-lengths, kind="stable")
+    for k in range(0, len(own), TOGETHER):
+        part = order[k : k + TOGETHER]
+        at, past = begin[part, None] + np.arange(lengths[part[0]]), ends[own[part], None]
+        found = decode(model, np.where(at < past, codes[np.minimum(at, past - 1)], np.uint8(ord(" "))))
         for row in np.flatnonzero(found.any(axis=1)).tolist():
-            tags.setdefault(part[row][0], {})
-        for (i, at), own in zip(part, found):
-            if i in tags or own.any():
-                best = tags.setdefault(i, {})
-                for place, tag in enumerate(own.tolist()):
-                    # The first window also speaks for the beginning of the text.
-                    depth = int(middle[place]) if at or place > WINDOW // 2 else WINDOW
-                    if depth > best.get(at + place, (-1, 0))[0]:
-                        best[at + place] = depth, tag
+            i = part[row]
+            # Two windows meet in the middle of what both read.
+            first = begin[i] if number[i] == 0 else (begin[i] + begin[i - 1] + WINDOW) // 2
+            last = ends[own[i]] if number[i] == counts[own[i]] - 1 else (begin[i + 1] + begin[i] + WINDOW) // 2
+            tags[first:last] = found[row, first - begin[i] : last - begin[i]]
     spans: list[list[tuple[int, int, str]]] = [[] for _ in texts]
-    for i, best in tags.items():
-        first, kind, last = -1, -1, -2
-        for place in [*sorted(place for place, (_, tag) in best.items() if tag), len(texts[i]) + 2]:
-            tag = best[place][1] if place in best else 0
-            if place != last + 1 or tag % 2 == 1 or (tag - 1) // 2 != kind:
-                if kind >= 0 and _plausible(texts[i][first : last + 1], KINDS[kind]):
-                    spans[i].append((first, last + 1, KINDS[kind]))
-                first, kind = place, (tag - 1) // 2
-            last = place
+    places = np.flatnonzero(tags)
+    kinds, of = (tags[places] - 1) // 2, np.searchsorted(ends, places, side="right")
+    new = (np.diff(places, prepend=-2) > 1) | (tags[places] % 2 == 1) | (np.diff(kinds, prepend=-1) != 0) | (np.diff(of, prepend=-1) != 0)
+    heads = np.flatnonzero(new)
+    for head, tail in zip(heads.tolist(), [*heads[1:].tolist(), len(places)]):
+        i = int(of[head])
+        first, past, kind = int(places[head] - starts[i]), int(places[tail - 1] - starts[i]) + 1, KINDS[kinds[head]]
+        if _plausible(texts[i], first, past, kind):
+            spans[i].append((first, past, kind))
     return spans
 
 
@@ -182,10 +249,10 @@ def personal_data(documents: DataFrame, model: Tagger) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Tagger(*shared.value)
         for batch in groups(batches):
-            texts = [text if text and _TELLING.search(text) else "" for text in batch.column("text").to_pylist()]
+            texts = [text or "" for text in batch.column("text").to_pylist()]
             found = []
             for text, more in zip(texts, _tagged_spans(model, texts)):
-                base = pattern_spans(text) if text else []
+                base = pattern_spans(text)
                 new = [span for span in more if all(span[1] <= first or past <= span[0] for first, past, _ in base)]
                 both = sorted([(*span, True) for span in base] + [(*span, False) for span in new], key=lambda s: (s[0], KINDS.index(s[2])))
                 found.append([{"kind": kind, "first": first, "past": past, "base": own} for first, past, kind, own in both])

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-#: Every ASCII character is its own input, except letters (two cases); other characters share the last three.
+#: Every ASCII character is its own input, but for digits (all one) and letters (without case); others share the last three.
 _INPUTS = 131
 
 
@@ -24,12 +24,11 @@ class Tagger(NamedTuple):
     step: np.ndarray  # tags x tags
 
 
-def characters(windows: list[str]) -> np.ndarray:
-    """Input numbers of equally long windows."""
-    codes = np.frombuffer("".join(windows).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
-    codes = np.where((codes >= 0x61) & (codes <= 0x7A), 0x61, np.where((codes >= 0x41) & (codes <= 0x5A), 0x41, codes))
+def characters(codes: np.ndarray) -> np.ndarray:
+    """Input numbers of code points."""
+    codes = np.where((codes >= 0x41) & (codes <= 0x5A), codes + 0x20, codes)
     codes = np.where((codes >= 0x30) & (codes <= 0x39), 0x30, codes)
-    return np.where(codes < 128, codes, np.where(codes < 0x250, 128, np.where(codes < 0x2000, 129, 130))).reshape(len(windows), -1)
+    return np.where(codes < 128, codes, np.where(codes < 0x250, 128, np.where(codes < 0x2000, 129, 130))).astype(np.uint8)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -97,8 +96,8 @@ def _marginals(scores: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.exp(ahead + behind - total[:, None]), steps
 
 
-def train(windows: list[str], tags: np.ndarray, n_tags: int, hidden: int = 20, passes: int = 15, seed: int = 3) -> Tagger:
-    """Fit a tagger to ``tags`` (window, character) by Adam on the CRF's likelihood."""
+def train(inputs: np.ndarray, tags: np.ndarray, n_tags: int, hidden: int = 12, passes: int = 12, seed: int = 3) -> Tagger:
+    """Fit a tagger to ``tags`` of ``inputs`` (both window, character) by Adam on the CRF's likelihood."""
     rng = np.random.default_rng(seed)
     model = [
         rng.normal(0, 0.3, (2, _INPUTS, 4 * hidden)), rng.normal(0, 0.15, (2, hidden, 4 * hidden)),
@@ -106,7 +105,7 @@ def train(windows: list[str], tags: np.ndarray, n_tags: int, hidden: int = 20, p
     ]
     model = [weights.astype(np.float32) for weights in model]
     mean, square = [np.zeros_like(w) for w in model], [np.zeros_like(w) for w in model]
-    inputs, done = characters(windows) if windows else np.zeros((0, 1), np.int64), 0
+    done = 0
     for epoch in range(passes):
         order = rng.permutation(len(inputs))
         for at in range(0, len(order), 64):
@@ -128,21 +127,72 @@ def train(windows: list[str], tags: np.ndarray, n_tags: int, hidden: int = 20, p
                 slope = slope * min(1, 5 / (norm + 1e-9))
                 m += 0.1 * (slope - m)
                 s += 0.001 * (slope**2 - s)
-                rate = 0.01 * (1 - epoch / passes)
+                rate = 0.02 * (1 - epoch / passes)
                 weights -= (rate * (m / (1 - 0.9**done)) / (np.sqrt(s / (1 - 0.999**done)) + 1e-8)).astype(np.float32)
     return Tagger(*model)
 
 
-def decode(model: Tagger, windows: list[str]) -> np.ndarray:
-    """The best tag sequence of every window."""
-    scores, _, _ = _scores(model, characters(windows))
+def _states(inputs: np.ndarray, enter: np.ndarray, again: np.ndarray) -> np.ndarray:
+    """Twice the hidden states over time (time, window, unit), keeping nothing for training."""
+    size = again.shape[0]
+    # A sigmoid is (1 + tanh(x / 2)) / 2, so one call serves all gates; the outer halves are taken together.
+    half = np.repeat(np.array([0.5, 1], np.float32), [3 * size, size])
+    enter, again = enter * half, again * half / 2
+    h, c = np.zeros((len(inputs), size), np.float32), np.zeros((len(inputs), size), np.float32)
+    states, z, own = np.empty((inputs.shape[1], *h.shape), np.float32), np.empty((len(inputs), 4 * size), np.float32), np.empty_like(h)
+    seen = np.empty_like(z)
+    for t, now in enumerate(np.ascontiguousarray(inputs.T, dtype=np.int64)):
+        np.matmul(h, again, out=z)
+        z += np.take(enter, now, axis=0, out=seen, mode="clip")
+        np.tanh(z, out=z)
+        z[:, : 3 * size] += 1
+        c *= z[:, size : 2 * size]
+        c += np.multiply(z[:, :size], z[:, 3 * size :], out=own)
+        c *= 0.5
+        h = np.multiply(z[:, 2 * size : 3 * size], np.tanh(c, out=own), out=states[t])
+    return states
+
+
+def _may_hold_tags(scores: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """Which windows' best sequence can have another tag than 0, which scores 0 everywhere.
+
+    The most that any run of other tags can gain is the largest sum over neighbouring
+    characters, with the best steps into, inside and out of the run.
+    """
+    into, inside, out = (float(part.max() - step[0, 0]) for part in (step[0, 1:], step[1:, 1:], step[1:, 0]))
+    best = np.maximum.reduce([scores[:, :, k] for k in range(1, scores.shape[2])]) + inside
+    # A run at the beginning or end of the window needs no step there.
+    best[0] += max(0.0, -into)
+    best[-1] += max(0.0, -out)
+    run = top = best[0]
+    for now in best[1:]:
+        run = now + np.maximum(run, 0)
+        top = np.maximum(top, run)
+    return top > inside - into - out
+
+
+def decode(model: Tagger, inputs: np.ndarray) -> np.ndarray:
+    """The best tag sequence of every window (window, character)."""
+    size = model.again.shape[1]
+    # Only differences between tags count, so tag 0 scores 0 everywhere.
+    out = model.out - model.out[:, :1]
+    shape = (*inputs.shape[::-1], out.shape[1])
+    ahead, behind = _states(inputs, model.enter[0], model.again[0]), _states(inputs[:, ::-1], model.enter[1], model.again[1])
+    scores = (ahead.reshape(-1, size) @ (out[:size] / 2)).reshape(shape)
+    scores += (behind.reshape(-1, size) @ (out[size:-1] / 2)).reshape(shape)[::-1]
+    scores += out[-1]
+    tags = np.zeros(inputs.shape, dtype=np.int8)
+    open_ = np.flatnonzero(_may_hold_tags(scores, model.step))
+    if not len(open_):
+        return tags
+    scores = scores[:, open_]
     best, came = scores[0], np.empty(scores.shape, dtype=np.int8)
     for t in range(1, len(scores)):
         ways = best[:, :, None] + model.step
         came[t] = ways.argmax(axis=1)
         best = ways.max(axis=1) + scores[t]
-    tags = np.empty((len(windows), len(scores)), dtype=np.int8)
-    tags[:, -1] = best.argmax(axis=1)
-    for t in reversed(range(1, len(scores))):
-        tags[:, t - 1] = came[t][np.arange(len(windows)), tags[:, t]]
+    last = best.argmax(axis=1)
+    for t in reversed(range(len(scores))):
+        tags[open_, t] = last
+        last = came[t][np.arange(len(open_)), last]
     return tags
