@@ -97,7 +97,7 @@ def windowed_counts(
     everybody else's rows late. Each batch's changed windows are upserted
     into the counts table, partitioned by day so a batch rewrites only the
     days it touches; the table always holds every window, final ones
-    unchanged from then on.
+    unchanged from then on. :func:`read_windows` tells which those are.
     """
     spark = stream.sparkSession
     hours = int(allowed_delay_hours)
@@ -123,8 +123,8 @@ def windowed_counts(
         timely.unionByName(early)
         .dropDuplicates(["deadline", "window_start", "cluster_id", "trip_id"])
         .groupBy("deadline", "window_start", "cluster_id")
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select("window_start", "cluster_id", "trips")
+        .agg(F.count(F.lit(1)).alias("trips"), F.max("received_at").alias("last_received_at"))
+        .select("window_start", "cluster_id", "trips", F.col("deadline").cast("timestamp_ntz").alias("deadline"), "last_received_at")
     )
     keys = ["window_start", "cluster_id"]
 
@@ -147,6 +147,17 @@ def windowed_counts(
         spark.conf.set(WATERMARK_POLICY, policy)
 
 
+def read_windows(spark: SparkSession, path: str) -> DataFrame:
+    """``window_start, cluster_id, trips, final`` of every window that :func:`windowed_counts` has written.
+
+    A window is final once a row has arrived after its deadline: later rows can't count
+    in it. This is worked out on reading, so no finished day is written again.
+    """
+    windows = spark.read.parquet(path)
+    reached = windows.agg(F.max("last_received_at")).scalar()
+    return windows.select("window_start", "cluster_id", "trips", (F.col("deadline") < reached).alias("final"))
+
+
 def _minutes(window: str) -> int:
     num, unit = window.split()
     return int(num) * (60 if unit.startswith("hour") else 1)

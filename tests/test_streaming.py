@@ -79,18 +79,20 @@ def test_window_counts_respect_the_deadline_across_batches(spark, tmp_out):
 
     _deliver(spark, tmp_out, [batch1, batch2])
     _run(spark, tmp_out, start)
+    # Exactly at the deadline, another row can still count.
+    assert not any(r["final"] for r in jobs.read_windows(spark, f"{tmp_out}/windows").collect())
     _deliver(spark, tmp_out, [batch3], first=2)
     _run(spark, tmp_out, start)
     got = {
-        (r["window_start"], r["cluster_id"]): r["trips"]
-        for r in spark.read.parquet(f"{tmp_out}/windows").collect()
+        (r["window_start"], r["cluster_id"]): (r["trips"], r["final"])
+        for r in jobs.read_windows(spark, f"{tmp_out}/windows").collect()
     }
     assert got == {
-        (ts(0), 0): 2,
-        (ts(0), 1): 1,
-        (ts(30), 0): 1,
-        (ts(195), 0): 1,
-        (ts(390), 1): 1,
+        (ts(0), 0): (2, True),
+        (ts(0), 1): (1, True),
+        (ts(30), 0): (1, True),
+        (ts(195), 0): (1, True),
+        (ts(390), 1): (1, False),
     }
 
 
