@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,9 @@ FREQUENT, PER_BUCKET = 512, 500_000
 #: Sweeps before the seatings count, and seatings averaged.
 BURN_IN, SAMPLES = 2, 3
 _STRENGTH = 1.0
-_SEATED = "bucket int, words binary, before binary, counts binary, seats binary, place binary, n binary"
+#: A bucket's pairs of words, the occurrences they have in documents, and what its seating adds to them.
+_GATHERED = "bucket int, words binary, before binary, counts binary, pair binary, docs binary, missing binary, runs binary"
+_SEATED = f"{_GATHERED}, seats binary, mean binary, place binary, n binary"
 _END = np.uint64(0x5EED)
 
 
@@ -196,13 +199,13 @@ class Leaves:
     """
 
     def __init__(self, vocabulary: Vocabulary, word: np.ndarray, before: np.ndarray, customers: np.ndarray) -> None:
-        n = len(vocabulary.hashes)
+        n = len(vocabulary.kinds)
         self.listed, self.before = before < n, np.minimum(before, n - 1)
         kind = np.where(self.listed, vocabulary.kinds[self.before], (before - n) % CONTEXTS).astype(np.int64)
         once = before >= n + CONTEXTS
         self.customers, self.single = customers.astype(np.int64), once
-        self.visits = np.where(self.listed, vocabulary.learnt[self.before], once)
-        self.occurs = np.where(word < n, vocabulary.learnt[np.minimum(word, n - 1)], customers)
+        self.visits = np.where(self.listed, vocabulary.learnt[self.before], once).astype(np.int64)
+        self.occurs = np.where(word < n, vocabulary.learnt[np.minimum(word, n - 1)], customers).astype(np.int64)
         rank = vocabulary.ranks(word)
         rare = rank < 0
         number = np.unique(word[rare], return_inverse=True)[1]
@@ -262,24 +265,6 @@ class Leaves:
         return np.append(place, np.arange(len(totals.values)) - len(totals.values)), np.append(n, totals.values).astype(np.int64)
 
 
-def _seated(leaves: Leaves, history: list, key: int) -> Iterator[State]:
-    """Seat words through all sweeps so far; a sweep's draws depend only on ``key`` and its number."""
-    for sweep, shared in enumerate(history):
-        state = State(*shared.value)
-        yield state
-        if sweep < len(history) - 1:
-            leaves.sweep(state, np.random.default_rng([key, sweep]))
-
-
-def _pair_values(leaves: Leaves, history: list, key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What each pair adds to a text, after all sweeps so far."""
-    mean = np.zeros(len(leaves.up))
-    for sweep, state in enumerate(_seated(leaves, history, key)):
-        if sweep > BURN_IN:
-            mean += leaves.chances(state) / SAMPLES
-    return _values(leaves, mean, state)
-
-
 def _values(leaves: Leaves, mean: np.ndarray, state: State) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each pair: whether its word is known, its add-one score and its averaged log10 probability."""
     tokens, distinct = Totals(state.totals).size
@@ -329,12 +314,16 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     context = documents.sparkSession.sparkContext
     vocabulary, tokens, *size = _vocabulary(scratch, documents)
     buckets, listed, often = max(1, -(-tokens // PER_BUCKET)), len(vocabulary.hashes), len(vocabulary.frequent)
-    # Tasks build these classes themselves, so executors can do without the package.
-    known_words = context.broadcast(tuple(vocabulary))
+    # Tasks build these classes themselves, so executors can do without the package. Only dealing
+    # looks words up by hash; what stays with every task after that is a few bytes a word.
+    all_words = context.broadcast(tuple(vocabulary))
+    learnt = vocabulary.learnt.astype(np.min_scalar_type(vocabulary.learnt.max()))
+    known_words = context.broadcast((vocabulary.hashes[:0], vocabulary.kinds, learnt, vocabulary.frequent))
+    frequent = vocabulary.hashes[vocabulary.frequent]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Occurrences of pairs by bucket; counts of pairs of frequent words under negative buckets."""
-        vocabulary, counts = Vocabulary(*known_words.value), np.zeros(often * often, dtype=np.int64)
+        vocabulary, counts = Vocabulary(*all_words.value), np.zeros(often * often, dtype=np.int64)
         for batch in groups(batches):
             hashes, kinds, first = _tokens(batch)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
@@ -383,6 +372,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 return pa.RecordBatch.from_pylist([{"bucket": now, "counts": held[0].tobytes()}], schema=gathered)
             words, before, docs, train, runs = (list(parts) for parts in zip(*held))
             runs, docs, words = np.concatenate(runs), [doc for part in docs for doc in part], np.concatenate(words).astype(np.int64)
+            missing = np.fromiter((doc is None for doc in docs), bool, len(docs))
             # Words that aren't listed are all different, or never learnt from.
             words = np.where(words < 0, listed + np.arange(len(words)), words)
             width = listed + 2 * CONTEXTS
@@ -390,7 +380,8 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             counts = np.bincount(pair, weights=np.repeat(np.concatenate(train), runs), minlength=len(pairs))
             packed = {
                 "bucket": now, "words": (pairs // width).astype(np.int32).tobytes(), "before": (pairs % width).astype(np.int32).tobytes(),
-                "counts": counts.astype(np.int32).tobytes(), "pair": pair.astype(np.int32).tobytes(), "docs": docs, "runs": runs.tolist(),
+                "counts": counts.astype(np.int32).tobytes(), "pair": pair.astype(np.int32).tobytes(), "missing": missing.tobytes(),
+                "docs": np.array([doc or 0 for doc in docs], np.int64).tobytes(), "runs": runs.astype(np.int32).tobytes(),
             }
             return pa.RecordBatch.from_pylist([packed], schema=gathered)
 
@@ -414,16 +405,16 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
     numbers, ids, raw = pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()
     dealt = pa.schema([("bucket", pa.int32()), ("words", raw), ("before", raw), ("docs", ids), ("train", pa.list_(pa.bool_())), ("runs", numbers)])
-    gathered = pa.schema([("bucket", pa.int32()), ("words", raw), ("before", raw), ("counts", raw), ("pair", raw), ("docs", ids), ("runs", numbers)])
+    gathered, seated = (pa.schema([(part.split()[0], raw if "binary" in part else pa.int32()) for part in schema.split(", ")]) for schema in (_GATHERED, _SEATED))
     table = scratch.keep(
         documents.mapInArrow(deal, "bucket int, words binary, before binary, docs array<long>, train array<boolean>, runs array<int>")
         .repartition(buckets + 16, "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(gather, "bucket int, words binary, before binary, counts binary, pair binary, docs array<long>, runs array<int>")
+        .mapInArrow(gather, _GATHERED)
     )
+    all_words.unpersist()
     parts = {-1 - row.bucket: np.frombuffer(row.counts, np.int64) for row in table.where("bucket < 0").select("bucket", "counts").collect()}
     counts = np.concatenate([parts[i] for i in sorted(parts)]) if parts else np.zeros(often * often, np.int64)
-    rest = table.where("bucket >= 0")
 
     def leaves_of(row: dict) -> Leaves:
         words, before, counts = (np.frombuffer(row[name], np.int32) for name in ("words", "before", "counts"))
@@ -433,28 +424,38 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         for row in _rows(batches):
             yield pa.RecordBatch.from_pydict({name: np.frombuffer(row[name], np.int64) for name in ("place", "n")})
 
-    seated = pa.schema([("bucket", pa.int32())] + [(name, raw) for name in ("words", "before", "counts", "seats", "place", "n")])
-    seats = rest.withColumn("seats", F.lit(b""))
-    history: list = []
+    seats = table.where("bucket >= 0").withColumns({"seats": F.lit(b""), "mean": F.lit(b"")})
+    state, shared = None, None
     own = Leaves(vocabulary, np.repeat(vocabulary.frequent, often), np.tile(vocabulary.frequent, often), counts)
     own_mean, top, chances, first = np.zeros(len(counts)), None, None, 0
+
+    def seated_before(row: dict, state: State, sweep: int) -> tuple[Leaves, np.ndarray]:
+        """A bucket's words as the last ``sweep`` seated them, and the mean chances of its pairs up to that one."""
+        leaves = leaves_of(row)
+        leaves.restore(np.frombuffer(row["seats"], np.int32))
+        mean = np.frombuffer(row["mean"]) if row["mean"] else np.zeros(len(leaves.up))
+        return leaves, mean + leaves.chances(state) / SAMPLES if sweep > BURN_IN else mean
+
     for sweep in range(BURN_IN + SAMPLES + 1):
 
-        def seat(batches: Iterator[pa.RecordBatch], sweep: int = sweep, history: list = history[-1:]) -> Iterator[pa.RecordBatch]:
+        def seat(batches: Iterator[pa.RecordBatch], sweep: int = sweep, shared: Broadcast | None = shared) -> Iterator[pa.RecordBatch]:
             """Seat each bucket's words once more; ``place`` and ``n`` are what all tasks have to know of it."""
             for row in _rows(batches):
-                leaves = leaves_of(row)
-                if row["seats"]:
-                    leaves.restore(np.frombuffer(row["seats"], np.int32))
-                for shared in history:
-                    leaves.sweep(State(*shared.value), np.random.default_rng([row["bucket"], sweep - 1]))
+                if shared is None:
+                    leaves = leaves_of(row)
+                else:
+                    state = State(*shared.value)
+                    leaves, mean = seated_before(row, state, sweep - 1)
+                    leaves.sweep(state, np.random.default_rng([row["bucket"], sweep - 1]))
+                    # Nothing is averaged yet while the seatings don't count.
+                    row["mean"] = mean.tobytes() if sweep - 1 > BURN_IN else b""
                 place, n = leaves.shares(listed, sweep > 0)
                 row |= {"seats": leaves.seats().tobytes(), "place": place.tobytes(), "n": n.tobytes()}
                 yield pa.RecordBatch.from_pylist([row], schema=seated)
 
         if sweep:
-            own.sweep(State(*history[-1].value), np.random.default_rng([buckets, sweep - 1]))
-        last, seats = seats, scratch.keep(seats.select("bucket", "words", "before", "counts", "seats").mapInArrow(seat, _SEATED))
+            own.sweep(state, np.random.default_rng([buckets, sweep - 1]))
+        last, seats = seats if sweep else table, scratch.keep(seats.drop("place", "n").mapInArrow(seat, _SEATED))
         scratch.drop(last)
         shares = seats.select("place", "n").mapInArrow(unfold, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
         added = np.zeros(listed + often * CONTEXTS + len(Totals().values))
@@ -466,29 +467,32 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         if top is None:
             top = Seating(np.repeat(np.arange(often), CONTEXTS), np.tile(np.arange(CONTEXTS), often), tables[listed:])
         else:
-            top.sweep(tables[listed:], chances, Totals(State(*history[-1].value).totals), np.random.default_rng([buckets + 1, sweep]))
+            top.sweep(tables[listed:], chances, Totals(state.totals), np.random.default_rng([buckets + 1, sweep]))
         totals.values += top.totals()
         totals.size[:] = size
         chances = top.chances(totals)
-        history = [*history, context.broadcast((totals.values, tables[:listed].astype(np.int32), chances[0]))]
+        state = State(totals.values, tables[:listed].astype(np.int32), chances[0])
+        if shared is not None:
+            shared.unpersist()
+        shared = context.broadcast(tuple(state))
 
         if sweep > BURN_IN:
-            own_mean += own.chances(State(*history[-1].value)) / SAMPLES
+            own_mean += own.chances(state) / SAMPLES
 
-    own_values = _values(own, own_mean, State(*history[-1].value))
+    own_values = _values(own, own_mean, state)
     frequent_values = context.broadcast([values.reshape(often, often) for values in own_values])
     scored = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
     sums = ["n_tokens", "n_known", "base", "score"]
 
     def score_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each bucket's sums for its documents, packed by groups of documents."""
+        state = State(*shared.value)
         for row in _rows(batches):
-            pair, runs = np.frombuffer(row["pair"], np.int32), np.array(row["runs"], np.int64)
+            pair, runs = np.frombuffer(row["pair"], np.int32), np.frombuffer(row["runs"], np.int32).astype(np.int64)
             starts = np.cumsum(runs) - runs
-            values = _pair_values(leaves_of(row), history, row["bucket"])
+            values = _values(*seated_before(row, state, BURN_IN + SAMPLES), state)
             # The last group is for documents without an id.
-            docs = np.array([doc if doc is not None else 0 for doc in row["docs"]], np.int64)
-            missing = np.fromiter((doc is None for doc in row["docs"]), bool, len(docs))
+            docs, missing = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["missing"], bool)
             found = [docs.view(np.float64), runs, *(np.add.reduceat(own[pair], starts, dtype=np.float64) for own in values)]
             group = np.where(missing, buckets, (mix(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64))
             for own in np.unique(group).tolist():
@@ -517,8 +521,6 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             yield summed()
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(*known_words.value)
-        frequent = vocabulary.hashes[vocabulary.frequent]
         for batch in groups(batches):
             hashes, _, first = _tokens(batch)
             place = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
@@ -534,7 +536,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                 }
             )
 
-    packed = rest.mapInArrow(score_rest, "group int, sums binary").repartition(buckets + 1, "group").sortWithinPartitions("group")
+    packed = seats.drop("place", "n").mapInArrow(score_rest, "group int, sums binary").repartition(buckets + 1, "group").sortWithinPartitions("group")
     both = documents.mapInArrow(score_frequent, scored).union(packed.mapInArrow(sum_up, scored))
     return both.groupBy("doc_id").agg(
         F.max("held_out").alias("held_out"),

@@ -325,3 +325,21 @@ def test_empty_tables(spark):
     assert personal_data(none, learn_personal_data(none)).count() == 0
     assert contaminated_words(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_language_model_shares_only_its_last_seating(spark, monkeypatch):
+    context, live = type(spark.sparkContext), []
+    share = context.broadcast
+
+    def watched(self, value):
+        shared = share(self, value)
+        live.append(shared)
+        drop = shared.unpersist
+        shared.unpersist = lambda *args: (live.remove(shared), drop(*args))
+        return shared
+
+    monkeypatch.setattr(context, "broadcast", watched)
+    found = score_documents(spark.createDataFrame([(i, f"a b{i % 5} c a b") for i in range(30)], "doc_id long, text string"), F.lit(False))
+    # What is known of the words, how they sit, and the frequent words' values.
+    assert len(live) == 3
+    assert found.count() == 30
