@@ -160,3 +160,14 @@ def test_online_centres_move_toward_each_batch(spark, tmp_out):
     assert rows[0]["n"] == 8
     assert abs(rows[0]["center"][0] - (-74.0 * 4 + sum(xs)) / 8) < 1e-12
     assert list(rows[1]["center"]) == [-73.8, 40.6] and rows[1]["n"] == 10
+
+
+def test_first_arrivals_run_no_python_for_each_trip(spark, tmp_out, capsys):
+    _deliver(spark, tmp_out, [[(i, ts(0), ts(1), -74.0, 40.7, 1.0, 1.0) for i in range(20)]])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    query = jobs.first_arrivals(jobs.trip_stream(spark, f"{tmp_out}/source/*", schema), f"{tmp_out}/first", f"{tmp_out}/ckpt")
+    jobs.run_available(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+    assert spark.read.parquet(f"{tmp_out}/first").count() == 20
