@@ -171,3 +171,17 @@ def test_first_arrivals_run_no_python_for_each_trip(spark, tmp_out, capsys):
     plan = capsys.readouterr().out
     assert "StateStoreSave" in plan and "Pandas" not in plan
     assert spark.read.parquet(f"{tmp_out}/first").count() == 20
+
+
+def test_windows_are_counted_once_for_each_upsert(spark, tmp_out, monkeypatch):
+    kept, upsert = [], jobs.upsert_by_key
+
+    def watched(spark, path, rows, keys, partition_col):
+        kept.append(rows.is_cached)
+        upsert(spark, path, rows, keys, partition_col=partition_col)
+
+    monkeypatch.setattr(jobs, "upsert_by_key", watched)
+    _deliver(spark, tmp_out, [[(1, ts(0), ts(1), -74.0, 40.7, 1.0, 1.0)], [(2, ts(1), ts(2), -74.0, 40.7, 1.0, 1.0)]])
+    _run(spark, tmp_out, lambda stream: jobs.windowed_counts(stream, MODEL, f"{tmp_out}/windows", f"{tmp_out}/ckpt"))
+    assert kept and all(kept)
+    assert [r["trips"] for r in jobs.read_windows(spark, f"{tmp_out}/windows").collect()] == [2]
