@@ -81,3 +81,20 @@ def test_both_round_engines_follow_the_rules(spark, engine, name, pts, init, fin
     fit, got = _fit(spark, pts, init, scale, engine=engine)
     assert fit.centers == [[v / scale for v in c] for c in final]
     assert got == labels and fit.rounds == rounds
+
+
+def test_many_candidates_are_not_written_into_generated_code(spark, monkeypatch):
+    from pointcluster.functions import geometry
+    from pointcluster.operators import assign, init
+
+    inlined = []
+
+    def watched(coords, centers):
+        inlined.append(len(centers) * len(coords))
+        return geometry.nearest_center(coords, centers)
+
+    for module in (assign, init):
+        monkeypatch.setattr(module, "nearest_center", watched, raising=False)
+    points = spark.range(400).selectExpr("id", "cast(id % 20 as double) x", "cast(id div 20 as double) y")
+    assert len(init.kmeans_parallel_init(points, 8, "id", ["x", "y"])) == 8
+    assert inlined and max(inlined) <= assign.INLINE_MODEL_COORDINATES
