@@ -47,25 +47,27 @@ def with_company(rides: DataFrame, seconds: float = 300.0, degrees: float = 0.01
     together = F.sum("trips").over(Window.partitionBy(*small))
     counted = counted.select("cluster_id", "trips", "ride", (together > 1).alias("crowded"))
 
-    large, sides = [f"_large{i}" for i in range(5)], [3 * micros, *[3 * degrees] * 4]
+    reach = {"at": micros, **dict.fromkeys((*PICKUP, *DROPOFF), degrees)}
+
+    def in_large_cells(rows: DataFrame, wide: list[str]) -> DataFrame:
+        """Each row once for every large cell within reach along ``wide``; ``cell`` is a hash, as pairs are compared anyway."""
+        for name, far in reach.items():
+            # A little more than the reach, so that rounding loses nothing.
+            ends = [F.col(name) + way * 1.01 * far for way in (-1, 1)] if name in wide else [F.col(name)]
+            cells = _cells(ends, [4 * far] * len(ends))
+            rows = rows.withColumn(f"_{name}", F.explode(F.array_distinct(F.array(*cells))) if name in wide else cells[0])
+        return rows.withColumn("cell", F.xxhash64(*(f"_{name}" for name in reach))).drop(*(f"_{name}" for name in reach))
+
+    # Each side goes to the neighbouring cells along other axes, which takes far fewer copies than one side along all.
     alone = counted.where(~F.col("crowded")).select("cluster_id", "ride.*")
-    for name, value, side, reach in zip(large, [F.col("at"), *places], sides, [micros, *[degrees] * 4]):
-        # A little more than the reach, so that rounding loses nothing.
-        ends = [F.rint((value + way * 1.01 * reach) / side) for way in (-1, 1)]
-        alone = alone.withColumn(name, F.explode(F.array_distinct(F.array(*ends))))
-    others = rides.select(
-        F.struct("trip_id", "at", *PICKUP, *DROPOFF).alias("other"), *[c.alias(n) for c, n in zip(_cells([F.col("at"), *places], sides), large)]
-    )
-    a, b = alone.alias("a"), others.alias("b")
+    a = in_large_cells(alone, ["at", *PICKUP]).alias("a")
+    b = in_large_cells(rides.drop("cluster_id"), DROPOFF).alias("b")
 
     def near(names: list[str]) -> Column:
-        return distance_to([F.col(f"a.{n}") for n in names], [F.col(f"b.other.{n}") for n in names]) <= degrees
+        return distance_to([F.col(f"a.{n}") for n in names], [F.col(f"b.{n}") for n in names]) <= degrees
 
-    fits = (F.abs(F.col("a.at") - F.col("b.other.at")) <= micros) & near(PICKUP) & near(DROPOFF)
-    same_cell = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in large]
-    condition = (F.col("a.trip_id") != F.col("b.other.trip_id")) & fits
-    for equal in same_cell:
-        condition = equal & condition
+    fits = (F.abs(F.col("a.at") - F.col("b.at")) <= micros) & near(PICKUP) & near(DROPOFF)
+    condition = (F.col("a.cell") == F.col("b.cell")) & (F.col("a.trip_id") != F.col("b.trip_id")) & fits
     found = a.join(b, condition, "left_semi").select("cluster_id", "trip_id").distinct()
 
     sums = counted.groupBy("cluster_id").agg(F.sum("trips").alias("trips"), F.sum(F.when(F.col("crowded"), F.col("trips")).otherwise(0)).alias("crowd"))

@@ -50,6 +50,37 @@ def test_company_equals_all_pairs(spark):
     assert {r.cluster_id: [r.trips, r.shareable] for r in sharing.with_company(rides).collect()} == expected
 
 
+def _shuffled_rows(plan) -> int:
+    """Rows that the exchanges of a finished plan have written."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return _shuffled_rows(plan.plan())
+    if name == "ReusedExchange":
+        return 0
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_lonely_trips_are_sent_to_few_cells(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2026, 3, 1)
+    rows = [(i, i % 3, start + dt.timedelta(seconds=rng.random() * 1e6), *(rng.uniform(10, 80) for _ in range(4))) for i in range(2000)]
+    rows += [(2000, 0, start, 5.0, 5.0, 5.0, 5.0), (2001, 0, start, 5.0069, 5.0, 5.0, 5.0)]
+    columns = ", ".join(f"{name} double" for name in (*sharing.PICKUP, *sharing.DROPOFF))
+    rides = spark.createDataFrame(rows, f"trip_id long, cluster_id int, pickup_ts timestamp_ntz, {columns}")
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        company = sharing.with_company(rides)
+        assert sum(r.shareable for r in company.collect()) == 2
+        assert 3 * len(rows) < _shuffled_rows(company._jdf.queryExecution().executedPlan()) < 12 * len(rows)
+    finally:
+        spark.conf.set(broadcast, before)
+
+
 def test_equal_or_no_cells_have_no_hot_spot(spark):
     day = dt.date(2026, 3, 1)
     rows = [(i * 50 + j, -74.095 + i / 100, 40.505 + j / 100, day) for i in range(30) for j in range(50)]
