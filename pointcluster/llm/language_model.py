@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +35,13 @@ FREQUENT, PER_BUCKET = 512, 500_000
 #: Sweeps before the seatings count, and seatings averaged.
 BURN_IN, SAMPLES = 2, 3
 _STRENGTH = 1.0
-#: A bucket's pairs of words, the occurrences they have in documents, and what its seating adds to them.
-_GATHERED = "bucket int, words binary, before binary, counts binary, pair binary, docs binary, missing binary, runs binary"
-_SEATED = f"{_GATHERED}, seats binary, mean binary, place binary, n binary"
+#: Scores travel as whole multiples of this.
+_UNIT = 2.0**-28
+#: Groups of texts whose words are dealt together; a document's number among them fits into 15 bits.
+BUNDLE = 8
+#: A bucket's pairs of words and their occurrences in documents, and what its seating adds to them.
+_GATHERED = "bucket int, part long, pairs binary, tokens binary"
+_SEATED = "bucket int, pairs binary, tokens binary, seats binary, mean binary, shares binary"
 _END = np.uint64(0x5EED)
 
 
@@ -72,6 +76,25 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], _END), np.insert(kind, words.first[1:], 0), first
 
 
+def _pack(*arrays: np.ndarray) -> bytes:
+    """Arrays in few bytes: the first bytes of all values, then the second ones, and so on, compressed."""
+    planes = b"".join(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes() for values in arrays)
+    return np.array([len(values) for values in arrays], np.uint32).tobytes() + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kinds: str) -> list[np.ndarray]:
+    """The arrays that ``_pack`` was given, with their types."""
+    types = [np.dtype(kind) for kind in kinds.split()]
+    sizes = np.frombuffer(packed, np.uint32, len(types)).tolist()
+    total = sum(size * kind.itemsize for size, kind in zip(sizes, types))
+    planes, at, found = np.frombuffer(pa.decompress(memoryview(packed)[4 * len(types) :], total, "zstd"), np.uint8), 0, []
+    for size, kind in zip(sizes, types):
+        own = planes[at : at + size * kind.itemsize].reshape(kind.itemsize, size)
+        found.append(np.ascontiguousarray(own.T).view(kind).reshape(size))
+        at += own.size
+    return found
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Rows one by one: each is large, so only one is unpacked at a time."""
     for batch in batches:
@@ -193,9 +216,9 @@ class State(NamedTuple):
 class Leaves:
     """Seats of pairs of a ``word`` and the word ``before`` it, and above them those of all but frequent words.
 
-    ``before`` is a place in the vocabulary. Beyond it are, by class, the words that
-    aren't listed: first those never learnt from, then those learnt from once, each
-    of which has a restaurant with one customer.
+    Pairs come in the order of their words. ``before`` is a place in the vocabulary.
+    Beyond it are, by class, the words that aren't listed: first those never learnt
+    from, then those learnt from once, each of which has a restaurant with one customer.
     """
 
     def __init__(self, vocabulary: Vocabulary, word: np.ndarray, before: np.ndarray, customers: np.ndarray) -> None:
@@ -205,10 +228,9 @@ class Leaves:
         once = before >= n + CONTEXTS
         self.customers, self.single = customers.astype(np.int64), once
         self.visits = np.where(self.listed, vocabulary.learnt[self.before], once).astype(np.int64)
-        self.occurs = np.where(word < n, vocabulary.learnt[np.minimum(word, n - 1)], customers).astype(np.int64)
         rank = vocabulary.ranks(word)
         rare = rank < 0
-        number = np.unique(word[rare], return_inverse=True)[1]
+        number = np.cumsum(np.diff(word[rare], prepend=word[rare][:1]) != 0)
         cells, up = np.unique(number * CONTEXTS + kind[rare], return_inverse=True)
         self.own = len(cells)
         self.up = self.own + rank * CONTEXTS + kind
@@ -265,12 +287,6 @@ class Leaves:
         return np.append(place, np.arange(len(totals.values)) - len(totals.values)), np.append(n, totals.values).astype(np.int64)
 
 
-def _values(leaves: Leaves, mean: np.ndarray, state: State) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each pair: whether its word is known, its add-one score and its averaged log10 probability."""
-    tokens, distinct = Totals(state.totals).size
-    return leaves.occurs > 0, np.log10((leaves.occurs + 1) / (tokens + distinct + 1)), np.log10(mean)
-
-
 def _vocabulary(scratch: Scratch, documents: DataFrame) -> tuple[Vocabulary, int, int, int]:
     """The vocabulary, the number of all tokens, and those of tokens and distinct words learnt from."""
 
@@ -319,49 +335,68 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     all_words = context.broadcast(tuple(vocabulary))
     learnt = vocabulary.learnt.astype(np.min_scalar_type(vocabulary.learnt.max()))
     known_words = context.broadcast((vocabulary.hashes[:0], vocabulary.kinds, learnt, vocabulary.frequent))
-    frequent = vocabulary.hashes[vocabulary.frequent]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Occurrences of pairs by bucket; counts of pairs of frequent words under negative buckets."""
+        """Occurrences of pairs by bucket; counts of pairs of frequent words and all that is known of the documents under negative buckets."""
         vocabulary, counts = Vocabulary(*all_words.value), np.zeros(often * often, dtype=np.int64)
+        part, held, waiting = TaskContext.get().partitionId() << 32, [], 0
+
+        def bundle() -> pa.RecordBatch:
+            owners = np.cumsum([0] + [len(own[4]) for own in held])
+            # A mark is a document's number and, as its last bit, whether it is learnt from.
+            mark = np.concatenate([own[3] + np.uint16(2 * first) for own, first in zip(held, owners)])
+            bucket, word, before = (np.concatenate([own[i] for own in held]) for i in range(3))
+            order = np.argsort(bucket, kind="stable")
+            bucket, word, before, mark = bucket[order], word[order], before[order], mark[order]
+            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+            new = np.append(True, (mark[1:] != mark[:-1]) | (bucket[1:] != bucket[:-1]))[: len(mark)]
+            at = np.flatnonzero(new)
+            runs, run_cuts = np.diff(np.append(at, len(mark))).astype(np.int32), np.searchsorted(at, cuts)
+            steps = np.diff(mark[at], prepend=np.uint16(0))
+            used = np.flatnonzero(np.diff(cuts))
+            steps[run_cuts[used]] = mark[cuts[used]]
+            rows = [(-17 - (part + (part >> 32)) % buckets, part, _pack(*(np.concatenate([own[i] for own in held]) for i in range(4, 11))))]
+            for b in used.tolist():
+                own, run = slice(cuts[b], cuts[b + 1]), slice(run_cuts[b], run_cuts[b + 1])
+                rows.append((b, part, _pack(word[own], before[own], steps[run], runs[run])))
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), dealt.types)], schema=dealt)
+
         for batch in groups(batches):
             hashes, kinds, first = _tokens(batch)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
             train = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            ids = batch.column("doc_id").to_pylist()
             distinct, back = np.unique(hashes, return_inverse=True)
             places = vocabulary.places(distinct)
             word, rank = places[back], vocabulary.ranks(places)[back]
+            # A word that isn't listed was learnt from once if its text is one to learn from, else never.
+            occurs = np.where(word < 0, train[owner], vocabulary.learnt[places][back])
+            known = np.add.reduceat(occurs > 0, first[:-1], dtype=np.int64)
+            base = np.add.reduceat(np.log10((occurs + 1) / (size[0] + size[1] + 1)), first[:-1])
             # The last token is an end, which is also what comes before the first.
             before, rank_before = np.roll(word, 1), np.roll(rank, 1)
             before = np.where(before < 0, listed + np.roll(kinds, 1).astype(np.int64) + CONTEXTS * train[owner], before)
             both = (rank >= 0) & (rank_before >= 0)
-            learnt = both & train[owner]
-            counts += np.bincount(rank[learnt] * often + rank_before[learnt], minlength=len(counts))
+            pair = (rank * often + rank_before)[both].astype(np.int32)
+            counts += np.bincount(pair[train[owner[both]]], minlength=len(counts))
             rest = np.flatnonzero(~both)
             dealt_by = np.where(rank[rest] >= 0, np.roll(hashes, 1)[rest], hashes[rest])
-            bucket = (dealt_by % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            rest, bucket = rest[order], bucket[order]
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            rows = []
-            for b in np.unique(bucket).tolist():
-                own = rest[cuts[b] : cuts[b + 1]]
-                whose, runs = np.unique(owner[own], return_counts=True)
-                rows.append(
-                    {
-                        "bucket": b, "words": word[own].astype(np.int32).tobytes(), "before": before[own].astype(np.int32).tobytes(),
-                        "docs": [ids[i] for i in whose], "train": train[whose].tolist(), "runs": runs.tolist(),
-                    }
+            ids = batch.column("doc_id")
+            held.append(
+                (
+                    (dealt_by % np.uint64(buckets)).astype(np.min_scalar_type(buckets)), word[rest].astype(np.int32), before[rest].astype(np.int32),
+                    (2 * owner + train[owner])[rest].astype(np.uint16), np.diff(first), known, base,
+                    ids.fill_null(0).to_numpy(), (ids.is_null().to_numpy(zero_copy_only=False) + 2 * ~train).astype(np.uint8),
+                    np.bincount(owner[both], minlength=batch.num_rows), pair,
                 )
-            yield pa.RecordBatch.from_pylist(rows, schema=dealt)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"bucket": -1 - i, "words": part.tobytes(), "before": b"", "docs": [], "train": [], "runs": []}
-                for i, part in enumerate(np.array_split(counts, 16))
-            ],
-            schema=dealt,
-        )
+            )
+            waiting += len(hashes)
+            if len(held) == BUNDLE or waiting > BUNDLE * PER_BUCKET:
+                yield bundle()
+                part, held, waiting = part + 1, [], 0
+        if held:
+            yield bundle()
+        rows = [{"bucket": -1 - i, "part": 0, "tokens": _pack(own)} for i, own in enumerate(np.array_split(counts, 16))]
+        yield pa.RecordBatch.from_pylist(rows, schema=dealt)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each bucket: its pairs of words with their counts, and each occurrence's pair."""
@@ -369,62 +404,64 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
         def row() -> pa.RecordBatch:
             if now < 0:
-                return pa.RecordBatch.from_pylist([{"bucket": now, "counts": held[0].tobytes()}], schema=gathered)
-            words, before, docs, train, runs = (list(parts) for parts in zip(*held))
-            runs, docs, words = np.concatenate(runs), [doc for part in docs for doc in part], np.concatenate(words).astype(np.int64)
-            missing = np.fromiter((doc is None for doc in docs), bool, len(docs))
+                return pa.RecordBatch.from_pylist([{"bucket": now, "tokens": _pack(held[0])}], schema=gathered)
+            parts, words, before, steps, runs = (list(column) for column in zip(*held))
+            train = np.concatenate([np.cumsum(own, dtype=np.uint16) & 1 for own in steps])
+            sizes, runs, words = np.array([len(own) for own in runs]), np.concatenate(runs), np.concatenate(words).astype(np.int64)
             # Words that aren't listed are all different, or never learnt from.
             words = np.where(words < 0, listed + np.arange(len(words)), words)
             width = listed + 2 * CONTEXTS
             pairs, pair = np.unique(words * width + np.concatenate(before), return_inverse=True)
-            counts = np.bincount(pair, weights=np.repeat(np.concatenate(train), runs), minlength=len(pairs))
+            counts = np.bincount(pair, weights=np.repeat(train, runs), minlength=len(pairs))
             packed = {
-                "bucket": now, "words": (pairs // width).astype(np.int32).tobytes(), "before": (pairs % width).astype(np.int32).tobytes(),
-                "counts": counts.astype(np.int32).tobytes(), "pair": pair.astype(np.int32).tobytes(), "missing": missing.tobytes(),
-                "docs": np.array([doc or 0 for doc in docs], np.int64).tobytes(), "runs": runs.astype(np.int32).tobytes(),
+                "bucket": now,
+                "pairs": _pack(*(column.astype(np.int32) for column in (pairs // width, pairs % width, counts))),
+                "tokens": _pack(pair.astype(np.int32), np.concatenate(steps), runs, np.array(parts, np.int64), sizes),
             }
             return pa.RecordBatch.from_pylist([packed], schema=gathered)
 
         for part in _rows(batches):
+            if part["bucket"] < -16:
+                yield pa.RecordBatch.from_pylist([part], schema=gathered)
+                continue
             if now is not None and part["bucket"] != now:
                 yield row()
                 held = []
             now = part["bucket"]
             if now < 0:
-                counts = np.frombuffer(part["words"], np.int64)
+                counts = _unpack(part["tokens"], "i8")[0]
                 held = [held[0] + counts if held else counts]
             else:
-                held.append(
-                    (
-                        np.frombuffer(part["words"], np.int32), np.frombuffer(part["before"], np.int32), part["docs"],
-                        np.array(part["train"], bool), np.array(part["runs"], np.int64),
-                    )
-                )
+                held.append((part["part"], *_unpack(part["tokens"], "i4 i4 u2 i4")))
         if now is not None:
             yield row()
 
-    numbers, ids, raw = pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()
-    dealt = pa.schema([("bucket", pa.int32()), ("words", raw), ("before", raw), ("docs", ids), ("train", pa.list_(pa.bool_())), ("runs", numbers)])
-    gathered, seated = (pa.schema([(part.split()[0], raw if "binary" in part else pa.int32()) for part in schema.split(", ")]) for schema in (_GATHERED, _SEATED))
+    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    dealt, gathered, seated = (
+        pa.schema([(name, types[kind]) for name, kind in map(str.split, columns.split(", "))])
+        for columns in ("bucket int, part long, tokens binary", _GATHERED, _SEATED)
+    )
     table = scratch.keep(
-        documents.mapInArrow(deal, "bucket int, words binary, before binary, docs array<long>, train array<boolean>, runs array<int>")
+        documents.mapInArrow(deal, "bucket int, part long, tokens binary")
         .repartition(buckets + 16, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(gather, _GATHERED)
     )
     all_words.unpersist()
-    parts = {-1 - row.bucket: np.frombuffer(row.counts, np.int64) for row in table.where("bucket < 0").select("bucket", "counts").collect()}
+    parts = {-1 - row.bucket: _unpack(row.tokens, "i8")[0] for row in table.where("bucket between -16 and -1").select("bucket", "tokens").collect()}
     counts = np.concatenate([parts[i] for i in sorted(parts)]) if parts else np.zeros(often * often, np.int64)
 
     def leaves_of(row: dict) -> Leaves:
-        words, before, counts = (np.frombuffer(row[name], np.int32) for name in ("words", "before", "counts"))
+        words, before, counts = _unpack(row["pairs"], "i4 i4 i4")
         return Leaves(Vocabulary(*known_words.value), words.astype(np.int64), before.astype(np.int64), counts)
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            yield pa.RecordBatch.from_pydict({name: np.frombuffer(row[name], np.int64) for name in ("place", "n")})
+            yield pa.RecordBatch.from_pydict(dict(zip(("place", "n"), _unpack(row["shares"], "i8 i8"))))
 
-    seats = table.where("bucket >= 0").withColumns({"seats": F.lit(b""), "mean": F.lit(b"")})
+    # The documents stay to the end, the rest of the table is read once.
+    known = scratch.keep(table.where("bucket < -16").select("part", F.col("tokens").alias("docs"), F.lit(None).cast("binary").alias("scores")))
+    seats = table.where("bucket >= 0").drop("part").withColumns({"seats": F.lit(b""), "mean": F.lit(b"")})
     state, shared = None, None
     own = Leaves(vocabulary, np.repeat(vocabulary.frequent, often), np.tile(vocabulary.frequent, often), counts)
     own_mean, top, chances, first = np.zeros(len(counts)), None, None, 0
@@ -432,14 +469,14 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     def seated_before(row: dict, state: State, sweep: int) -> tuple[Leaves, np.ndarray]:
         """A bucket's words as the last ``sweep`` seated them, and the mean chances of its pairs up to that one."""
         leaves = leaves_of(row)
-        leaves.restore(np.frombuffer(row["seats"], np.int32))
+        leaves.restore(_unpack(row["seats"], "i4")[0])
         mean = np.frombuffer(row["mean"]) if row["mean"] else np.zeros(len(leaves.up))
         return leaves, mean + leaves.chances(state) / SAMPLES if sweep > BURN_IN else mean
 
     for sweep in range(BURN_IN + SAMPLES + 1):
 
         def seat(batches: Iterator[pa.RecordBatch], sweep: int = sweep, shared: Broadcast | None = shared) -> Iterator[pa.RecordBatch]:
-            """Seat each bucket's words once more; ``place`` and ``n`` are what all tasks have to know of it."""
+            """Seat each bucket's words once more; ``shares`` are what all tasks have to know of it."""
             for row in _rows(batches):
                 if shared is None:
                     leaves = leaves_of(row)
@@ -449,15 +486,14 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                     leaves.sweep(state, np.random.default_rng([row["bucket"], sweep - 1]))
                     # Nothing is averaged yet while the seatings don't count.
                     row["mean"] = mean.tobytes() if sweep - 1 > BURN_IN else b""
-                place, n = leaves.shares(listed, sweep > 0)
-                row |= {"seats": leaves.seats().tobytes(), "place": place.tobytes(), "n": n.tobytes()}
+                row |= {"seats": _pack(leaves.seats()), "shares": _pack(*leaves.shares(listed, sweep > 0))}
                 yield pa.RecordBatch.from_pylist([row], schema=seated)
 
         if sweep:
             own.sweep(state, np.random.default_rng([buckets, sweep - 1]))
-        last, seats = seats if sweep else table, scratch.keep(seats.drop("place", "n").mapInArrow(seat, _SEATED))
+        last, seats = seats if sweep else table, scratch.keep(seats.drop("shares").mapInArrow(seat, _SEATED))
         scratch.drop(last)
-        shares = seats.select("place", "n").mapInArrow(unfold, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        shares = seats.select("shares").mapInArrow(unfold, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
         added = np.zeros(listed + often * CONTEXTS + len(Totals().values))
         for place, n in (own.shares(listed, sweep > 0), (shares["place"].to_numpy(), shares["n"].to_numpy())):
             added[place] += n
@@ -479,70 +515,60 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         if sweep > BURN_IN:
             own_mean += own.chances(state) / SAMPLES
 
-    own_values = _values(own, own_mean, state)
-    frequent_values = context.broadcast([values.reshape(often, often) for values in own_values])
-    scored = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
-    sums = ["n_tokens", "n_known", "base", "score"]
+    frequent_scores = context.broadcast(np.log10(own_mean))
 
     def score_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each bucket's sums for its documents, packed by groups of documents."""
+        """What each bucket adds to the scores of its documents, by the part that they were dealt in."""
         state = State(*shared.value)
         for row in _rows(batches):
-            pair, runs = np.frombuffer(row["pair"], np.int32), np.frombuffer(row["runs"], np.int32).astype(np.int64)
-            starts = np.cumsum(runs) - runs
-            values = _values(*seated_before(row, state, BURN_IN + SAMPLES), state)
-            # The last group is for documents without an id.
-            docs, missing = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["missing"], bool)
-            found = [docs.view(np.float64), runs, *(np.add.reduceat(own[pair], starts, dtype=np.float64) for own in values)]
-            group = np.where(missing, buckets, (mix(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64))
-            for own in np.unique(group).tolist():
-                yield pa.RecordBatch.from_pydict(
-                    {"group": pa.array([own], pa.int32()), "sums": pa.array([np.stack(found)[:, group == own].tobytes()], raw)}
-                )
+            pair, steps, runs, parts, sizes = _unpack(row["tokens"], "i4 u2 i4 i8 i8")
+            mean = seated_before(row, state, BURN_IN + SAMPLES)[1]
+            scores = np.rint(np.add.reduceat(np.log10(mean)[pair], np.cumsum(runs, dtype=np.int64) - runs) / _UNIT).astype(np.int64)
+            cuts = np.cumsum(sizes)[:-1]
+            packed = [_pack(*own) for own in zip(np.split(steps, cuts), np.split(scores, cuts))]
+            yield pa.RecordBatch.from_pydict({"part": parts, "docs": pa.nulls(len(parts), pa.binary()), "scores": pa.array(packed, pa.binary())})
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each document of a group."""
-        now, held = None, []
+        """One row for each document of a part."""
+        now, docs, held = None, b"", []
 
         def summed() -> pa.RecordBatch:
-            docs, where = np.unique(np.concatenate([part[0] for part in held]).view(np.int64), return_inverse=True)
-            columns = [np.bincount(where, np.concatenate([part[i] for part in held])) for i in range(1, 5)]
-            columns[:2] = (column.astype(np.int64) for column in columns[:2])
-            ids = pa.array(docs, mask=np.full(len(docs), now == buckets))
-            return pa.RecordBatch.from_pydict({"doc_id": ids, "held_out": pa.nulls(len(docs), pa.bool_())} | dict(zip(sums, columns)))
+            n_tokens, n_known, base, ids, flags, often, pair = _unpack(docs, "i8 i8 f8 i8 u1 i8 i4")
+            whose = np.concatenate([np.repeat(np.arange(len(ids)), often), *(np.cumsum(steps, dtype=np.uint16) >> 1 for steps, _ in held)])
+            scores = np.concatenate([frequent_scores.value[pair], *(own * _UNIT for _, own in held)])
+            return pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": pa.array(ids, mask=flags % 2 > 0), "held_out": flags > 1, "n_tokens": n_tokens, "n_known": n_known,
+                    "base": base, "score": np.bincount(whose, scores, len(ids)),
+                }
+            )
 
         for row in _rows(batches):
-            if now is not None and row["group"] != now:
+            if now is not None and row["part"] != now:
                 yield summed()
                 held = []
-            now = row["group"]
-            held.append(np.frombuffer(row["sums"], np.float64).reshape(5, -1))
+            now = row["part"]
+            if row["docs"] is None:
+                held.append(_unpack(row["scores"], "u2 i8"))
+            else:
+                docs = row["docs"]
         if now is not None:
             yield summed()
 
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in groups(batches):
-            hashes, _, first = _tokens(batch)
-            place = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-            known = frequent[place] == hashes
-            both, before = known & np.roll(known, 1), np.roll(place, 1)
-            sums = [np.add.reduceat(both, first[:-1], dtype=np.int64)]
-            for values in frequent_values.value:
-                sums.append(np.add.reduceat(np.where(both, values[place, before], 0), first[:-1], dtype=np.float64))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
-                    "n_tokens": sums[0], "n_known": sums[1].astype(np.int64), "base": sums[2], "score": sums[3],
-                }
-            )
-
-    packed = seats.drop("place", "n").mapInArrow(score_rest, "group int, sums binary").repartition(buckets + 1, "group").sortWithinPartitions("group")
-    both = documents.mapInArrow(score_frequent, scored).union(packed.mapInArrow(sum_up, scored))
-    return both.groupBy("doc_id").agg(
-        F.max("held_out").alias("held_out"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
-        F.lit(size[0]).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"),
-        F.sum("score").alias("score"),
+    return (
+        seats.drop("shares")
+        .mapInArrow(score_rest, "part long, docs binary, scores binary")
+        .union(known)
+        .repartition(buckets // 4 + 1, "part")
+        .sortWithinPartitions("part")
+        .mapInArrow(sum_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double")
+        .groupBy("doc_id")
+        .agg(
+            F.max("held_out").alias("held_out"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum("n_known").alias("n_known"),
+            F.lit(size[0]).cast("long").alias("train_tokens"),
+            F.sum("base").alias("base_score"),
+            F.sum("score").alias("score"),
+        )
     )

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_benchmark
-from pointcluster.llm import token_files
+from pointcluster.llm import language_model, token_files
 from pointcluster.llm.decontamination import contaminated_words
 from pointcluster.llm.graph import connected_components
 from pointcluster.llm.language import identify_language, learn_languages, suffix_automaton
@@ -343,3 +343,16 @@ def test_language_model_shares_only_its_last_seating(spark, monkeypatch):
     # What is known of the words, how they sit, and the frequent words' values.
     assert len(live) == 3
     assert found.count() == 30
+
+
+def test_language_model_sends_scores_back_in_one_row_for_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PER_BUCKET", 100)
+    texts = [" ".join(f"w{i * 20 + j}" for j in range(20)) for i in range(60)]
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    moved, repartition = [], type(documents).repartition
+    monkeypatch.setattr(type(documents), "repartition", lambda self, *args: (moved.append(self), repartition(self, *args))[1])
+    found = score_documents(documents, F.lit(False)).toPandas()
+    # 1,260 tokens are 13 buckets: a row from each of them, and one for the documents themselves.
+    assert moved[-1].count() <= 14
+    assert len(found) == 60 and (found.n_tokens == 21).all() and (found.n_known == 21).all()
+    assert found.base_score.to_numpy() == pytest.approx(20 * np.log10(2 / 2462) + np.log10(61 / 2462))
