@@ -24,6 +24,7 @@ from pointcluster.llm.near_duplicates import near_duplicates
 from pointcluster.llm.neighbours import near_vectors
 from pointcluster.llm.personal_data import learn_personal_data, masked, pattern_spans, personal_data
 from pointcluster.llm.pieces import decode_pieces, encode_pieces
+from pointcluster.llm.plans import documents_without_repeats
 from pointcluster.llm.repeated_passages import without_repeats
 from pointcluster.llm.sharding import interleaved_shards
 from pointcluster.llm.tables import Scratch
@@ -219,6 +220,17 @@ def test_repeated_passages_equal_brute_force(spark):
         assert sum(span.past - span.first for span in row.removed) == gone.sum()
 
 
+def test_remaining_text_is_returned(spark, tmp_out):
+    passage = _text(120)
+    # "é" and "è" begin with the same byte, so the repeated passage ends within them.
+    texts = ["before " + passage + "é after", "Begin: " + passage + "è end", "alone", passage[:399], None]
+    rests = ["before\ufffd after", "Begin:\ufffd end", "alone", passage[:399], ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_out}/documents.parquet")
+    rows = {row.doc_id: row for row in documents_without_repeats(spark, tmp_out).collect()}
+    assert [rows[i].text for i in range(len(texts))] == rests
+    assert [rows[i].n_bytes for i in range(len(texts))] == [len((text or "").encode()) for text in texts]
+
+
 def test_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr("pointcluster.llm.neighbours.PER_PIVOT", 20)
     monkeypatch.setattr("pointcluster.llm.neighbours.BLOCK", 15)
