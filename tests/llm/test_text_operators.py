@@ -12,10 +12,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_benchmark
-from pointcluster.llm import language_model, token_files
+from pointcluster.llm import language_model, token_files, words
 from pointcluster.llm.decontamination import contaminated_words
 from pointcluster.llm.graph import connected_components
 from pointcluster.llm.language import identify_language, learn_languages, suffix_automaton
@@ -339,6 +340,13 @@ def test_empty_tables(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
 
 
+def test_functions_are_sent_without_kept_powers():
+    known = words.powers(3, 10).tolist()
+    sent = cloudpickle.dumps(words.powers)
+    assert len(sent) < 100_000
+    assert cloudpickle.loads(sent)(3, 10).tolist() == known
+
+
 def test_language_model_shares_only_its_last_seating(spark, monkeypatch):
     context, live = type(spark.sparkContext), []
     share = context.broadcast
